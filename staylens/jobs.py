@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.plans import clusters, hotels, keywords, quality, scores, tags
+from staylens.plans import approx, clusters, hotels, keywords, merge, publish, quality, scores, tags
+from staylens.session import fresh_folder
 from staylens.sources.tables import read_batches, read_directory, read_reviews, read_terms
 
 
@@ -223,3 +224,42 @@ def reconcile_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.current_reviews(_reviews(spark, tables_dir))
+
+
+def merge_review_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every review file in landing order to a new review table under the shared folder."""
+    table_dir = fresh_folder(spark, "review-table")
+    return merge.merge_review_batches(_reviews(spark, tables_dir), read_batches(spark, tables_dir), table_dir)
+
+
+# Publishing
+
+def publish_analyses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish.publish_analyses(_reviews(spark, tables_dir), fresh_folder(spark, "published"))
+
+
+def export_keyword_rates_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish.export_keyword_rates_json(_reviews(spark, tables_dir), fresh_folder(spark, "keyword-rates-json"))
+
+
+def export_hotel_tag_profiles_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish.export_hotel_tag_profiles_json(_reviews(spark, tables_dir),
+                                                  fresh_folder(spark, "hotel-tag-profiles-json"))
+
+
+# Estimates
+
+def approx_distinct_nationalities_by_hotel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_nationalities_by_hotel(_reviews(spark, tables_dir))
+
+
+def approx_score_quantiles_by_nationality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_score_quantiles_by_nationality(_reviews(spark, tables_dir))
+
+
+def approx_top_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_tags(_reviews(spark, tables_dir))
+
+
+def approx_hotels_per_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_hotels_per_country(_reviews(spark, tables_dir))
