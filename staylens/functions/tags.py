@@ -7,6 +7,14 @@ list (``Couple,Leisure trip,,``). A tag list is parsed by splitting at every com
 every character other than an ASCII letter or digit becomes a space, then the outer
 spaces are stripped. Case, inner runs of spaces, empty tags and repeats are kept, so
 ``''`` and ``'[]'`` give one empty tag, ``',,'`` gives none and null gives none.
+
+The parse is written as whole-string expressions so that it compiles into the scan
+stage: trailing commas are cut, every character other than a letter, digit or comma
+becomes a space, the spaces around commas and at both ends go, and the text is split
+at its commas. Since cleaning keeps the commas in place, this yields the same fields
+as splitting first and cleaning each field. Regular expressions are only used in
+``regexp_replace``, whose compiled pattern Spark reuses; the split is on a single
+character, which needs no pattern at all.
 """
 
 from __future__ import annotations
@@ -15,18 +23,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def tag_fields(tags: Column) -> Column:
-    """Raw comma-separated fields of a tag text, without trailing empty fields."""
+def tag_list(tags: Column) -> Column:
+    """The cleaned tags of a row, in order, repeats kept (null for a null text)."""
     only_commas = tags.rlike("^,+\\z")
-    fields = F.split(F.regexp_replace(tags, ",+\\z", ""), ",", -1)
-    return F.when(only_commas, F.array().cast("array<string>")).otherwise(fields)
+    blanked = F.regexp_replace(F.regexp_replace(tags, ",+\\z", ""), "[^a-zA-Z0-9,]", " ")
+    fields = F.trim(F.regexp_replace(blanked, " *, *", ","))
+    return F.when(only_commas, F.array().cast("array<string>")).otherwise(F.split(fields, ",", -1))
 
 
 def clean_tag(field: Column) -> Column:
     """One tag field with non-alphanumeric characters blanked and outer spaces stripped."""
     return F.trim(F.regexp_replace(field, "[^a-zA-Z0-9]", " "))
-
-
-def tag_list(tags: Column) -> Column:
-    """The cleaned tags of a row, in order, repeats kept (null for a null text)."""
-    return F.transform(tag_fields(tags), clean_tag)

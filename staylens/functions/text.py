@@ -22,10 +22,9 @@ WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 
 
 def tokens(text: Column) -> Column:
-    """Whitespace-separated pieces of ``text``; empty pieces at the edges are kept."""
-    return F.split(text, WHITESPACE_RUN, -1)
+    """Whitespace-separated pieces of ``text``; empty pieces at the edges are kept.
 
-
-def words(text: Column) -> Column:
-    """Non-empty whitespace-separated pieces of ``text``."""
-    return F.split(F.regexp_replace(text, "^" + WHITESPACE_RUN, ""), WHITESPACE_RUN, -1)
+    Runs of whitespace become one space (a cached pattern) and the text is split at
+    that single character, which Java splits without compiling a pattern per row.
+    """
+    return F.split(F.regexp_replace(text, WHITESPACE_RUN, " "), " ", -1)

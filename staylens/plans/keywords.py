@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.address import hotel_country, padded
-from staylens.functions.text import COMPLAINT_KEYWORDS, WHITESPACE_RUN, tokens
+from staylens.functions.text import COMPLAINT_KEYWORDS, tokens
 from staylens.operators.groups import null_safe_join, ordered_list
+from staylens.operators.items import explode_items
 from staylens.operators.ranking import rank_within
 
 RATE_COLUMNS = ["keyword", "occurrences", "reviews", "rate", "rank"]
@@ -24,8 +25,8 @@ RATE_COLUMNS = ["keyword", "occurrences", "reviews", "rate", "rank"]
 
 def keyword_hits(reviews: DataFrame, group: dict[str, Column], keywords: Sequence[str]) -> DataFrame:
     """One row per keyword token of a negative review, with the row's group columns."""
-    exploded = reviews.select(*[c.alias(n) for n, c in group.items()],
-                              F.explode(tokens(F.col("negative_review"))).alias("keyword"))
+    exploded = explode_items(reviews, tokens(F.col("negative_review")), "keyword",
+                             *[c.alias(n) for n, c in group.items()])
     return exploded.where(F.col("keyword").isin(list(keywords)))
 
 
@@ -76,22 +77,27 @@ def keyword_rates_with_variants(reviews: DataFrame, terms: DataFrame) -> DataFra
     stage; the match is an exact, case-sensitive equi-join.
     """
     group = {"nationality": F.col("reviewer_nationality")}
-    exploded = reviews.select(F.col("reviewer_nationality").alias("nationality"),
-                              F.explode(tokens(F.col("negative_review"))).alias("token"))
+    exploded = explode_items(reviews, tokens(F.col("negative_review")), "token",
+                             F.col("reviewer_nationality").alias("nationality"))
     vocabulary = terms.select(F.col("term").alias("token"), F.col("base_term").alias("keyword"))
     hits = exploded.join(F.broadcast(vocabulary), "token").select("nationality", "keyword")
     return rates_by(reviews, group, hits=hits)
 
 
 def keyword_totals(reviews: DataFrame, keywords: Sequence[str] = COMPLAINT_KEYWORDS) -> DataFrame:
-    """Across all lines, each keyword's token count and the number of lines mentioning it."""
+    """Across all lines, each keyword's token count and the number of lines mentioning it.
+
+    Token counts come from all tokens, line counts from each line's distinct tokens;
+    both are pipelined explodes with map-side counting, joined on at most one row per
+    keyword.
+    """
     kw = list(keywords)
-    hits = F.filter(tokens(F.col("negative_review")), lambda t: t.isin(kw))
-    per_row = reviews.select(hits.alias("hits")).where(F.size("hits") > 0)
-    per_keyword = per_row.select(F.explode(F.array_distinct("hits")).alias("keyword"), "hits")
-    counted = per_keyword.select("keyword", F.size(F.filter("hits", lambda h: h == F.col("keyword"))).alias("n"))
-    totals = counted.groupBy("keyword").agg(F.sum("n").cast("long").alias("occurrences"),
-                                            F.count(F.lit(1)).alias("reviews"))
+    text = tokens(F.col("negative_review"))
+    hits = explode_items(reviews, text, "keyword").where(F.col("keyword").isin(kw))
+    occurrences = hits.groupBy("keyword").agg(F.count(F.lit(1)).alias("occurrences"))
+    mentions = explode_items(reviews, F.array_distinct(text), "keyword").where(F.col("keyword").isin(kw))
+    lines = mentions.groupBy("keyword").agg(F.count(F.lit(1)).alias("reviews"))
+    totals = occurrences.join(lines, "keyword")
     ranked = rank_within(totals, [], [F.desc("occurrences"), F.asc("keyword")])
     return ranked.select("keyword", "occurrences", "reviews", "rank")
 
@@ -113,7 +119,7 @@ def keyword_rate_lists_all(reviews: DataFrame, keywords: Sequence[str] = COMPLAI
 
 def word_counts(reviews: DataFrame) -> DataFrame:
     """Occurrences of every whitespace-separated word of the negative reviews, case and punctuation kept."""
-    words = reviews.select(F.explode(F.split(F.col("negative_review"), WHITESPACE_RUN, -1)).alias("word"))
+    words = explode_items(reviews, tokens(F.col("negative_review")), "word")
     return words.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.operators.items import explode_items
 from staylens.operators.versions import latest_per_key
 from staylens.sources.tables import REVIEW_COLUMNS
 
@@ -37,7 +38,7 @@ def validate_reviews(reviews: DataFrame) -> DataFrame:
     Rules are column predicates evaluated in the scan stage; exploding the broken
     names and removing repeats is a partial aggregate on a small key.
     """
-    flagged = broken_rules(reviews).select("review_id", "batch_id", F.explode("broken").alias("rule"))
+    flagged = explode_items(broken_rules(reviews), F.col("broken"), "rule", "review_id", "batch_id")
     return flagged.dropDuplicates(["review_id", "batch_id", "rule"])
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from staylens.functions.address import hotel_country
 from staylens.functions.tags import tag_list
 from staylens.operators.groups import null_safe_join, ordered_list
+from staylens.operators.items import explode_items
 from staylens.operators.ranking import global_rank, top_k, top_within
 
 
@@ -24,9 +25,9 @@ def row_tags():
     return tag_list(F.col("tags"))
 
 
-def exploded_tags(reviews: DataFrame, *keep: str) -> DataFrame:
+def exploded_tags(reviews: DataFrame, *keep) -> DataFrame:
     """One row per tag occurrence, with the requested columns of its review."""
-    return reviews.select(*keep, F.explode(row_tags()).alias("tag"))
+    return explode_items(reviews, row_tags(), "tag", *keep)
 
 
 def tag_counts(reviews: DataFrame) -> DataFrame:
@@ -46,9 +47,9 @@ def pair_occurrences(reviews: DataFrame) -> DataFrame:
     Two explodes of the same array form the pairs inside the row; equal tags never
     pair and a repeated tag repeats its pairs.
     """
-    with_tags = reviews.select(row_tags().alias("t")).where(F.size("t") >= 2)
-    first = with_tags.select("t", F.explode("t").alias("tag_a"))
-    pairs = first.select("tag_a", F.explode("t").alias("tag_b"))
+    with_tags = reviews.select(row_tags().alias("t"))
+    first = explode_items(with_tags, F.col("t"), "tag_a", "t")
+    pairs = first.select("tag_a", F.explode_outer("t").alias("tag_b"))
     return pairs.where(F.col("tag_a") < F.col("tag_b"))
 
 
@@ -72,11 +73,15 @@ def hotel_tag_counts(reviews: DataFrame) -> DataFrame:
 def hotel_tag_profiles(reviews: DataFrame, top_overall: int = 10, per_hotel: int = 5) -> DataFrame:
     """Per hotel, its ``per_hotel`` most frequent tags among the ``top_overall`` tags overall.
 
-    The popular tags are at most ``top_overall`` rows, so the semi-join broadcasts a
-    table of known size. The filter comes before the per-hotel limit.
+    Overall tag counts are summed from the per-hotel counts, so both come from one
+    scan and one shuffle. The popular tags are at most ``top_overall`` rows, so the
+    semi-join broadcasts a table of known size. The filter comes before the per-hotel
+    limit.
     """
-    popular = top_tags(reviews, top_overall).select("tag")
-    counts = hotel_tag_counts(reviews).join(F.broadcast(popular), "tag", "left_semi")
+    per_hotel_counts = hotel_tag_counts(reviews)
+    totals = per_hotel_counts.groupBy("tag").agg(F.sum("occurrences").alias("occurrences"))
+    popular = top_k(totals, [F.desc("occurrences"), F.asc("tag")], top_overall).select("tag")
+    counts = per_hotel_counts.join(F.broadcast(popular), "tag", "left_semi")
     ranked = top_within(counts, ["hotel_address"], [F.desc("occurrences"), F.asc("tag")], per_hotel)
     return ranked.select("hotel_address", "tag", "occurrences", "rank")
 
@@ -100,7 +105,7 @@ def top_tags_by_nationality(reviews: DataFrame, k: int = 5) -> DataFrame:
 
 def tag_mean_scores(reviews: DataFrame) -> DataFrame:
     """Per tag: rows carrying it (once per row), those with a score, and their mean score."""
-    carried = reviews.select("reviewer_score", F.explode(F.array_distinct(row_tags())).alias("tag"))
+    carried = explode_items(reviews, F.array_distinct(row_tags()), "tag", "reviewer_score")
     return carried.groupBy("tag").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("reviewer_score").alias("scored"),
@@ -117,10 +122,9 @@ def tag_pair_lift(reviews: DataFrame) -> DataFrame:
     """
     total = reviews.select(F.count(F.lit(1))).scalar()
     sets = reviews.select(F.array_distinct(row_tags()).alias("t"))
-    per_tag = sets.select(F.explode("t").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
-    pairs = (sets.where(F.size("t") >= 2)
-             .select("t", F.explode("t").alias("tag_a"))
-             .select("tag_a", F.explode("t").alias("tag_b"))
+    per_tag = explode_items(sets, F.col("t"), "tag").groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (explode_items(sets, F.col("t"), "tag_a", "t")
+             .select("tag_a", F.explode_outer("t").alias("tag_b"))
              .where(F.col("tag_a") < F.col("tag_b"))
              .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("pair_reviews")))
     a = per_tag.select(F.col("tag").alias("tag_a"), F.col("n").alias("reviews_a"))
