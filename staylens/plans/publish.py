@@ -1,9 +1,9 @@
 """Publishing the review analyses as JSON documents.
 
-The service this library replaces computed nine analyses once at start-up and served
-each as one JSON document. Here each analysis is written, in its nested form, as
-JSON Lines under its own folder; order lives in the arrays and in ``rank`` fields,
-so the writing stays distributed.
+A start-up job computes the nine review analyses once and publishes each as its own
+set of JSON documents: each analysis is written, in its nested form, as JSON Lines
+under its own folder. Order lives in the arrays and in ``rank`` fields, so the
+writing stays distributed.
 """
 
 from __future__ import annotations

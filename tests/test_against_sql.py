@@ -1,4 +1,4 @@
-"""Every analysis with a reference SQL statement equals DuckDB's answer on the same tables."""
+"""Every analysis with an expected-result SQL statement equals DuckDB's answer on the same tables."""
 
 import pytest
 
@@ -56,6 +56,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_expected_sql(spark, job, sql, scale):
     folder = tables(scale)
     assert_same_rows(job(spark, folder), duck(folder), sql)
