@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 def tag_list(tags: Column) -> Column:
     """The cleaned tags of a row, in order, repeats kept (null for a null text)."""
     only_commas = tags.rlike("^,+\\z")
-    blanked = F.regexp_replace(F.regexp_replace(tags, ",+\\z", ""), "[^a-zA-Z0-9,]", " ")
+    # A space already is a space: leaving it out of the class saves most replacements.
+    blanked = F.regexp_replace(F.regexp_replace(tags, ",+\\z", ""), "[^a-zA-Z0-9, ]", " ")
     fields = F.trim(F.regexp_replace(blanked, " *, *", ","))
     return F.when(only_commas, F.array().cast("array<string>")).otherwise(F.split(fields, ",", -1))
 

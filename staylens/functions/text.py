@@ -20,11 +20,15 @@ COMPLAINT_KEYWORDS = (
 # Runs of the six ASCII whitespace characters, as a Java regular expression.
 WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 
+# The same runs except a lone space, which needs no rewriting before a split at spaces.
+WHITESPACE_TO_NORMALIZE = "(?: [ \\t\\n\\x0B\\f\\r]|[\\t\\n\\x0B\\f\\r])[ \\t\\n\\x0B\\f\\r]*"
+
 
 def tokens(text: Column) -> Column:
     """Whitespace-separated pieces of ``text``; empty pieces at the edges are kept.
 
-    Runs of whitespace become one space (a cached pattern) and the text is split at
-    that single character, which Java splits without compiling a pattern per row.
+    Runs of whitespace become one space (a cached pattern; lone spaces are left as
+    they are) and the text is split at that single character, which Java splits
+    without compiling a pattern per row.
     """
-    return F.split(F.regexp_replace(text, WHITESPACE_RUN, " "), " ", -1)
+    return F.split(F.regexp_replace(text, WHITESPACE_TO_NORMALIZE, " "), " ", -1)

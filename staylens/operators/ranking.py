@@ -42,6 +42,18 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") ->
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used for aggregated tables that feed two branches of a plan, where the optimizer
+    would otherwise rewrite the branches differently and compute the table twice.
+    The checkpoint also cuts the lineage, so a lost executor does not recompute the
+    scan behind it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add the position (1, 2, ...) of every row in a total ``order`` over the whole table.
 

@@ -17,7 +17,7 @@ from staylens.functions.address import hotel_country
 from staylens.functions.tags import tag_list
 from staylens.operators.groups import null_safe_join, ordered_list
 from staylens.operators.items import explode_items
-from staylens.operators.ranking import global_rank, top_k, top_within
+from staylens.operators.ranking import global_rank, materialize, top_k, top_within
 
 
 def row_tags():
@@ -73,12 +73,12 @@ def hotel_tag_counts(reviews: DataFrame) -> DataFrame:
 def hotel_tag_profiles(reviews: DataFrame, top_overall: int = 10, per_hotel: int = 5) -> DataFrame:
     """Per hotel, its ``per_hotel`` most frequent tags among the ``top_overall`` tags overall.
 
-    Overall tag counts are summed from the per-hotel counts, so both come from one
-    scan and one shuffle. The popular tags are at most ``top_overall`` rows, so the
-    semi-join broadcasts a table of known size. The filter comes before the per-hotel
-    limit.
+    Overall tag counts are summed from the per-hotel counts, which are materialized
+    once, so the text is parsed in one scan. The popular tags are at most
+    ``top_overall`` rows, so the semi-join broadcasts a table of known size. The
+    filter comes before the per-hotel limit.
     """
-    per_hotel_counts = hotel_tag_counts(reviews)
+    per_hotel_counts = materialize(hotel_tag_counts(reviews))
     totals = per_hotel_counts.groupBy("tag").agg(F.sum("occurrences").alias("occurrences"))
     popular = top_k(totals, [F.desc("occurrences"), F.asc("tag")], top_overall).select("tag")
     counts = per_hotel_counts.join(F.broadcast(popular), "tag", "left_semi")
@@ -116,17 +116,21 @@ def tag_pair_lift(reviews: DataFrame) -> DataFrame:
     """For each pair of tags sharing a row, observed co-occurrence against independence.
 
     Each row's tags are reduced to a set. ``lift = pair_reviews * N / (reviews_a *
-    reviews_b)`` with N all rows (a scalar subquery). The per-tag counts join the pair
-    counts on both tags; both sides are aggregates, and adaptive execution broadcasts
-    the tag side when its measured size is under the broadcast threshold.
+    reviews_b)`` with N all rows (a scalar subquery). One pass over the rows emits,
+    for every tag a of a set, one (a, null) row, which counts the rows carrying a, and
+    one (a, b) row per b > a in the set; a single aggregate counts both kinds and is
+    materialized. The per-tag counts then join the pair counts on both tags; adaptive
+    execution broadcasts the tag side when its measured size is small.
     """
     total = reviews.select(F.count(F.lit(1))).scalar()
     sets = reviews.select(F.array_distinct(row_tags()).alias("t"))
-    per_tag = explode_items(sets, F.col("t"), "tag").groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
-    pairs = (explode_items(sets, F.col("t"), "tag_a", "t")
-             .select("tag_a", F.explode_outer("t").alias("tag_b"))
-             .where(F.col("tag_a") < F.col("tag_b"))
-             .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("pair_reviews")))
+    firsts = explode_items(sets, F.col("t"), "tag_a", "t")
+    partners = F.concat(F.array(F.lit(None).cast("string")), F.col("t"))
+    emitted = firsts.select("tag_a", F.explode(partners).alias("tag_b")).where(
+        F.col("tag_b").isNull() | (F.col("tag_a") < F.col("tag_b")))
+    counts = materialize(emitted.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n")))
+    per_tag = counts.where(F.col("tag_b").isNull()).select(F.col("tag_a").alias("tag"), "n")
+    pairs = counts.where(F.col("tag_b").isNotNull()).select("tag_a", "tag_b", F.col("n").alias("pair_reviews"))
     a = per_tag.select(F.col("tag").alias("tag_a"), F.col("n").alias("reviews_a"))
     b = per_tag.select(F.col("tag").alias("tag_b"), F.col("n").alias("reviews_b"))
     joined = pairs.join(a, "tag_a").join(b, "tag_b")
