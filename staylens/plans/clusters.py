@@ -145,3 +145,9 @@ SELECT review_id, batch_id, review_length, reviewer_review_count,
             ELSE CAST({_nearest_sql(DEFAULT_REVIEW_CENTERS)} AS INTEGER) END AS cluster
 FROM l
 """
+
+CLUSTER_SHARE_MAPS_SQL = f"""
+WITH s AS ({_SHARES_SQL})
+SELECT nationality, map_from_entries(list(struct_pack(k := CAST(cluster AS VARCHAR), v := pct) ORDER BY cluster)) AS shares
+FROM s GROUP BY nationality
+"""

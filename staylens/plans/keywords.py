@@ -198,3 +198,16 @@ SELECT word, count(*) AS occurrences
 FROM (SELECT unnest({_TOKENS}) AS word FROM hotel_reviews)
 WHERE word <> '' GROUP BY word
 """
+
+KEYWORD_RATE_LISTS_SQL = f"""
+WITH r AS ({KEYWORD_RATES_SQL})
+SELECT nationality, list(struct_pack(keyword := keyword, rate := rate) ORDER BY rank) AS keywords
+FROM r GROUP BY nationality
+"""
+
+KEYWORD_RATE_LISTS_ALL_SQL = f"""
+WITH l AS ({KEYWORD_RATE_LISTS_SQL}),
+n AS (SELECT DISTINCT reviewer_nationality AS nationality FROM hotel_reviews)
+SELECT n.nationality, coalesce(l.keywords, []::STRUCT(keyword VARCHAR, rate DOUBLE)[]) AS keywords
+FROM n LEFT JOIN l ON n.nationality IS NOT DISTINCT FROM l.nationality
+"""

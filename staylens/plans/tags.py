@@ -241,3 +241,11 @@ SELECT hotel_address, matches,
        CAST(row_number() OVER (ORDER BY matches DESC, hotel_address) AS INTEGER) AS rank
 FROM m
 """
+
+HOTEL_TAG_PROFILE_LISTS_SQL = f"""
+WITH p AS ({HOTEL_TAG_PROFILES_SQL}),
+l AS (SELECT hotel_address, list(tag ORDER BY rank) AS tags FROM p GROUP BY hotel_address),
+h AS (SELECT DISTINCT hotel_address FROM hotel_reviews)
+SELECT h.hotel_address, coalesce(l.tags, []::VARCHAR[]) AS tags
+FROM h LEFT JOIN l ON h.hotel_address IS NOT DISTINCT FROM l.hotel_address
+"""

@@ -31,12 +31,12 @@ def _normalize(value):
         return value.to_pydatetime()
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
         return value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+    if hasattr(value, "asDict"):
+        return _normalize(value.asDict())
     if isinstance(value, dict):
         return tuple(sorted((k, _normalize(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(_normalize(v) for v in value)
-    if hasattr(value, "asDict"):
-        return _normalize(tuple(value))
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         return value.item()
     return value

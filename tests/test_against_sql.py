@@ -51,6 +51,10 @@ CASES = [
     (jobs.duplicate_review_report_job, quality.DUPLICATE_REVIEW_REPORT_SQL),
     (jobs.reconcile_batches_job, quality.RECONCILE_BATCHES_SQL),
     (jobs.current_reviews_job, quality.CURRENT_REVIEWS_SQL),
+    (jobs.keyword_rates_non_empty_job, keywords.KEYWORD_RATE_LISTS_SQL),
+    (jobs.export_keyword_rates_json_job, keywords.KEYWORD_RATE_LISTS_ALL_SQL),
+    (jobs.export_hotel_tag_profiles_json_job, tags.HOTEL_TAG_PROFILE_LISTS_SQL),
+    (jobs.cluster_share_maps_job, clusters.CLUSTER_SHARE_MAPS_SQL),
 ]
 
 
