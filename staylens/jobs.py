@@ -40,6 +40,18 @@ def keyword_rates_with_variants_job(spark: SparkSession, tables_dir: str) -> Dat
     return keywords.keyword_rates_with_variants(_reviews(spark, tables_dir), read_terms(spark, tables_dir))
 
 
+def keyword_rates_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keywords.keyword_rates_by_month(_reviews(spark, tables_dir))
+
+
+def tier_keyword_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keywords.tier_keyword_rates(_reviews(spark, tables_dir))
+
+
+def hotel_keyword_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keywords.hotel_keyword_gap(_reviews(spark, tables_dir))
+
+
 def keyword_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keywords.keyword_totals(_reviews(spark, tables_dir))
 
@@ -196,6 +208,10 @@ def review_cluster_assignments_job(spark: SparkSession, tables_dir: str) -> Data
     return clusters.review_cluster_assignments(_reviews(spark, tables_dir))
 
 
+def reviewer_segment_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clusters.reviewer_segment_scores(_reviews(spark, tables_dir))
+
+
 def cluster_shares_for_nationality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clusters.cluster_shares_for_nationality(_reviews(spark, tables_dir))
 

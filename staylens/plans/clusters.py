@@ -91,6 +91,18 @@ def review_cluster_assignments(reviews: DataFrame, centers: Sequence[Center] = D
                          nearest_center(FEATURES, centers).alias("cluster"))
 
 
+def reviewer_segment_scores(reviews: DataFrame, centers: Sequence[Center] = DEFAULT_REVIEW_CENTERS) -> DataFrame:
+    """Per review segment (nearest supplied center): points, scored points and their mean score.
+
+    Shows whether long reviews or experienced reviewers score differently.
+    """
+    assigned = assign_reviews(reviews, centers, "reviewer_score")
+    return assigned.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("reviewer_score").alias("scored"),
+        F.avg("reviewer_score").alias("mean_score"))
+
+
 def cluster_shares_for_nationality(reviews: DataFrame, name: str = "United Kingdom",
                                    centers: Sequence[Center] = DEFAULT_REVIEW_CENTERS) -> DataFrame:
     """For the nationality stored as ``" " + name + " "``: points and percentage per supplied center."""
@@ -151,3 +163,14 @@ WITH s AS ({_SHARES_SQL})
 SELECT nationality, map_from_entries(list(struct_pack(k := CAST(cluster AS VARCHAR), v := pct) ORDER BY cluster)) AS shares
 FROM s GROUP BY nationality
 """
+
+REVIEWER_SEGMENT_SCORES_SQL = f"""
+WITH p AS (SELECT CAST(negative_word_count + positive_word_count AS DOUBLE) AS review_length,
+                  CAST(reviewer_review_count AS DOUBLE) AS reviewer_review_count, reviewer_score
+           FROM hotel_reviews
+           WHERE negative_word_count IS NOT NULL AND positive_word_count IS NOT NULL
+             AND reviewer_review_count IS NOT NULL)
+SELECT CAST({_nearest_sql(DEFAULT_REVIEW_CENTERS)} AS INTEGER) AS cluster, count(*) AS reviews,
+       count(reviewer_score) AS scored, avg(reviewer_score) AS mean_score
+FROM p GROUP BY 1
+"""

@@ -19,6 +19,7 @@ from staylens.functions.text import COMPLAINT_KEYWORDS, tokens
 from staylens.operators.groups import null_safe_join, ordered_list
 from staylens.operators.items import explode_items
 from staylens.operators.ranking import rank_within
+from staylens.plans.hotels import DEFAULT_TIER_CENTERS, tier_of
 
 RATE_COLUMNS = ["keyword", "occurrences", "reviews", "rate", "rank"]
 
@@ -84,6 +85,50 @@ def keyword_rates_with_variants(reviews: DataFrame, terms: DataFrame) -> DataFra
     return rates_by(reviews, group, hits=hits)
 
 
+def keyword_rates_by_month(reviews: DataFrame, keywords: Sequence[str] = COMPLAINT_KEYWORDS) -> DataFrame:
+    """Per nationality and UTC calendar month of writing, ranked keyword rates: complaint trends."""
+    month = F.to_date(F.date_trunc("month", F.col("reviewed_at")))
+    return rates_by(reviews, {"nationality": F.col("reviewer_nationality"), "month": month}, keywords)
+
+
+def tier_keyword_rates(reviews: DataFrame, centers: Sequence[float] = DEFAULT_TIER_CENTERS,
+                       keywords: Sequence[str] = COMPLAINT_KEYWORDS) -> DataFrame:
+    """Keyword rates per hotel quality tier (nearest supplied score center), ranked within the tier.
+
+    Hits and lines are first counted per hotel; only those per-hotel rows meet the
+    table of hotel tiers, so a hotel holding a large share of the lines adds one row
+    per keyword to the join, not its lines. Hotels without an address or a score are
+    left out.
+    """
+    address = {"hotel_address": F.col("hotel_address")}
+    hits = keyword_hits(reviews, address, keywords).groupBy("hotel_address", "keyword").agg(
+        F.count(F.lit(1)).alias("occurrences"))
+    hotels = reviews.where(F.col("hotel_address").isNotNull()).groupBy("hotel_address").agg(
+        F.count(F.lit(1)).alias("reviews"), F.min("average_score").alias("score"))
+    tiers = hotels.select("hotel_address", "reviews", tier_of("score", centers).alias("tier")).where(
+        F.col("tier").isNotNull())
+    occurrences = hits.join(tiers.select("hotel_address", "tier"), "hotel_address").groupBy("tier", "keyword").agg(
+        F.sum("occurrences").alias("occurrences"))
+    lines = tiers.groupBy("tier").agg(F.sum("reviews").alias("reviews"))
+    rated = occurrences.join(lines, "tier").withColumn("rate", F.col("occurrences") / F.col("reviews"))
+    ranked = rank_within(rated, ["tier"], [F.desc("occurrences"), F.asc("keyword")])
+    return ranked.select("tier", *RATE_COLUMNS)
+
+
+def hotel_keyword_gap(reviews: DataFrame, keywords: Sequence[str] = COMPLAINT_KEYWORDS) -> DataFrame:
+    """Per hotel and keyword it has hits for: its rate, its country's rate and the difference.
+
+    Both rate tables are aggregates (hotels x keywords and countries x keywords); they
+    meet on (country, keyword), where null is a country of its own.
+    """
+    by_hotel = keyword_rates_by_hotel(reviews, keywords).withColumn("country", hotel_country(F.col("hotel_address")))
+    by_country = keyword_rates_by_country(reviews, keywords).select(
+        "country", "keyword", F.col("rate").alias("country_rate"))
+    joined = null_safe_join(by_hotel, by_country, ["country", "keyword"])
+    return joined.select("hotel_address", "country", "keyword", F.col("rate").alias("hotel_rate"), "country_rate",
+                         (F.col("rate") - F.col("country_rate")).alias("gap"))
+
+
 def keyword_totals(reviews: DataFrame, keywords: Sequence[str] = COMPLAINT_KEYWORDS) -> DataFrame:
     """Across all lines, each keyword's token count and the number of lines mentioning it.
 
@@ -211,3 +256,43 @@ n AS (SELECT DISTINCT reviewer_nationality AS nationality FROM hotel_reviews)
 SELECT n.nationality, coalesce(l.keywords, []::STRUCT(keyword VARCHAR, rate DOUBLE)[]) AS keywords
 FROM n LEFT JOIN l ON n.nationality IS NOT DISTINCT FROM l.nationality
 """
+
+KEYWORD_RATES_BY_MONTH_SQL = f"""
+WITH r AS (SELECT reviewer_nationality AS nationality,
+                  CAST(date_trunc('month', timezone('UTC', reviewed_at)) AS DATE) AS month, negative_review
+           FROM hotel_reviews),
+toks AS (SELECT nationality, month, unnest({_TOKENS}) AS keyword FROM r),
+occ AS (SELECT nationality, month, keyword, count(*) AS occurrences FROM toks
+        WHERE keyword IN ({_KW_LIST}) GROUP BY ALL),
+tot AS (SELECT nationality, month, count(*) AS reviews FROM r GROUP BY ALL)
+SELECT o.nationality, o.month, o.keyword, o.occurrences, t.reviews, o.occurrences / t.reviews AS rate,
+       CAST(row_number() OVER (PARTITION BY o.nationality, o.month
+                               ORDER BY o.occurrences DESC, o.keyword) AS INTEGER) AS rank
+FROM occ o JOIN tot t ON o.nationality IS NOT DISTINCT FROM t.nationality AND o.month = t.month
+"""
+
+TIER_KEYWORD_RATES_SQL = f"""
+WITH h AS (SELECT hotel_address, min(average_score) AS s FROM hotel_reviews
+           WHERE hotel_address IS NOT NULL GROUP BY 1),
+t AS (SELECT hotel_address,
+             CASE WHEN s IS NULL THEN NULL
+                  WHEN (s - 6.0) ** 2 <= (s - 7.5) ** 2 AND (s - 6.0) ** 2 <= (s - 9.0) ** 2 THEN 'bad'
+                  WHEN (s - 7.5) ** 2 <= (s - 9.0) ** 2 THEN 'intermediate' ELSE 'good' END AS tier
+      FROM h),
+r AS (SELECT t.tier, negative_review FROM hotel_reviews JOIN t USING (hotel_address) WHERE t.tier IS NOT NULL),
+toks AS (SELECT tier, unnest({_TOKENS}) AS keyword FROM r),
+occ AS (SELECT tier, keyword, count(*) AS occurrences FROM toks WHERE keyword IN ({_KW_LIST}) GROUP BY ALL),
+tot AS (SELECT tier, count(*) AS reviews FROM r GROUP BY ALL)
+SELECT o.tier, o.keyword, o.occurrences, t.reviews, o.occurrences / t.reviews AS rate,
+       CAST(row_number() OVER (PARTITION BY o.tier ORDER BY o.occurrences DESC, o.keyword) AS INTEGER) AS rank
+FROM occ o JOIN tot t ON o.tier = t.tier
+"""
+
+HOTEL_KEYWORD_GAP_SQL = f"""
+WITH h AS ({KEYWORD_RATES_BY_HOTEL_SQL}), c AS ({KEYWORD_RATES_BY_COUNTRY_SQL}),
+hc AS (SELECT *, CASE WHEN regexp_full_match(hotel_address, ' +') THEN ' '
+                      ELSE string_split(rtrim(hotel_address, ' '), ' ')[-1] END AS country FROM h)
+SELECT hc.hotel_address, hc.country, hc.keyword, hc.rate AS hotel_rate, c.rate AS country_rate,
+       hc.rate - c.rate AS gap
+FROM hc JOIN c ON hc.country IS NOT DISTINCT FROM c.country AND hc.keyword = c.keyword
+"""

@@ -55,6 +55,10 @@ CASES = [
     (jobs.export_keyword_rates_json_job, keywords.KEYWORD_RATE_LISTS_ALL_SQL),
     (jobs.export_hotel_tag_profiles_json_job, tags.HOTEL_TAG_PROFILE_LISTS_SQL),
     (jobs.cluster_share_maps_job, clusters.CLUSTER_SHARE_MAPS_SQL),
+    (jobs.keyword_rates_by_month_job, keywords.KEYWORD_RATES_BY_MONTH_SQL),
+    (jobs.tier_keyword_rates_job, keywords.TIER_KEYWORD_RATES_SQL),
+    (jobs.reviewer_segment_scores_job, clusters.REVIEWER_SEGMENT_SCORES_SQL),
+    (jobs.hotel_keyword_gap_job, keywords.HOTEL_KEYWORD_GAP_SQL),
 ]
 
 

@@ -16,6 +16,8 @@ BATCH_JOBS = [
     jobs.reviewer_cluster_shares_fixed_job, jobs.review_cluster_assignments_job, jobs.validate_reviews_job,
     jobs.late_reviews_job, jobs.duplicate_review_report_job, jobs.reconcile_batches_job, jobs.current_reviews_job,
     jobs.approx_distinct_nationalities_by_hotel_job, jobs.approx_score_quantiles_by_nationality_job,
+    jobs.keyword_rates_by_month_job, jobs.tier_keyword_rates_job, jobs.reviewer_segment_scores_job,
+    jobs.hotel_keyword_gap_job,
 ]
 
 
