@@ -18,6 +18,7 @@ from staylens.functions.address import hotel_country, padded
 from staylens.functions.text import COMPLAINT_KEYWORDS, tokens
 from staylens.operators.groups import null_safe_join, ordered_list
 from staylens.operators.items import explode_items
+from staylens.operators.joins import broadcast_if_small
 from staylens.operators.ranking import rank_within
 from staylens.plans.hotels import DEFAULT_TIER_CENTERS, tier_of
 
@@ -74,14 +75,15 @@ def keyword_rates_by_country(reviews: DataFrame, keywords: Sequence[str] = COMPL
 def keyword_rates_with_variants(reviews: DataFrame, terms: DataFrame) -> DataFrame:
     """Per nationality keyword rates where a variant word (``rooms``) counts for its base word.
 
-    The vocabulary is a fixed table of a few dozen words and is broadcast to the token
-    stage; the match is an exact, case-sensitive equi-join.
+    The vocabulary is a small table (a few dozen words) and is broadcast to the token
+    stage after a count confirms its size; the match is an exact, case-sensitive
+    equi-join.
     """
     group = {"nationality": F.col("reviewer_nationality")}
     exploded = explode_items(reviews, tokens(F.col("negative_review")), "token",
                              F.col("reviewer_nationality").alias("nationality"))
     vocabulary = terms.select(F.col("term").alias("token"), F.col("base_term").alias("keyword"))
-    hits = exploded.join(F.broadcast(vocabulary), "token").select("nationality", "keyword")
+    hits = exploded.join(broadcast_if_small(vocabulary), "token").select("nationality", "keyword")
     return rates_by(reviews, group, hits=hits)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staylens.operators.joins import broadcast_if_small
 from staylens.operators.ranking import global_rank
 from staylens.operators.versions import latest_per_key
 from staylens.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
@@ -82,7 +83,8 @@ def merge_review_batches(reviews: DataFrame, batches: DataFrame, table_dir: str,
     if ordered.isEmpty():
         return read_current(spark, table_dir).select(*REVIEW_COLUMNS)
 
-    lines = reviews.join(ordered.select("batch_id", "seq"), "batch_id").dropDuplicates(["review_id", "batch_id"])
+    files = broadcast_if_small(ordered.select("batch_id", "seq"))
+    lines = reviews.join(files, "batch_id").dropDuplicates(["review_id", "batch_id"])
     incoming = lines.select(*REVIEW_COLUMNS, F.col("seq").alias("_seq"))
     merged = latest_per_key(read_current(spark, table_dir).unionByName(incoming), "review_id", ["_seq"],
                             [*REVIEW_COLUMNS, "_seq"])

@@ -43,11 +43,14 @@ def validate_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def split_clean_and_quarantine(reviews: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write lines breaking no rule to ``clean_path`` and the others, with their rule names, to ``quarantine_path``."""
+    """Write lines breaking no rule to ``clean_path`` and the others, with their rule names, to ``quarantine_path``.
+
+    Both folders must be new; existing data is never replaced.
+    """
     flagged = broken_rules(reviews)
-    flagged.where(F.size("broken") == 0).select(*REVIEW_COLUMNS).write.mode("overwrite").parquet(clean_path)
+    flagged.where(F.size("broken") == 0).select(*REVIEW_COLUMNS).write.mode("errorifexists").parquet(clean_path)
     flagged.where(F.size("broken") > 0).select(*REVIEW_COLUMNS, F.col("broken").alias("rules")) \
-        .write.mode("overwrite").parquet(quarantine_path)
+        .write.mode("errorifexists").parquet(quarantine_path)
 
 
 def lag_days() -> F.Column:

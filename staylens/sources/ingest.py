@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staylens.operators.joins import broadcast_if_small
 from staylens.sources.csv_reviews import HEADER_NAMES, TYPED_COLUMNS, header_columns, read_csv_strings
 from staylens.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 
@@ -106,7 +107,8 @@ def read_layout(spark: SparkSession, header_line: str, paths: list[str], files:
     lines = lines.withColumn("_file", F.col("_metadata.file_path"))
     # A file may be a folder of part files, as Spark writes them: key it by the folder.
     lines = lines.withColumn("_file", F.regexp_replace("_file", "/part-[^/]*$", ""))
-    return lines.join(files.select("_file", "batch_id", F.col("landed_at").alias("loaded_at"), "file_name"), "_file")
+    listed = files.select("_file", "batch_id", F.col("landed_at").alias("loaded_at"), "file_name")
+    return lines.join(broadcast_if_small(listed), "_file")
 
 
 def ingest_review_files(spark: SparkSession, landing_root: str, manifest: DataFrame, out_dir: str) -> DataFrame:
