@@ -8,8 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: UTC timestamps, adaptive execution (runtime
-# broadcast conversion, partition coalescing, skew-join splitting) and no web UI.
+# broadcast conversion, partition coalescing, skew-join splitting), streaming state
+# kept in RocksDB rather than on the JVM heap, and no web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
