@@ -31,7 +31,3 @@ def tag_list(tags: Column) -> Column:
     fields = F.trim(F.regexp_replace(blanked, " *, *", ","))
     return F.when(only_commas, F.array().cast("array<string>")).otherwise(F.split(fields, ",", -1))
 
-
-def clean_tag(field: Column) -> Column:
-    """One tag field with non-alphanumeric characters blanked and outer spaces stripped."""
-    return F.trim(F.regexp_replace(field, "[^a-zA-Z0-9]", " "))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.address import hotel_country, padded
+from staylens.functions.dates import utc_month
 from staylens.functions.text import COMPLAINT_KEYWORDS, tokens
 from staylens.operators.groups import null_safe_join, ordered_list
 from staylens.operators.items import explode_items
@@ -89,7 +90,7 @@ def keyword_rates_with_variants(reviews: DataFrame, terms: DataFrame) -> DataFra
 
 def keyword_rates_by_month(reviews: DataFrame, keywords: Sequence[str] = COMPLAINT_KEYWORDS) -> DataFrame:
     """Per nationality and UTC calendar month of writing, ranked keyword rates: complaint trends."""
-    month = F.to_date(F.date_trunc("month", F.col("reviewed_at")))
+    month = utc_month(F.col("reviewed_at"))
     return rates_by(reviews, {"nationality": F.col("reviewer_nationality"), "month": month}, keywords)
 
 

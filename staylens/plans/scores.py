@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.address import hotel_country
+from staylens.functions.dates import utc_month
 from staylens.operators.groups import mean_with_zero_for_null
 from staylens.operators.ranking import global_rank
 
@@ -55,7 +56,7 @@ def mean_score_by_nationality_and_country(reviews: DataFrame) -> DataFrame:
 
 def monthly_hotel_scores(reviews: DataFrame) -> DataFrame:
     """Per hotel and UTC calendar month of writing: lines, scored lines, mean score."""
-    month = F.to_date(F.date_trunc("month", F.col("reviewed_at"))).alias("month")
+    month = utc_month(F.col("reviewed_at")).alias("month")
     return reviews.groupBy("hotel_address", month).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("reviewer_score").alias("scored"),

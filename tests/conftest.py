@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,14 +5,6 @@ import pytest
 from staylens.session import build_session
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    return os.path.join(data_dir(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8)

@@ -11,6 +11,11 @@ import pandas as pd
 TABLES = ("hotel_reviews", "hotel_directory", "review_batches", "complaint_terms")
 
 
+def tables(scale: str) -> str:
+    """The folder of one table set (sf0.001, sf0.01, sf0.1 or odd) below TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

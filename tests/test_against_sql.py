@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import tables
-from oracle import assert_same_rows, duck
+from oracle import assert_same_rows, duck, tables
 from staylens import jobs
 from staylens.plans import clusters, hotels, keywords, quality, scores, tags
 

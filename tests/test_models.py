@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from oracle import tables
 from staylens.operators.clustering import fit_centers, nearest_center
 from staylens.plans import approx, clusters, hotels, keywords, publish, tags
 from staylens.sources.tables import read_reviews

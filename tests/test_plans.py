@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import tables
+from oracle import tables
 from staylens import jobs
 
 BATCH_JOBS = [

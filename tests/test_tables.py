@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from oracle import tables
 from staylens.plans import merge, quality
 from staylens.sources import ingest
 from staylens.sources.tables import REVIEW_COLUMNS, read_batches, read_reviews
