@@ -9,8 +9,11 @@ into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staylens.sources.csv_reviews import read_review_csv
+
 REVIEWS = "hotel_reviews"
 DIRECTORY = "hotel_directory"
 BATCHES = "review_batches"
@@ -46,7 +49,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every delivered review line, repeats and corrections included."""
+    """Every delivered review line, repeats and corrections included.
+
+    ``tables_dir`` is a tables folder, or a review CSV file in the site's export layout
+    (a path ending in ``.csv``), whose columns are bound by header name and typed;
+    columns the file lacks are null.
+    """
+    if tables_dir.lower().endswith(".csv"):
+        csv = read_review_csv(spark, tables_dir)
+        return csv.select(*[F.col(f.name) if f.name in csv.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                            for f in REVIEW_SCHEMA.fields])
     return read_table(spark, tables_dir, REVIEWS)
 
 

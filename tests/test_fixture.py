@@ -137,3 +137,12 @@ def test_strict_cast_rejects_malformed_numbers(spark, tmp_path):
     assert lenient[0]["reviewer_score"] is None and lenient[0]["reviewer_nationality"] == " Italy "
     with pytest.raises(Exception):
         read_review_csv(spark, str(path)).select(F.col("reviewer_score")).collect()
+
+
+def test_jobs_read_a_review_csv_directly(spark, tmp_path):
+    from staylens import jobs
+    path = tmp_path / "Hotel_Reviews.csv"
+    path.write_text(FIXTURE_CSV, encoding="utf-8")
+    got = [(r["tag"], r["occurrences"]) for r in jobs.top_tags_job(spark, str(path)).orderBy("rank").collect()]
+    assert got[:2] == [("Leisure trip", 7), ("Couple", 5)]
+    assert jobs.keyword_rates_job(spark, str(path)).count() == 6
