@@ -47,3 +47,13 @@ def test_scans_read_only_needed_columns(spark):
 def test_top_k_is_a_take_ordered(spark):
     plan = plan_text(jobs.top_tags_job(spark, tables("sf0.001")))
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.keyword_rates_job, jobs.mean_score_by_nationality_job, jobs.hotel_tag_counts_job,
+                                 jobs.current_reviews_job, jobs.duplicate_review_report_job,
+                                 jobs.validate_reviews_job], ids=lambda j: j.__name__)
+def test_hot_keys_are_combined_before_the_shuffle(spark, job):
+    plan = plan_text(job(spark, tables("sf0.001")))
+    # Each aggregate appears twice: once inside the tasks before the exchange, once after.
+    aggregates = plan.count("HashAggregate(") + plan.count("SortAggregate(") + plan.count("ObjectHashAggregate(")
+    assert aggregates >= 2 and "Exchange" in plan
