@@ -87,27 +87,31 @@ def polish(points: DataFrame, features: Sequence[str], centers: Sequence[Center]
 
 
 def fit_centers(df: DataFrame, features: Sequence[str], k: int = 3, seed: int = 1, max_iter: int = 30,
-                tol: float = 1e-4) -> tuple[list[Center], DataFrame]:
-    """Fit ``k`` centers on the rows of ``df`` and return them in ascending order.
+                tol: float = 1e-4) -> tuple[list[Center], list[int]]:
+    """Fit ``k`` centers on the rows of ``df``; return them in ascending order with their sizes.
 
-    Returns the ordered centers and the weighted distinct points they were fitted on.
-    Fails when the points have fewer than ``k`` distinct tuples, since MLlib would
-    return fewer centers than the caller names.
+    A size is the number of rows nearest that center. The weighted points are cached
+    for the fit and released afterwards. Fails when the points have fewer than ``k``
+    distinct tuples, since MLlib would return fewer centers than the caller names.
     """
     points = weighted_points(df, features).persist()
-    distinct = points.count()
-    if distinct < k:
+    try:
+        distinct = points.count()
+        if distinct < k:
+            raise ValueError(f"{distinct} distinct points cannot form {k} clusters")
+        vectors = VectorAssembler(inputCols=list(features), outputCol="_features").transform(points)
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features",
+                       weightCol="weight").fit(vectors)
+        initial = [tuple(float(v) for v in c) for c in model.clusterCenters()]
+        centers = sorted(polish(points, features, initial))
+        sizes = cluster_sizes(points, features, centers)
+    finally:
         points.unpersist()
-        raise ValueError(f"{distinct} distinct points cannot form {k} clusters")
-    vectors = VectorAssembler(inputCols=list(features), outputCol="_features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features",
-                   weightCol="weight").fit(vectors)
-    initial = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    centers = sorted(polish(points, features, initial))
-    return centers, points
-
-
-def cluster_sizes(points: DataFrame, features: Sequence[str], centers: Sequence[Center]) -> DataFrame:
-    """Rows (total weight) nearest each center, as ``cluster`` and ``size``."""
-    assigned = points.withColumn("cluster", nearest_center(features, centers))
-    return assigned.groupBy("cluster").agg(F.sum("weight").cast("long").alias("size"))
+    return centers, sizes
+
+
+def cluster_sizes(points: DataFrame, features: Sequence[str], centers: Sequence[Center]) -> list[int]:
+    """Rows (total weight) nearest each center, in the order of ``centers``."""
+    assigned = points.withColumn("_c", nearest_center(features, centers))
+    found = {r["_c"]: int(r["n"]) for r in assigned.groupBy("_c").agg(F.sum("weight").alias("n")).collect()}
+    return [found.get(i, 0) for i in range(len(centers))]

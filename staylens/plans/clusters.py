@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.address import padded
-from staylens.operators.clustering import Center, cluster_sizes, fit_centers, nearest_center
+from staylens.operators.clustering import Center, fit_centers, nearest_center
 from staylens.operators.groups import ordered_list, share_of_group
 
 FEATURES = ("review_length", "reviewer_review_count")
@@ -50,12 +50,12 @@ def reviewer_cluster_shares_fixed(reviews: DataFrame,
 
 
 def fit_review_centers(reviews: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 30,
-                       tol: float = 1e-4) -> tuple[list[Center], DataFrame]:
-    """Converged k-means centers of the review points, ascending, with the weighted points."""
-    centers, points = fit_centers(review_points(reviews), FEATURES, k, seed, max_iter, tol)
+                       tol: float = 1e-4) -> tuple[list[Center], list[int]]:
+    """Converged k-means centers of the review points, ascending, with their point counts."""
+    centers, sizes = fit_centers(review_points(reviews), FEATURES, k, seed, max_iter, tol)
     if len(centers) != k:
         raise ValueError(f"k-means returned {len(centers)} centers, expected {k}")
-    return centers, points
+    return centers, sizes
 
 
 def reviewer_cluster_shares(reviews: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 30,
@@ -68,14 +68,10 @@ def reviewer_cluster_shares(reviews: DataFrame, k: int = 3, seed: int = 1, max_i
 def review_cluster_centers(reviews: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 30,
                            tol: float = 1e-4) -> DataFrame:
     """The fitted centers, numbered by ascending length then count, with their point counts."""
-    centers, points = fit_review_centers(reviews, k, seed, max_iter, tol)
-    spark = reviews.sparkSession
-    table = spark.createDataFrame([(i, float(c[0]), float(c[1])) for i, c in enumerate(centers)],
-                                  "cluster int, review_length double, reviewer_review_count double")
-    sizes = cluster_sizes(points, FEATURES, centers).withColumnRenamed("size", "reviews")
-    joined = table.join(sizes, "cluster", "left")
-    return joined.select("cluster", "review_length", "reviewer_review_count",
-                         F.coalesce("reviews", F.lit(0).cast("long")).alias("reviews"))
+    centers, sizes = fit_review_centers(reviews, k, seed, max_iter, tol)
+    rows = [(i, float(c[0]), float(c[1]), n) for i, (c, n) in enumerate(zip(centers, sizes))]
+    return reviews.sparkSession.createDataFrame(
+        rows, "cluster int, review_length double, reviewer_review_count double, reviews long")
 
 
 def review_cluster_assignments(reviews: DataFrame, centers: Sequence[Center] = DEFAULT_REVIEW_CENTERS) -> DataFrame:

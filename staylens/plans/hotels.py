@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.address import hotel_country
-from staylens.operators.clustering import cluster_sizes, fit_centers, nearest_center
+from staylens.operators.clustering import fit_centers, nearest_center
 
 TIERS = ("bad", "intermediate", "good")
 DEFAULT_TIER_CENTERS = (6.0, 7.5, 9.0)
@@ -104,23 +104,19 @@ def hotel_tier_shares_by_listed_country(directory: DataFrame, centers: Sequence[
 
 
 def fit_tier_centers(reviews: DataFrame, seed: int = 100, max_iter: int = 20, tol: float = 1e-4):
-    """Converged k-means centers of hotel scores (ascending) and the weighted score points."""
+    """Converged k-means centers of hotel scores (ascending) and the hotels nearest each."""
     hotels = distinct_hotels(reviews).where(F.col("average_score").isNotNull())
-    centers, points = fit_centers(hotels, ["average_score"], len(TIERS), seed, max_iter, tol)
+    centers, sizes = fit_centers(hotels, ["average_score"], len(TIERS), seed, max_iter, tol)
     if len(centers) != len(TIERS):
         raise ValueError(f"k-means returned {len(centers)} centers for {len(TIERS)} tiers")
-    return [c[0] for c in centers], points
+    return [c[0] for c in centers], sizes
 
 
 def hotel_tier_centers(reviews: DataFrame, seed: int = 100, max_iter: int = 20, tol: float = 1e-4) -> DataFrame:
     """The fitted score centers named bad, intermediate and good, with their hotel counts."""
-    centers, points = fit_tier_centers(reviews, seed, max_iter, tol)
-    spark = reviews.sparkSession
-    table = spark.createDataFrame([(i, TIERS[i], float(c)) for i, c in enumerate(centers)],
-                                  "cluster int, tier string, center double")
-    sizes = cluster_sizes(points, ["average_score"], [(c,) for c in centers])
-    joined = table.join(sizes, "cluster", "left")
-    return joined.select("tier", "center", F.coalesce("size", F.lit(0).cast("long")).alias("hotels"))
+    centers, sizes = fit_tier_centers(reviews, seed, max_iter, tol)
+    rows = [(TIERS[i], float(c), n) for i, (c, n) in enumerate(zip(centers, sizes))]
+    return reviews.sparkSession.createDataFrame(rows, "tier string, center double, hotels long")
 
 
 def hotel_tier_shares(reviews: DataFrame, seed: int = 100, max_iter: int = 20, tol: float = 1e-4,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import tables
-from staylens.operators.clustering import fit_centers, nearest_center
+from staylens.operators.clustering import fit_centers, nearest_center, weighted_points
 from staylens.plans import approx, clusters, hotels, keywords, publish, tags
 from staylens.sources.tables import read_reviews
 
@@ -28,13 +28,14 @@ def assert_converged(points, features, centers):
 
 
 def test_review_centers_are_a_converged_fit(reviews):
-    centers, points = clusters.fit_review_centers(reviews)
+    centers, sizes = clusters.fit_review_centers(reviews)
     assert centers == sorted(centers) and len(centers) == 3
+    points = weighted_points(clusters.review_points(reviews), clusters.FEATURES)
     assert_converged(points, list(clusters.FEATURES), centers)
     table = clusters.review_cluster_centers(reviews).orderBy("cluster").collect()
     complete = reviews.where(F.col("negative_word_count").isNotNull() & F.col("positive_word_count").isNotNull()
                              & F.col("reviewer_review_count").isNotNull()).count()
-    assert sum(r["reviews"] for r in table) == complete
+    assert sum(r["reviews"] for r in table) == complete == sum(sizes)
 
 
 def test_fitted_shares_sum_to_100(reviews):
@@ -44,13 +45,13 @@ def test_fitted_shares_sum_to_100(reviews):
 
 
 def test_hotel_tiers_are_a_converged_fit(reviews):
-    centers, points = hotels.fit_tier_centers(reviews)
+    centers, sizes = hotels.fit_tier_centers(reviews)
     assert centers == sorted(centers)
-    assert_converged(points, ["average_score"], [(c,) for c in centers])
+    scored = hotels.distinct_hotels(reviews).where(F.col("average_score").isNotNull())
+    assert_converged(weighted_points(scored, ["average_score"]), ["average_score"], [(c,) for c in centers])
     table = hotels.hotel_tier_centers(reviews).collect()
     assert [r["tier"] for r in sorted(table, key=lambda r: r["center"])] == ["bad", "intermediate", "good"]
-    scored = hotels.distinct_hotels(reviews).where(F.col("average_score").isNotNull()).count()
-    assert sum(r["hotels"] for r in table) == scored
+    assert sum(r["hotels"] for r in table) == scored.count() == sum(sizes)
 
 
 def test_too_few_distinct_scores_fail(spark):
