@@ -17,10 +17,8 @@ COMPLAINT_KEYWORDS = (
     "shower",
 )
 
-# Runs of the six ASCII whitespace characters, as a Java regular expression.
-WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
-
-# The same runs except a lone space, which needs no rewriting before a split at spaces.
+# Runs of the six ASCII whitespace characters, except a lone space, which needs no
+# rewriting before a split at spaces (a Java regular expression).
 WHITESPACE_TO_NORMALIZE = "(?: [ \\t\\n\\x0B\\f\\r]|[\\t\\n\\x0B\\f\\r])[ \\t\\n\\x0B\\f\\r]*"
 
 
