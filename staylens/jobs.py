@@ -90,6 +90,10 @@ def monthly_hotel_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.monthly_hotel_scores(_reviews(spark, tables_dir))
 
 
+def monthly_score_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scores.monthly_score_change(_reviews(spark, tables_dir))
+
+
 def reviews_per_hotel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.reviews_per_hotel(_reviews(spark, tables_dir))
 
@@ -144,6 +148,10 @@ def tag_pair_lift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.tag_pair_lift(_reviews(spark, tables_dir))
 
 
+def nationality_tag_lift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.nationality_tag_lift(_reviews(spark, tables_dir))
+
+
 def recommend_hotels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.recommend_hotels(_reviews(spark, tables_dir))
 

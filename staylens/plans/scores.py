@@ -7,7 +7,7 @@ sends one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.address import hotel_country
@@ -63,6 +63,20 @@ def monthly_hotel_scores(reviews: DataFrame) -> DataFrame:
         F.avg("reviewer_score").alias("mean_score"))
 
 
+def monthly_score_change(reviews: DataFrame) -> DataFrame:
+    """Per hotel and month with scored lines: mean score and its change from the previous such month.
+
+    The lag runs over the monthly aggregate, partitioned by hotel, so a window holds
+    one row per month of one hotel whatever the hotel's share of the lines.
+    """
+    scored = reviews.where(F.col("reviewer_score").isNotNull())
+    monthly = scored.groupBy("hotel_address", utc_month(F.col("reviewed_at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("scored"), F.avg("reviewer_score").alias("mean_score"))
+    previous = F.lag("mean_score").over(Window.partitionBy("hotel_address").orderBy("month"))
+    return monthly.select("hotel_address", "month", "scored", "mean_score",
+                          (F.col("mean_score") - previous).alias("change"))
+
+
 def reviews_per_hotel(reviews: DataFrame) -> DataFrame:
     """Lines per hotel, its share of all lines and its rank, busiest first.
 
@@ -163,3 +177,12 @@ SELECT nationality, CAST(row_number() OVER (ORDER BY nationality) AS INTEGER) AS
 FROM (SELECT DISTINCT reviewer_nationality AS nationality FROM hotel_reviews
       WHERE reviewer_nationality <> ' ')
 """
+
+MONTHLY_SCORE_CHANGE_SQL = """
+WITH m AS (SELECT hotel_address, CAST(date_trunc('month', timezone('UTC', reviewed_at)) AS DATE) AS month,
+                  count(*) AS scored, avg(reviewer_score) AS mean_score
+           FROM hotel_reviews WHERE reviewer_score IS NOT NULL GROUP BY 1, 2)
+SELECT hotel_address, month, scored, mean_score,
+       mean_score - lag(mean_score) OVER (PARTITION BY hotel_address ORDER BY month) AS change
+FROM m
+"""

@@ -138,6 +138,24 @@ def tag_pair_lift(reviews: DataFrame) -> DataFrame:
     return joined.select("tag_a", "tag_b", "pair_reviews", "reviews_a", "reviews_b", lift.alias("lift"))
 
 
+def nationality_tag_lift(reviews: DataFrame) -> DataFrame:
+    """Per nationality and tag: share of its lines carrying the tag over the share among all lines.
+
+    ``lift = (lines of the nationality with the tag / lines of the nationality) /
+    (lines with the tag / all lines)``. Each row's tags are a set. All four counts
+    are aggregates; the line total is a scalar subquery.
+    """
+    total = reviews.select(F.count(F.lit(1))).scalar()
+    nationality = F.col("reviewer_nationality").alias("nationality")
+    carried = explode_items(reviews, F.array_distinct(row_tags()), "tag", nationality)
+    pair = carried.groupBy("nationality", "tag").agg(F.count(F.lit(1)).alias("tag_reviews"))
+    per_tag = pair.groupBy("tag").agg(F.sum("tag_reviews").alias("all_tag_reviews"))
+    lines = reviews.groupBy(nationality).agg(F.count(F.lit(1)).alias("reviews"))
+    joined = null_safe_join(pair, lines, ["nationality"]).join(per_tag, "tag")
+    lift = (F.col("tag_reviews") / F.col("reviews")) / (F.col("all_tag_reviews") / F.lit(total))
+    return joined.select("nationality", "tag", "tag_reviews", "reviews", "all_tag_reviews", lift.alias("lift"))
+
+
 def recommend_hotels(reviews: DataFrame, wanted: Sequence[str] = ("Couple", "Leisure trip", "Stayed 2 nights"),
                      country: str = "Netherlands") -> DataFrame:
     """Hotels of one address country ranked by how many wanted tags their profile holds."""
@@ -249,3 +267,14 @@ h AS (SELECT DISTINCT hotel_address FROM hotel_reviews)
 SELECT h.hotel_address, coalesce(l.tags, []::VARCHAR[]) AS tags
 FROM h LEFT JOIN l ON h.hotel_address IS NOT DISTINCT FROM l.hotel_address
 """
+
+NATIONALITY_TAG_LIFT_SQL = f"""
+WITH r AS ({TAG_ROWS_SQL}),
+c AS (SELECT reviewer_nationality AS nationality, unnest(list_distinct(tag_list)) AS tag FROM r),
+p AS (SELECT nationality, tag, count(*) AS tag_reviews FROM c GROUP BY ALL),
+t AS (SELECT tag, sum(tag_reviews) AS all_tag_reviews FROM p GROUP BY ALL),
+n AS (SELECT reviewer_nationality AS nationality, count(*) AS reviews FROM hotel_reviews GROUP BY ALL)
+SELECT p.nationality, p.tag, p.tag_reviews, n.reviews, CAST(t.all_tag_reviews AS BIGINT) AS all_tag_reviews,
+       (p.tag_reviews / n.reviews) / (t.all_tag_reviews / (SELECT count(*) FROM hotel_reviews)) AS lift
+FROM p JOIN n ON p.nationality IS NOT DISTINCT FROM n.nationality JOIN t ON p.tag = t.tag
+"""

@@ -58,6 +58,8 @@ CASES = [
     (jobs.tier_keyword_rates_job, keywords.TIER_KEYWORD_RATES_SQL),
     (jobs.reviewer_segment_scores_job, clusters.REVIEWER_SEGMENT_SCORES_SQL),
     (jobs.hotel_keyword_gap_job, keywords.HOTEL_KEYWORD_GAP_SQL),
+    (jobs.nationality_tag_lift_job, tags.NATIONALITY_TAG_LIFT_SQL),
+    (jobs.monthly_score_change_job, scores.MONTHLY_SCORE_CHANGE_SQL),
 ]
 
 

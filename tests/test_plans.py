@@ -17,7 +17,7 @@ BATCH_JOBS = [
     jobs.late_reviews_job, jobs.duplicate_review_report_job, jobs.reconcile_batches_job, jobs.current_reviews_job,
     jobs.approx_distinct_nationalities_by_hotel_job, jobs.approx_score_quantiles_by_nationality_job,
     jobs.keyword_rates_by_month_job, jobs.tier_keyword_rates_job, jobs.reviewer_segment_scores_job,
-    jobs.hotel_keyword_gap_job,
+    jobs.hotel_keyword_gap_job, jobs.nationality_tag_lift_job, jobs.monthly_score_change_job,
 ]
 
 
