@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.address import hotel_country
@@ -61,7 +61,7 @@ def reviews_without_listing(reviews: DataFrame, directory: DataFrame) -> DataFra
     return per_address.join(directory.select("hotel_address"), "hotel_address", "left_anti")
 
 
-def tier_of(score: str, centers: Sequence[float]) -> F.Column:
+def tier_of(score: str, centers: Sequence[float]) -> Column:
     """Tier name of the nearest center (ties to the lower center); null for a null score."""
     order = sorted(range(len(centers)), key=lambda i: centers[i])
     ordered = [(float(centers[i]),) for i in order]

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from staylens.operators.joins import broadcast_if_small
 from staylens.operators.ranking import global_rank
 from staylens.operators.versions import latest_per_key
+from staylens.sources import files
 from staylens.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 
 LEDGER_SCHEMA = T.StructType([
@@ -37,16 +38,9 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
     path = f"{table_dir}/ledger"
-    if _exists(spark, path):
+    if files.exists(spark, path):
         return spark.read.schema(LEDGER_SCHEMA).parquet(path)
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
@@ -83,8 +77,8 @@ def merge_review_batches(reviews: DataFrame, batches: DataFrame, table_dir: str,
     if ordered.isEmpty():
         return read_current(spark, table_dir).select(*REVIEW_COLUMNS)
 
-    files = broadcast_if_small(ordered.select("batch_id", "seq"))
-    lines = reviews.join(files, "batch_id").dropDuplicates(["review_id", "batch_id"])
+    applied_files = broadcast_if_small(ordered.select("batch_id", "seq"))
+    lines = reviews.join(applied_files, "batch_id").dropDuplicates(["review_id", "batch_id"])
     incoming = lines.select(*REVIEW_COLUMNS, F.col("seq").alias("_seq"))
     merged = latest_per_key(read_current(spark, table_dir).unionByName(incoming), "review_id", ["_seq"],
                             [*REVIEW_COLUMNS, "_seq"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.items import explode_items
@@ -10,7 +10,7 @@ from staylens.operators.versions import latest_per_key
 from staylens.sources.tables import REVIEW_COLUMNS
 
 
-def rules() -> dict[str, F.Column]:
+def rules() -> dict[str, Column]:
     """Rule name -> condition under which a line breaks it."""
     return {
         "missing_hotel": F.col("hotel_address").isNull() | F.col("hotel_address").rlike("^ *\\z"),
@@ -53,7 +53,7 @@ def split_clean_and_quarantine(reviews: DataFrame, clean_path: str, quarantine_p
         .write.mode("errorifexists").parquet(quarantine_path)
 
 
-def lag_days() -> F.Column:
+def lag_days() -> Column:
     seconds = F.unix_micros(F.col("loaded_at")) - F.unix_micros(F.col("reviewed_at"))
     return seconds / F.lit(86400.0 * 1_000_000)
 

@@ -23,12 +23,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.operators.joins import broadcast_if_small
 from staylens.sources.csv_reviews import HEADER_NAMES, TYPED_COLUMNS, header_columns, read_csv_strings
+from staylens.sources.files import exists, qualified
 from staylens.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 
 CORRUPT = "_corrupt_line"
@@ -41,25 +42,9 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _filesystem(spark, path)
-    return fs.exists(p)
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    p, fs = _filesystem(spark, path)
-    return fs.makeQualified(p).toString()
-
-
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir}/ingested"
-    if _exists(spark, path):
+    if exists(spark, path):
         return spark.read.schema(LEDGER_SCHEMA).parquet(path)
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
@@ -72,7 +57,7 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(*[f"{out_dir}/reviews/run={r}" for r in runs]).select(*REVIEW_COLUMNS)
 
 
-def _parse_problems(columns: list[str]) -> F.Column:
+def _parse_problems(columns: list[str]) -> Column:
     """Names of the fields whose non-empty text does not parse as the column's type."""
     problems = []
     for c in columns:
@@ -85,7 +70,7 @@ def _parse_problems(columns: list[str]) -> F.Column:
     return F.array_compact(F.array(*problems)) if problems else F.array().cast("array<string>")
 
 
-def _typed(columns: list[str]) -> list[F.Column]:
+def _typed(columns: list[str]) -> list[Column]:
     out = []
     for c in REVIEW_COLUMNS:
         if c in ("batch_id", "loaded_at"):
@@ -114,13 +99,13 @@ def read_layout(spark: SparkSession, header_line: str, paths: list[str], files:
 def ingest_review_files(spark: SparkSession, landing_root: str, manifest: DataFrame, out_dir: str) -> DataFrame:
     """Ingest the manifest's files not yet ingested and return every committed review line."""
     out_dir = out_dir.rstrip("/")
-    root = _qualified(spark, landing_root).rstrip("/")
+    root = qualified(spark, landing_root).rstrip("/")
     done = read_ledger(spark, out_dir).select("batch_id")
     pending = manifest.join(done, "batch_id", "left_anti").withColumn(
         "_file", F.concat(F.lit(root + "/"), F.col("file_name")))
     # The file list is metadata: one small row per file, needed to plan the scans.
     listed = pending.select("batch_id", "file_name", "header_line", "_file", "landed_at").collect()
-    present = [r for r in listed if _exists(spark, r["_file"])]
+    present = [r for r in listed if exists(spark, r["_file"])]
     if not present:
         return read_ingested(spark, out_dir)
 
