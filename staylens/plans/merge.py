@@ -1,18 +1,22 @@
 """A review table kept current by upserting review files in landing order.
 
-Layout under the table folder:
+The table is kept as merge-on-read deltas, so applying files costs in proportion to
+their lines, not to the table. Layout under the table folder:
 
-- ``ledger/``: one row per applied file (batch_id, landed_at, applied_at, seq,
-  version), appended after the version it belongs to is fully written.
-- ``versions/<id>/``: the whole table after a run, each run in a new folder.
+- ``deltas/run=<id>/``: the lines of the files one run applied, each tagged with the
+  file's application number ``_seq``;
+- ``bases/upto=<seq>-<id>/``: an optional compacted table holding, per review_id,
+  the line of the latest file applied up to ``seq``;
+- ``ledger/``: one row per applied file (batch_id, landed_at, applied_at, seq, run),
+  appended after that run's delta is fully written.
 
 A run reads the ledger, takes the files not yet applied in (landed_at, batch_id)
-order, numbers them after the last applied one, and merges their lines into the
-last committed version: per review_id the line from the most recently applied file
-wins. Lines repeated within a file are one line. The new version is written first
-and the ledger rows second, so a run stopped anywhere is redone by the next run from
-the last committed version: no file is applied twice and none is skipped. Earlier
-versions are left in place.
+order, numbers them after the last applied one and writes their lines as a delta;
+lines repeated within a file are one line. The current table is, per review_id, the
+line with the highest ``_seq`` among the newest base and the committed deltas after
+it: the line from the most recently applied file. A run stopped before its ledger
+rows are written leaves a delta that no reader looks at, and the next run applies
+those files again, so no file is applied twice or skipped. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -34,9 +38,11 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
     T.StructField("applied_at", T.TimestampType()),
     T.StructField("seq", T.LongType()),
-    T.StructField("version", T.StringType()),
+    T.StructField("run", T.StringType()),
 ])
 
+STORED_SCHEMA = T.StructType([*REVIEW_SCHEMA.fields, T.StructField("_seq", T.LongType())])
+
 
 def read_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
     path = f"{table_dir}/ledger"
@@ -45,13 +51,51 @@ def read_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
+def _newest_base(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    found = []
+    for name in files.names(spark, f"{table_dir}/bases"):
+        if name.startswith("upto=") and "_SUCCESS" in files.names(spark, f"{table_dir}/bases/{name}"):
+            found.append((int(name.split("=", 1)[1].split("-", 1)[0]), name))
+    return max(found) if found else None
+
+
+def _stored_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest base and the committed deltas after it, as stored (with ``_seq``)."""
+    parts = []
+    upto = 0
+    base = _newest_base(spark, table_dir)
+    if base is not None:
+        upto, folder = base
+        parts.append(spark.read.schema(STORED_SCHEMA).parquet(f"{table_dir}/bases/{folder}"))
+    runs = [r["run"] for r in read_ledger(spark, table_dir).where(F.col("seq") > upto)
+            .select("run").distinct().collect()]
+    if runs:
+        parts.append(spark.read.schema(STORED_SCHEMA).parquet(*[f"{table_dir}/deltas/run={r}" for r in runs]))
+    if not parts:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    stored = parts[0]
+    for more in parts[1:]:
+        stored = stored.unionByName(more)
+    return stored
+
+
+def _resolved(spark: SparkSession, table_dir: str) -> DataFrame:
+    return latest_per_key(_stored_lines(spark, table_dir), "review_id", ["_seq"], [*REVIEW_COLUMNS, "_seq"])
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The review table as of the last committed run (empty before the first)."""
-    ledger = read_ledger(spark, table_dir)
-    last = ledger.orderBy(F.desc("seq")).select("version").limit(1).collect()
-    if not last:
-        return spark.createDataFrame([], REVIEW_SCHEMA).withColumn("_seq", F.lit(None).cast("long"))
-    return spark.read.parquet(f"{table_dir}/versions/{last[0]['version']}")
+    """The review table: per review_id, its line from the most recently applied file."""
+    return _resolved(spark, table_dir).select(*REVIEW_COLUMNS)
+
+
+def compact(spark: SparkSession, table_dir: str) -> str:
+    """Write the current table as a new base so that readers skip the deltas before it."""
+    last = read_ledger(spark, table_dir).select(F.max("seq")).first()[0]
+    if last is None:
+        raise ValueError(f"nothing applied in {table_dir}")
+    folder = f"{table_dir}/bases/upto={last}-{uuid.uuid4().hex}"
+    _resolved(spark, table_dir).where(F.col("_seq") <= last).write.mode("errorifexists").parquet(folder)
+    return folder
 
 
 def files_to_apply(reviews: DataFrame, batches: DataFrame) -> DataFrame:
@@ -64,7 +108,7 @@ def files_to_apply(reviews: DataFrame, batches: DataFrame) -> DataFrame:
 
 def merge_review_batches(reviews: DataFrame, batches: DataFrame, table_dir: str,
                          max_files: int | None = None) -> DataFrame:
-    """Apply the files not yet applied (at most ``max_files``) and return the new table."""
+    """Apply the files not yet applied (at most ``max_files``) and return the current table."""
     spark = reviews.sparkSession
     table_dir = table_dir.rstrip("/")
     ledger = read_ledger(spark, table_dir)
@@ -75,16 +119,14 @@ def merge_review_batches(reviews: DataFrame, batches: DataFrame, table_dir: str,
         ordered = ordered.where(F.col("position") <= max_files)
     ordered = ordered.withColumn("seq", F.col("position").cast("long") + F.lit(base)).drop("position")
     if ordered.isEmpty():
-        return read_current(spark, table_dir).select(*REVIEW_COLUMNS)
+        return read_current(spark, table_dir)
 
     applied_files = broadcast_if_small(ordered.select("batch_id", "seq"))
     lines = reviews.join(applied_files, "batch_id").dropDuplicates(["review_id", "batch_id"])
-    incoming = lines.select(*REVIEW_COLUMNS, F.col("seq").alias("_seq"))
-    merged = latest_per_key(read_current(spark, table_dir).unionByName(incoming), "review_id", ["_seq"],
-                            [*REVIEW_COLUMNS, "_seq"])
-    version = uuid.uuid4().hex
-    merged.write.mode("errorifexists").parquet(f"{table_dir}/versions/{version}")
+    run = uuid.uuid4().hex
+    lines.select(*REVIEW_COLUMNS, F.col("seq").alias("_seq")).write.mode("errorifexists").parquet(
+        f"{table_dir}/deltas/run={run}")
     applied = ordered.select("batch_id", "landed_at", F.current_timestamp().alias("applied_at"), "seq",
-                             F.lit(version).alias("version"))
+                             F.lit(run).alias("run"))
     applied.write.mode("append").parquet(f"{table_dir}/ledger")
-    return spark.read.parquet(f"{table_dir}/versions/{version}").select(*REVIEW_COLUMNS)
+    return read_current(spark, table_dir)

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import tables
 from staylens.plans import merge, quality
@@ -23,8 +24,10 @@ def small(spark):
 def test_merge_in_steps_equals_one_pass_and_current_reviews(small, tmp_path):
     reviews, batches = small
     stepwise = str(tmp_path / "stepwise")
-    for _ in range(4):
-        merge.merge_review_batches(reviews, batches, stepwise, max_files=3)
+    for step in range(4):
+        merge.merge_review_batches(reviews, batches, stepwise, max_files=2)
+        if step == 1:
+            merge.compact(reviews.sparkSession, stepwise)
     final = merge.merge_review_batches(reviews, batches, stepwise)
     expected = table_rows(quality.current_reviews(reviews))
     assert table_rows(final) == expected
@@ -40,9 +43,10 @@ def test_merge_redoes_a_run_stopped_before_its_ledger(small, tmp_path):
     spark = reviews.sparkSession
     target = str(tmp_path / "stopped")
     merge.merge_review_batches(reviews, batches, target, max_files=2)
-    # A run that wrote its version but stopped before recording the files it applied.
-    partial = merge.read_current(spark, target)
-    partial.write.parquet(f"{target}/versions/unrecorded")
+    # A run that wrote its delta but stopped before recording the files it applied:
+    # its lines carry a high application number, yet no reader may see them.
+    stray = reviews.limit(50).withColumn("_seq", F.lit(10_000).cast("long"))
+    stray.select(*REVIEW_COLUMNS, "_seq").write.parquet(f"{target}/deltas/run=unrecorded")
     final = merge.merge_review_batches(reviews, batches, target)
     assert table_rows(final) == table_rows(quality.current_reviews(reviews))
 
