@@ -100,8 +100,14 @@ def reviewer_segment_scores(reviews: DataFrame, centers: Sequence[Center] = DEFA
 
 
 def cluster_shares_for_nationality(reviews: DataFrame, name: str = "United Kingdom",
-                                   centers: Sequence[Center] = DEFAULT_REVIEW_CENTERS) -> DataFrame:
-    """For the nationality stored as ``" " + name + " "``: points and percentage per supplied center."""
+                                   centers: Sequence[Center] | None = DEFAULT_REVIEW_CENTERS) -> DataFrame:
+    """For the nationality stored as ``" " + name + " "``: points and percentage per center.
+
+    ``centers=None`` fits the three segments on all lines first, then keeps the one
+    nationality, so its shares refer to the same segments as every other nationality's.
+    """
+    if centers is None:
+        centers, _ = fit_review_centers(reviews)
     chosen = reviews.where(F.col("reviewer_nationality") == padded(name))
     shares = shares_by_nationality(chosen, centers)
     return shares.select("cluster", "reviews", "pct")

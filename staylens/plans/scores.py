@@ -26,11 +26,13 @@ def reviews_per_nationality(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy(nationality()).agg(F.count(F.lit(1)).alias("reviews"))
 
 
-def mean_score_by_nationality(reviews: DataFrame) -> DataFrame:
-    """Per nationality: line count and score sum / line count, a null score counting as 0.0."""
-    return reviews.groupBy(nationality()).agg(
-        F.count(F.lit(1)).alias("reviews"),
-        mean_with_zero_for_null("reviewer_score").alias("mean_score"))
+def mean_score_by_nationality(reviews: DataFrame, skip_null_scores: bool = False) -> DataFrame:
+    """Per nationality: line count and score sum / line count, a null score counting as 0.0.
+
+    With ``skip_null_scores`` the mean is over the lines that have a score instead.
+    """
+    mean = F.avg("reviewer_score") if skip_null_scores else mean_with_zero_for_null("reviewer_score")
+    return reviews.groupBy(nationality()).agg(F.count(F.lit(1)).alias("reviews"), mean.alias("mean_score"))
 
 
 def mean_score_min_support(reviews: DataFrame, min_reviews: int = 5000) -> DataFrame:

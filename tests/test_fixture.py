@@ -146,3 +146,15 @@ def test_jobs_read_a_review_csv_directly(spark, tmp_path):
     got = [(r["tag"], r["occurrences"]) for r in jobs.top_tags_job(spark, str(path)).orderBy("rank").collect()]
     assert got[:2] == [("Leisure trip", 7), ("Couple", 5)]
     assert jobs.keyword_rates_job(spark, str(path)).count() == 6
+
+
+def test_null_scores_count_as_zero_unless_skipped(spark):
+    # Made-up lines: one nationality with a score of 8.0 and a line without a score.
+    df = spark.createDataFrame([(" Italy ", 8.0), (" Italy ", None)], "reviewer_nationality string, reviewer_score double")
+    assert scores.mean_score_by_nationality(df).first()["mean_score"] == 4.0
+    assert scores.mean_score_by_nationality(df, skip_null_scores=True).first()["mean_score"] == 8.0
+
+
+def test_one_nationality_on_fitted_segments(reviews):
+    got = {r["cluster"]: r["pct"] for r in clusters.cluster_shares_for_nationality(reviews, "Jersey", None).collect()}
+    assert got == {0: 25.0, 1: 25.0, 2: 50.0}
