@@ -28,15 +28,29 @@ def distinct_hotels(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reviews"))
 
 
-def hotel_countries(reviews: DataFrame) -> DataFrame:
-    """Each distinct non-null address with the country taken from its last word."""
+def with_country(hotels: DataFrame, directory: DataFrame | None = None) -> DataFrame:
+    """Add ``country`` to one-row-per-hotel data: the address's last word, or with
+    ``directory`` the listed full country name where the exact address is listed.
+
+    Both sides hold one row per hotel when they meet.
+    """
+    derived = hotel_country(F.col("hotel_address"))
+    if directory is None:
+        return hotels.withColumn("country", derived)
+    listed = directory.select("hotel_address", F.col("country").alias("_listed_country"))
+    joined = hotels.join(listed, "hotel_address", "left")
+    return joined.withColumn("country", F.coalesce("_listed_country", derived)).drop("_listed_country")
+
+
+def hotel_countries(reviews: DataFrame, directory: DataFrame | None = None) -> DataFrame:
+    """Each distinct non-null address with its country (see ``with_country``)."""
     hotels = reviews.select("hotel_address").where(F.col("hotel_address").isNotNull()).distinct()
-    return hotels.select("hotel_address", hotel_country(F.col("hotel_address")).alias("country"))
+    return with_country(hotels, directory).select("hotel_address", "country")
 
 
-def hotels_per_country(reviews: DataFrame) -> DataFrame:
-    """Distinct non-null addresses per derived country."""
-    return hotel_countries(reviews).groupBy("country").agg(F.count(F.lit(1)).alias("hotels"))
+def hotels_per_country(reviews: DataFrame, directory: DataFrame | None = None) -> DataFrame:
+    """Distinct non-null addresses per country (derived, or listed with ``directory``)."""
+    return hotel_countries(reviews, directory).groupBy("country").agg(F.count(F.lit(1)).alias("hotels"))
 
 
 def inconsistent_hotel_scores(reviews: DataFrame) -> DataFrame:
@@ -70,11 +84,12 @@ def tier_of(score: str, centers: Sequence[float]) -> Column:
     return F.when(idx.isNull(), F.lit(None).cast("string")).otherwise(F.element_at(names, idx + 1))
 
 
-def hotel_tier_assignments(reviews: DataFrame, centers: Sequence[float] = DEFAULT_TIER_CENTERS) -> DataFrame:
+def hotel_tier_assignments(reviews: DataFrame, centers: Sequence[float] = DEFAULT_TIER_CENTERS,
+                           directory: DataFrame | None = None) -> DataFrame:
     """Every hotel with its country, score and the tier of the nearest supplied center."""
-    hotels = distinct_hotels(reviews)
-    return hotels.select("hotel_address", hotel_country(F.col("hotel_address")).alias("country"),
-                         F.col("average_score").alias("score"), tier_of("average_score", centers).alias("tier"))
+    hotels = with_country(distinct_hotels(reviews), directory)
+    return hotels.select("hotel_address", "country", F.col("average_score").alias("score"),
+                         tier_of("average_score", centers).alias("tier"))
 
 
 def tier_shares(hotels: DataFrame, require_all_tiers: bool = True) -> DataFrame:
@@ -90,9 +105,9 @@ def tier_shares(hotels: DataFrame, require_all_tiers: bool = True) -> DataFrame:
 
 
 def hotel_tier_shares_fixed(reviews: DataFrame, centers: Sequence[float] = DEFAULT_TIER_CENTERS,
-                            require_all_tiers: bool = True) -> DataFrame:
-    """Per derived country, percentage of scored hotels nearest each supplied center."""
-    tiers = hotel_tier_assignments(reviews, centers).where(F.col("score").isNotNull())
+                            require_all_tiers: bool = True, directory: DataFrame | None = None) -> DataFrame:
+    """Per country, percentage of scored hotels nearest each supplied center."""
+    tiers = hotel_tier_assignments(reviews, centers, directory).where(F.col("score").isNotNull())
     return tier_shares(tiers, require_all_tiers)
 
 
@@ -120,10 +135,10 @@ def hotel_tier_centers(reviews: DataFrame, seed: int = 100, max_iter: int = 20,
 
 
 def hotel_tier_shares(reviews: DataFrame, seed: int = 100, max_iter: int = 20, tol: float = 1e-4,
-                      require_all_tiers: bool = True) -> DataFrame:
+                      require_all_tiers: bool = True, directory: DataFrame | None = None) -> DataFrame:
     """Fit score tiers on all hotels, then each country's percentage of hotels per tier."""
     centers, _ = fit_tier_centers(reviews, seed, max_iter, tol)
-    return hotel_tier_shares_fixed(reviews, centers, require_all_tiers)
+    return hotel_tier_shares_fixed(reviews, centers, require_all_tiers, directory)
 
 
 _COUNTRY = """CASE WHEN regexp_full_match(hotel_address, ' +') THEN ' '

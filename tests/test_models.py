@@ -108,3 +108,15 @@ def test_json_round_trip_keeps_empty_lists_and_nulls(spark, reviews, tmp_path):
     assert out.where(F.col("nationality").isNull()).count() == 1
     profiles = publish.export_hotel_tag_profiles_json(reviews, str(tmp_path / "profiles"))
     assert profiles.count() == reviews.select("hotel_address").distinct().count()
+
+
+def test_listed_countries_replace_the_last_address_word(spark, reviews):
+    from staylens.sources.tables import read_directory
+    directory = read_directory(spark, tables("sf0.01"))
+    listed = {r["hotel_address"]: r["country"] for r in directory.collect()}
+    got = {r["hotel_address"]: r["country"] for r in hotels.hotel_countries(reviews, directory).collect()}
+    for address, country in got.items():
+        assert country == listed.get(address, address.rstrip(" ").split(" ")[-1] if address.strip() else country)
+    assert "United Kingdom" in set(got.values()) and "Kingdom" not in {listed.get(a) for a in got}
+    shares = hotels.hotel_tier_shares_fixed(reviews, directory=directory).collect()
+    assert all(abs(r["pct_bad"] + r["pct_intermediate"] + r["pct_good"] - 100) < 1e-9 for r in shares)
