@@ -116,3 +116,20 @@ def test_latest_per_key_keeps_the_newest_line(spark):
     df = spark.createDataFrame(rows, "k int, ts int, b int, v string")
     got = sorted(tuple(r) for r in latest_per_key(df, "k", ["ts", "b"]).collect())
     assert got == [(1, 20, 2, "new"), (2, 5, 9, None)]
+
+
+def test_broadcast_only_behind_a_size_check(spark):
+    from staylens.operators.joins import broadcast_if_small
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        kept = big.join(broadcast_if_small(small, max_rows=10), "k")
+        assert "BroadcastHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
+        refused = big.join(broadcast_if_small(small, max_rows=9), "k")
+        assert "BroadcastHashJoin" not in refused._jdf.queryExecution().executedPlan().toString()
+        assert kept.count() == refused.count() == 10
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
