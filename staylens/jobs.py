@@ -178,6 +178,10 @@ def reviews_without_listing_job(spark: SparkSession, tables_dir: str) -> DataFra
     return hotels.reviews_without_listing(_reviews(spark, tables_dir), read_directory(spark, tables_dir))
 
 
+def directory_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotels.directory_coverage(_reviews(spark, tables_dir), read_directory(spark, tables_dir))
+
+
 def hotel_tier_assignments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotels.hotel_tier_assignments(_reviews(spark, tables_dir))
 

@@ -75,6 +75,22 @@ def reviews_without_listing(reviews: DataFrame, directory: DataFrame) -> DataFra
     return per_address.join(directory.select("hotel_address"), "hotel_address", "left_anti")
 
 
+def directory_coverage(reviews: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per directory country: listed hotels, those with review lines, their share and their lines.
+
+    Lines are counted per exact address first, so the join meets one row per hotel on
+    each side; a hotel holding a large share of the lines adds one row.
+    """
+    per_address = reviews.where(F.col("hotel_address").isNotNull()).groupBy("hotel_address").agg(
+        F.count(F.lit(1)).alias("lines"))
+    listed = directory.select("hotel_address", "country").join(per_address, "hotel_address", "left")
+    per_country = listed.groupBy("country").agg(
+        F.count(F.lit(1)).alias("listed_hotels"),
+        F.count("lines").alias("reviewed_hotels"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("review_lines"))
+    return per_country.withColumn("pct_reviewed", F.col("reviewed_hotels") / F.col("listed_hotels") * 100)
+
+
 def tier_of(score: str, centers: Sequence[float]) -> Column:
     """Tier name of the nearest center (ties to the lower center); null for a null score."""
     order = sorted(range(len(centers)), key=lambda i: centers[i])
@@ -195,3 +211,11 @@ HOTEL_TIER_SHARES_FIXED_SQL = _SHARES_SQL.format(src=HOTEL_TIER_ASSIGNMENTS_SQL
 
 HOTEL_TIER_SHARES_BY_LISTED_COUNTRY_SQL = _SHARES_SQL.format(
     src=f"SELECT country, {_TIER_SQL.format(s='average_score')} AS tier FROM hotel_directory")
+
+DIRECTORY_COVERAGE_SQL = """
+WITH a AS (SELECT hotel_address, count(*) AS lines FROM hotel_reviews WHERE hotel_address IS NOT NULL GROUP BY 1)
+SELECT d.country, count(*) AS listed_hotels, count(a.lines) AS reviewed_hotels,
+       CAST(coalesce(sum(a.lines), 0) AS BIGINT) AS review_lines,
+       count(a.lines) / count(*) * 100 AS pct_reviewed
+FROM hotel_directory d LEFT JOIN a ON d.hotel_address = a.hotel_address GROUP BY d.country
+"""

@@ -60,6 +60,7 @@ CASES = [
     (jobs.hotel_keyword_gap_job, keywords.HOTEL_KEYWORD_GAP_SQL),
     (jobs.nationality_tag_lift_job, tags.NATIONALITY_TAG_LIFT_SQL),
     (jobs.monthly_score_change_job, scores.MONTHLY_SCORE_CHANGE_SQL),
+    (jobs.directory_coverage_job, hotels.DIRECTORY_COVERAGE_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ BATCH_JOBS = [
     jobs.approx_distinct_nationalities_by_hotel_job, jobs.approx_score_quantiles_by_nationality_job,
     jobs.keyword_rates_by_month_job, jobs.tier_keyword_rates_job, jobs.reviewer_segment_scores_job,
     jobs.hotel_keyword_gap_job, jobs.nationality_tag_lift_job, jobs.monthly_score_change_job,
+    jobs.directory_coverage_job,
 ]
 
 
