@@ -5,6 +5,7 @@
     python -m staylens ingest --landing /landing --tables /data/reviews --out /tables/ingested
     python -m staylens merge --tables /data/reviews --table /tables/reviews [--max-files N]
     python -m staylens compact --table /tables/reviews
+    python -m staylens stream tag_counts --landing /landing/parquet --root /streams [--out /results/tags]
 
 The session comes from ``spark-submit`` when launched that way, or a local one
 otherwise. Results are written by the tasks; nothing is collected to the driver.
@@ -21,6 +22,16 @@ from staylens import jobs
 from staylens.plans import merge
 from staylens.sources import ingest
 from staylens.sources.tables import read_batches, read_reviews
+from staylens.streaming import reviews as streams
+
+STREAMS = {
+    "current_reviews": streams.streaming_current_reviews,
+    "mean_score_by_nationality": streams.streaming_mean_score_by_nationality,
+    "keyword_rates": streams.streaming_keyword_rates,
+    "tag_counts": streams.streaming_tag_counts,
+    "late_reviews": streams.streaming_late_reviews,
+    "daily_hotel_reviews": streams.streaming_daily_hotel_reviews,
+}
 
 
 def available() -> dict:
@@ -63,6 +74,11 @@ def main(argv: list[str] | None = None) -> int:
     mrg.add_argument("--max-files", type=int, default=None)
     cmp_ = sub.add_parser("compact", help="write a new base for the review table")
     cmp_.add_argument("--table", required=True)
+    stm = sub.add_parser("stream", help="process the review files landed so far with a streaming job")
+    stm.add_argument("job", choices=sorted(STREAMS))
+    stm.add_argument("--landing", required=True, help="folder where review Parquet files land")
+    stm.add_argument("--root", required=True, help="folder for the job's sink and checkpoint (reused across runs)")
+    stm.add_argument("--out", default=None, help="also write the current result to this new folder")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -77,6 +93,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session()
     if args.command == "ingest":
         ingest.ingest_review_files(spark, args.landing, read_batches(spark, args.tables), args.out)
+    elif args.command == "stream":
+        result = STREAMS[args.job](spark, args.landing, args.root)
+        if args.out:
+            _write(result, args.out, "parquet")
     elif args.command == "merge":
         merge.merge_review_batches(read_reviews(spark, args.tables), read_batches(spark, args.tables),
                                    args.table, args.max_files)

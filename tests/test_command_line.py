@@ -1,7 +1,7 @@
 """The command line runs jobs and the restartable table jobs in the current session."""
 
 from staylens.__main__ import available, main
-from staylens.plans import merge, quality
+from staylens.plans import merge, quality, tags
 from staylens.sources.tables import REVIEW_COLUMNS, read_reviews
 
 from oracle import tables
@@ -25,3 +25,16 @@ def test_merge_and_compact_commands(spark, tmp_path):
     lines = read_reviews(spark, tables("sf0.001"))
     got = sorted(map(repr, merge.read_current(spark, table).select(*REVIEW_COLUMNS).collect()))
     assert got == sorted(map(repr, quality.current_reviews(lines).select(*REVIEW_COLUMNS).collect()))
+
+
+def test_stream_command_resumes(spark, tmp_path):
+    lines = read_reviews(spark, tables("sf0.001"))
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "streams")
+    batch_ids = [r["batch_id"] for r in lines.select("batch_id").distinct().orderBy("batch_id").collect()]
+    for b in batch_ids:
+        lines.where(lines.batch_id == b).coalesce(1).write.parquet(f"{landing}/file={b}")
+        assert main(["stream", "tag_counts", "--landing", landing, "--root", root]) == 0
+    out = str(tmp_path / "tags")
+    assert main(["stream", "tag_counts", "--landing", landing, "--root", root, "--out", out]) == 0
+    expected = {r["tag"]: r["occurrences"] for r in tags.tag_counts(lines).collect()}
+    assert {r["tag"]: r["occurrences"] for r in spark.read.parquet(out).collect()} == expected
