@@ -15,6 +15,7 @@ from staylens.operators.clustering import nearest_center
 from staylens.operators.joins import broadcast_if_small
 from staylens.operators.ranking import global_rank, top_k
 from staylens.operators.versions import latest_per_key
+from staylens.plans.tags import pair_occurrences
 
 
 def python_tags(text):
@@ -133,3 +134,9 @@ def test_broadcast_only_behind_a_size_check(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_repeated_tag_repeats_its_pairs_and_never_pairs_with_itself(spark):
+    df = spark.createDataFrame([("a,a,b",), ("c",), (None,)], "tags string")
+    got = sorted(tuple(r) for r in pair_occurrences(df).collect())
+    assert got == [("a", "b"), ("a", "b")]
