@@ -29,3 +29,16 @@ def names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
+def existing(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Those of ``paths`` that exist, found by listing each parent folder once."""
+    by_parent: dict[str, set[str]] = {}
+    for path in paths:
+        parent, _, name = path.rstrip("/").rpartition("/")
+        by_parent.setdefault(parent, set()).add(name)
+    found = set()
+    for parent, wanted in by_parent.items():
+        present = set(names(spark, parent)) & wanted
+        found |= {f"{parent}/{name}" for name in present}
+    return found

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from staylens.operators.joins import broadcast_if_small
 from staylens.sources.csv_reviews import HEADER_NAMES, TYPED_COLUMNS, header_columns, read_csv_strings
-from staylens.sources.files import exists, qualified
+from staylens.sources.files import exists, existing, qualified
 from staylens.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 
 CORRUPT = "_corrupt_line"
@@ -105,7 +105,8 @@ def ingest_review_files(spark: SparkSession, landing_root: str, manifest: DataFr
         "_file", F.concat(F.lit(root + "/"), F.col("file_name")))
     # The file list is metadata: one small row per file, needed to plan the scans.
     listed = pending.select("batch_id", "file_name", "header_line", "_file", "landed_at").collect()
-    present = [r for r in listed if exists(spark, r["_file"])]
+    landed = existing(spark, [r["_file"] for r in listed])
+    present = [r for r in listed if r["_file"].rstrip("/") in landed]
     if not present:
         return read_ingested(spark, out_dir)
 
