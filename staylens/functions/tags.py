@@ -8,13 +8,12 @@ every character other than an ASCII letter or digit becomes a space, then the ou
 spaces are stripped. Case, inner runs of spaces, empty tags and repeats are kept, so
 ``''`` and ``'[]'`` give one empty tag, ``',,'`` gives none and null gives none.
 
-The parse is written as whole-string expressions so that it compiles into the scan
-stage: trailing commas are cut, every character other than a letter, digit or comma
-becomes a space, the spaces around commas and at both ends go, and the text is split
-at its commas. Since cleaning keeps the commas in place, this yields the same fields
-as splitting first and cleaning each field. Regular expressions are only used in
-``regexp_replace``, whose compiled pattern Spark reuses; the split is on a single
-character, which needs no pattern at all.
+The parse works on the whole text first: trailing commas are cut and every
+character other than a letter, digit, comma or space becomes a space, in one
+``regexp_replace`` whose compiled pattern Spark reuses. Since cleaning keeps the
+commas in place, splitting the cleaned text at its commas (a single character, which
+needs no pattern) and trimming each piece yields the same tags as splitting first
+and cleaning each field.
 """
 
 from __future__ import annotations
@@ -28,6 +27,6 @@ def tag_list(tags: Column) -> Column:
     only_commas = tags.rlike("^,+\\z")
     # A space already is a space: leaving it out of the class saves most replacements.
     blanked = F.regexp_replace(F.regexp_replace(tags, ",+\\z", ""), "[^a-zA-Z0-9, ]", " ")
-    fields = F.trim(F.regexp_replace(blanked, " *, *", ","))
-    return F.when(only_commas, F.array().cast("array<string>")).otherwise(F.split(fields, ",", -1))
+    fields = F.transform(F.split(blanked, ",", -1), lambda field: F.trim(field))
+    return F.when(only_commas, F.array().cast("array<string>")).otherwise(fields)
 
