@@ -120,3 +120,15 @@ def test_listed_countries_replace_the_last_address_word(spark, reviews):
     assert "United Kingdom" in set(got.values()) and "Kingdom" not in {listed.get(a) for a in got}
     shares = hotels.hotel_tier_shares_fixed(reviews, directory=directory).collect()
     assert all(abs(r["pct_bad"] + r["pct_intermediate"] + r["pct_good"] - 100) < 1e-9 for r in shares)
+
+
+def test_publish_writes_every_start_up_analysis(spark, tmp_path):
+    reviews = read_reviews(spark, tables("sf0.001"))
+    published = publish.publish_analyses(reviews, str(tmp_path / "published"))
+    counts = {r["analysis"]: r["n"] for r in published.groupBy("analysis").agg(F.count(F.lit(1)).alias("n")).collect()}
+    expected = publish.start_up_analyses(reviews)
+    assert set(counts) == set(expected) and len(expected) == 9
+    for name, df in expected.items():
+        assert counts[name] == df.count(), name
+    top = spark.read.json(str(tmp_path / "published" / "top_tags")).orderBy("rank").collect()
+    assert [r["tag"] for r in top] == [r["tag"] for r in tags.top_tags(reviews).orderBy("rank").collect()]
