@@ -15,6 +15,7 @@ from staylens.operators.clustering import nearest_center
 from staylens.operators.joins import broadcast_if_small
 from staylens.operators.ranking import global_rank, top_k
 from staylens.operators.versions import latest_per_key
+from staylens.plans import scores
 from staylens.plans.tags import pair_occurrences
 
 
@@ -140,3 +141,12 @@ def test_repeated_tag_repeats_its_pairs_and_never_pairs_with_itself(spark):
     df = spark.createDataFrame([("a,a,b",), ("c",), (None,)], "tags string")
     got = sorted(tuple(r) for r in pair_occurrences(df).collect())
     assert got == [("a", "b"), ("a", "b")]
+
+
+def test_ranks_and_shares_of_empty_input(spark):
+    empty = spark.createDataFrame([], "id int, n int")
+    assert global_rank(empty, [F.asc("n"), F.asc("id")]).count() == 0
+    assert top_k(empty, [F.asc("n")], 5).count() == 0
+    no_lines = spark.createDataFrame([], "hotel_address string, reviewer_nationality string")
+    assert scores.reviews_per_hotel(no_lines).count() == 0
+    assert scores.sorted_nationalities(no_lines).count() == 0
