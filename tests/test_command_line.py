@@ -3,6 +3,7 @@
 from staylens.__main__ import available, main
 from staylens.plans import merge, quality, tags
 from staylens.sources.tables import REVIEW_COLUMNS, read_reviews
+from staylens.views import register_analyses, register_tables
 
 from oracle import tables
 
@@ -38,3 +39,12 @@ def test_stream_command_resumes(spark, tmp_path):
     assert main(["stream", "tag_counts", "--landing", landing, "--root", root, "--out", out]) == 0
     expected = {r["tag"]: r["occurrences"] for r in tags.tag_counts(lines).collect()}
     assert {r["tag"]: r["occurrences"] for r in spark.read.parquet(out).collect()} == expected
+
+
+def test_views_for_spark_sql(spark):
+    register_tables(spark, tables("sf0.001"))
+    register_analyses(spark, tables("sf0.001"), ["keyword_rates", "top_tags"])
+    top = spark.sql("SELECT tag FROM top_tags WHERE rank = 1").first()["tag"]
+    assert top == tags.top_tags(read_reviews(spark, tables("sf0.001"))).where("rank = 1").first()["tag"]
+    assert spark.sql("SELECT count(*) AS n FROM hotel_reviews").first()["n"] > 0
+    assert spark.sql("SELECT count(*) AS n FROM keyword_rates WHERE rate > 0").first()["n"] > 0
