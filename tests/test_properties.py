@@ -1,8 +1,11 @@
 """Laws that hold for any input: shares, profile bounds, pair order, and independence from partitioning."""
 
 import math
+import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from oracle import spark_rows, tables
@@ -61,3 +64,31 @@ def test_results_do_not_depend_on_partitioning(reviews, analysis):
         for a, b in zip(again, base):
             for x, y in zip(a, b):
                 assert math.isclose(x, y, rel_tol=1e-9) if isinstance(x, float) else x == y
+
+
+WORDS = ["room", "Room", "rooms", "room,", "dirty", "tv", "shower", "nice", "", "No", "Negative"]
+GAPS = [" ", "  ", "\t", "\n", "\r", "\x0b", "\x0c", " "]
+
+
+def python_keyword_rates(rows):
+    """Brute force: count whitespace tokens equal to a keyword, per nationality, over all its lines."""
+    lines, hits = {}, {}
+    for nationality, text in rows:
+        lines[nationality] = lines.get(nationality, 0) + 1
+        for token in re.split(r"[ \t\n\r\x0b\x0c]+", text) if text is not None else []:
+            if token in keywords.COMPLAINT_KEYWORDS:
+                hits[(nationality, token)] = hits.get((nationality, token), 0) + 1
+    return {(n, k): (c, lines[n], c / lines[n]) for (n, k), c in hits.items()}
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([" Italy ", "Italy", " ", None]),
+                          st.one_of(st.none(), st.lists(st.tuples(st.sampled_from(WORDS), st.sampled_from(GAPS)),
+                                                        max_size=8).map(lambda p: "".join(w + g for w, g in p)))),
+                min_size=1, max_size=30))
+def test_keyword_rates_match_a_brute_force_count(spark, rows):
+    # Made-up review lines: keywords, near misses and assorted whitespace, some text null.
+    df = spark.createDataFrame(rows, "reviewer_nationality string, negative_review string")
+    got = {(r["nationality"], r["keyword"]): (r["occurrences"], r["reviews"], r["rate"])
+           for r in keywords.keyword_rates(df).collect()}
+    assert got == python_keyword_rates(rows)
