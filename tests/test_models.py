@@ -132,3 +132,11 @@ def test_publish_writes_every_start_up_analysis(spark, tmp_path):
         assert counts[name] == df.count(), name
     top = spark.read.json(str(tmp_path / "published" / "top_tags")).orderBy("rank").collect()
     assert [r["tag"] for r in top] == [r["tag"] for r in tags.top_tags(reviews).orderBy("rank").collect()]
+
+
+def test_hotels_per_country_estimates_within_bounds(reviews):
+    exact = {r["country"]: r["hotels"] for r in hotels.hotels_per_country(reviews).collect()}
+    est = {r["country"]: r["hotels_estimate"] for r in approx.approx_hotels_per_country(reviews).collect()}
+    assert est.keys() == exact.keys()
+    close = sum(1 for c, n in exact.items() if abs(est[c] - n) <= 0.05 * n)
+    assert close >= 0.95 * len(exact)
