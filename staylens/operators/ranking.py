@@ -59,15 +59,15 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
 
     A window without partitions would move every row into one task. Instead the rows
     are range-partitioned and sorted, each partition's row count is taken, and a row's
-    rank is the rows of all earlier partitions plus its place in its own. The sorted
-    rows are checkpointed first, since a second range sample could cut the ranges
-    differently; the table of partition offsets has one row per partition and is
-    broadcast.
+    rank is the rows of all earlier partitions plus its place in its own. Adaptive
+    execution may merge neighbouring ranges of a small input, which keeps their order.
+    The sorted rows are checkpointed first, since a second range sample could cut the
+    ranges differently; the table of partition offsets has one row per partition and
+    is broadcast.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ordered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_row", F.monotonically_increasing_id())
                .checkpoint(eager=True))

@@ -150,3 +150,27 @@ def test_ranks_and_shares_of_empty_input(spark):
     no_lines = spark.createDataFrame([], "hotel_address string, reviewer_nationality string")
     assert scores.reviews_per_hotel(no_lines).count() == 0
     assert scores.sorted_nationalities(no_lines).count() == 0
+
+
+def test_global_rank_across_merged_range_partitions(spark):
+    random.seed(9)
+    data = [(i, random.randint(0, 50)) for i in range(5000)]
+    df = spark.createDataFrame(data, "id int, n int").repartition(9)
+    # Many small range partitions that adaptive execution merges into fewer, several of them.
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+                "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        ranked = global_rank(df, [F.desc("n"), F.asc("id")])
+        got = sorted((r["rank"], r["id"]) for r in ranked.collect())
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    order = sorted(data, key=lambda r: (-r[1], r[0]))
+    assert got == [(i + 1, r[0]) for i, r in enumerate(order)]
