@@ -17,6 +17,7 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 from staylens import jobs
 from staylens.plans import merge
@@ -47,6 +48,9 @@ def _session() -> SparkSession:
 
 
 def _write(result, out: str, fmt: str) -> None:
+    nested = [f.name for f in result.schema.fields if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
+    if fmt == "csv" and nested:
+        raise SystemExit(f"columns {nested} hold lists or maps; write them as json or parquet")
     writer = result.write.mode("errorifexists")
     if fmt == "csv":
         writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false") \

@@ -48,3 +48,13 @@ def test_views_for_spark_sql(spark):
     assert top == tags.top_tags(read_reviews(spark, tables("sf0.001"))).where("rank = 1").first()["tag"]
     assert spark.sql("SELECT count(*) AS n FROM hotel_reviews").first()["n"] > 0
     assert spark.sql("SELECT count(*) AS n FROM keyword_rates WHERE rate > 0").first()["n"] > 0
+
+
+def test_nested_results_are_not_written_as_csv(tmp_path):
+    try:
+        main(["run", "keyword_rates_non_empty", "--tables", tables("sf0.001"), "--out", str(tmp_path / "x"),
+              "--format", "csv"])
+    except SystemExit as stop:
+        assert "json or parquet" in str(stop)
+    else:
+        raise AssertionError("nested result written as csv")
