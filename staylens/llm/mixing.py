@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.llm.selection import KEY_BITS, first_beyond
 from staylens.llm.storage import settle
 
 LEVELS = ("domain", "lang", "source")
@@ -28,10 +29,6 @@ WEIGHTS = {
 MAX_EPOCHS = 4
 SEED = 17
 
-# An epoch's order is that of a 60-bit hash. The place where a budget ends is found by the
-# hash's first 12 bits, then by its next 12, and document by document only below that.
-_KEY_BITS, _DIGIT_BITS = 60, 12
-
 
 def count_tokens(text: Column) -> Column:
     """Tokens of a text, counted as runs of characters other than white space."""
@@ -99,29 +96,7 @@ def leaf_budgets(leaves: DataFrame, budget: float, weights: Mapping[str, Mapping
 
 
 def _order_key(epoch: Column, document: Column, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), epoch.cast("int"), document).bitwiseAND(F.lit((1 << _KEY_BITS) - 1))
-
-
-def budget_ends(rows: DataFrame) -> DataFrame:
-    """For each leaf the order key ``_end`` of the first document that no longer fits in ``_rest``.
-
-    Tokens are summed by the leading bits of the key, so no task orders more documents than
-    share those bits, however large a leaf is.
-    """
-    leaf = list(LEVELS)
-    rows = rows.withColumn("_spent", F.lit(0).cast("long"))
-    for digits in (1, 2, 0):
-        part = F.shiftright("_key", _KEY_BITS - digits * _DIGIT_BITS) if digits else F.col("_key")
-        rows = rows.withColumn("_part", part)
-        sums = rows.groupBy(*leaf, "_part").agg(
-            F.sum("tokens").alias("_sum"), F.first("_rest").alias("_rest"), F.first("_spent").alias("_spent"))
-        so_far = Window.partitionBy(*leaf).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = sums.withColumn("_through", F.col("_spent") + F.sum("_sum").over(so_far))
-        crossed = (sums.where("_through > _rest").groupBy(*leaf)
-                   .agg(F.min(F.struct("_part", (F.col("_through") - F.col("_sum")).alias("_spent"))).alias("_at"))
-                   .select(*leaf, "_at._part", "_at._spent"))
-        rows = rows.drop("_spent").join(crossed, [*leaf, "_part"])
-    return crossed.select(*leaf, F.col("_part").alias("_end"))
+    return F.xxhash64(F.lit(seed), epoch.cast("int"), document).bitwiseAND(F.lit((1 << KEY_BITS) - 1))
 
 
 def mix_sources(docs: DataFrame, share: float = 1.0, weights: Mapping[str, Mapping[str, float]] = WEIGHTS,
@@ -150,8 +125,9 @@ def mix_sources(docs: DataFrame, share: float = 1.0, weights: Mapping[str, Mappi
     epochs = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens"))).otherwise(0).cast("int")
     budgets = settle(budgets.withColumn("_epochs", epochs).withColumn(
         "_rest", F.col("budget") - F.col("_epochs") * F.col("tokens")).drop("tokens"), "leaf-budgets")
-    ends = budget_ends(counted.join(budgets.where("_rest > 0"), list(LEVELS))
-                       .withColumn("_key", _order_key(F.col("_epochs"), F.col("_document"), seed)))
+    last_epoch = (counted.join(budgets.where("_rest > 0").withColumnRenamed("_rest", "_limit"), list(LEVELS))
+                  .withColumn("_key", _order_key(F.col("_epochs"), F.col("_document"), seed)))
+    ends = first_beyond(last_epoch, LEVELS, "tokens")
     plan = settle(budgets.join(ends, list(LEVELS), "left").select(
         *[F.col(name).alias(f"_{name}") for name in LEVELS], "_epochs", "_end"), "mixing-plan")
     partial = _order_key(F.col("_epochs"), document, seed) < F.col("_end")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.llm import mixing, sharding, warc
+from staylens.llm import mixing, neighbours, quality, sharding, toxicity, warc
 from staylens.sources.tables import read_table
 
 
@@ -21,3 +21,19 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard and slot of every document in 40 shards of near equal bytes, tokens and rows."""
     return sharding.shard_report(read_table(spark, tables_dir, "documents"))
+
+
+def weighed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The importance weight of every document and whether it is kept as good text."""
+    return quality.weigh_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def scored_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a model trained on three quarters of the labels."""
+    return toxicity.score_documents(read_table(spark, tables_dir, "documents"),
+                                    read_table(spark, tables_dir, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"))

@@ -104,10 +104,9 @@ def ngrams(words: Words, n: int) -> Words:
     short = (counts > 0) & (counts < n)
     total = len(words.hashes)
     grams = np.zeros(total, dtype=np.uint64)
-    factor = np.uint64(1)
-    for j in range(n):
-        grams[:total - j] += words.hashes[j:] * factor
-        factor *= _BASE
+    factors = _power_table(_BASE, "powers", n)
+    for j in range(min(n, total)):
+        grams[:total - j] += words.hashes[j:] * factors[j]
     keep = np.arange(total) < np.repeat(words.first[1:] - n + 1, counts)
     for i in np.flatnonzero(short):
         begin, end = words.first[i], words.first[i + 1]
