@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ def usable_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embe
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     vectors = table["vector"].combine_chunks()
-    flat = np.asarray(pa.compute.list_flatten(vectors), dtype=float)
+    flat = np.asarray(pc.list_flatten(vectors), dtype=float)
     return table["vec_id"].to_numpy(), flat.reshape(table.num_rows, -1)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.llm import mixing, neighbours, quality, sharding, toxicity, warc
+from staylens.llm import decontaminate, mixing, neighbours, ngram_join, quality, sharding, toxicity, warc
 from staylens.sources.tables import read_table
 
 
@@ -37,3 +37,14 @@ def scored_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies of every document, by sets of four-word shingles that are 85 % alike."""
+    return ngram_join.near_copies(read_table(spark, tables_dir, "documents"), n=4, percent=85)
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document shares with the benchmark items, word for word."""
+    return decontaminate.benchmark_overlap(read_table(spark, tables_dir, "documents"),
+                                           read_table(spark, tables_dir, "benchmark"))
