@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.llm import decontaminate, mixing, neighbours, ngram_join, quality, sharding, toxicity, warc
+from staylens.llm import decontaminate, html_text, mixing, neighbours, ngram_join, quality, sharding, toxicity, warc
 from staylens.sources.tables import read_table
 
 
@@ -48,3 +48,8 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document shares with the benchmark items, word for word."""
     return decontaminate.benchmark_overlap(read_table(spark, tables_dir, "documents"),
                                            read_table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(read_table(spark, tables_dir, "pages"))
