@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NEAREST = 20
-BLOCK_ROWS = 2048
+CANDIDATE_ROWS, QUERY_ROWS = 8192, 1024  # vectors in a block of either side
+QUERIES_AT_ONCE = 256
 # Products of 8-bit values summed over this many components are exact in single precision.
 EXACT_COMPONENTS = 1024
 
@@ -82,16 +83,14 @@ def nearest_in_tile(query_ids: np.ndarray, queries: np.ndarray, vec_ids: np.ndar
     return query_ids[row[place < k]], vec_ids[column[place < k]], exact[place < k]
 
 
-def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST) -> DataFrame:
     """The ``k`` nearest candidates of each query, both as ``usable_vectors`` returns them.
 
-    Only vectors of the same length are compared. Blocks are dealt in turn, so each is of the
-    same size however often a vector repeats.
+    Only vectors of the same length are compared. Vectors are dealt to blocks by a hash of
+    their ids, which are unique, so all blocks are of about the same size.
     """
-    def blocks(df: DataFrame) -> int:
-        return max(1, -(-df.count() // block_rows))
-
-    across, down = blocks(candidates), blocks(queries)
+    across = max(1, -(-candidates.count() // CANDIDATE_ROWS))
+    down = max(1, -(-queries.count() // QUERY_ROWS))
 
     def dealt(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
         return df.select("vec_id", "vector", F.size("vector").alias("length"),
@@ -103,11 +102,13 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST, block_r
     right = dealt(candidates, "column", across, "row", down).groupBy(*tile)
 
     def multiply(asked: pa.Table, given: pa.Table) -> pa.Table:
-        found = ((), (), ())
+        found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         if asked.num_rows and given.num_rows:
-            found = nearest_in_tile(*_matrix(asked), *_matrix(given), k)
-        return pa.table([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()),
-                         pa.array(found[2], pa.float64())], names=["query_id", "vec_id", "score"])
+            (query_ids, queries), (vec_ids, vectors) = _matrix(asked), _matrix(given)
+            parts = [slice(at, at + QUERIES_AT_ONCE) for at in range(0, len(query_ids), QUERIES_AT_ONCE)]
+            found = map(np.concatenate, zip(*(nearest_in_tile(query_ids[p], queries[p], vec_ids, vectors, k)
+                                              for p in parts)))
+        return pa.table([pa.array(column) for column in found], names=["query_id", "vec_id", "score"])
 
     return left.cogroup(right).applyInArrow(multiply, FOUND)
 
