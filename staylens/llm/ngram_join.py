@@ -29,6 +29,7 @@ SPARE_FRAGMENTS = 1.3  # fragments for each one in which two similar sets may di
 SKETCH_BITS = 1024
 PARTS = 4  # parts of the order in which overlaps are counted
 TILE_ROWS = 4096  # documents of one fragment that a task compares with as many others
+STAR_ROUNDS = 3  # times that each set is compared with one other of its fragments before all are
 PAIRS_AT_ONCE = 1 << 20
 SENT_IDS = 1 << 20  # up to so many document ids are sent to every executor; more are joined
 
@@ -270,6 +271,7 @@ def near_copies(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> Data
     and near copies are all that links connect. A text without words, or a null, is linked
     with nothing. Documents without id are described but not linked.
     """
+    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     named = docs.where(F.col("doc_id").isNotNull())
     described = settle(describe_sets(docs, n), "shingle-sets")
@@ -278,24 +280,27 @@ def near_copies(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> Data
             .agg(F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.min("doc_id").alias("doc_id")))
     sets = settle(sets.join(buckets.select("set_id").distinct(), "set_id", "left_semi"), "candidate-sets")
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        return settle(similar_pairs(pairs, sets, named, n, percent), "similar-pairs")
-
-    # First every set is compared with one other of each fragment. That joins most near copies.
-    first = F.min("set_id").over(Window.partitionBy("bucket"))
-    near_first = buckets.select(F.col("set_id").alias("a"), first.alias("b")).where("a != b").distinct()
-    links = similar(possible_pairs(near_first, sets, percent))
-    joined = components(links)
-    # Then those that share a fragment but are still apart are compared with each other.
-    members = (buckets.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-               .withColumn("component", F.coalesce("component", "set_id")))
-    bucket = Window.partitionBy("bucket")
-    apart = (members.withColumns({"_least": F.min("component").over(bucket), "_most": F.max("component").over(bucket)})
-             .where("_least != _most").select("bucket", "set_id", "component")
-             .join(sets.select("set_id", "size", "sketch"), "set_id"))
-    more = similar(pairs_across(apart, percent))
-    joined = components(links.union(more)) if more.take(1) else joined
-    groups = described.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    links = spark.createDataFrame([], "a long, b long")
+    joined = spark.createDataFrame([], "set_id long, component long")
+    for turn in range(STAR_ROUNDS + 1):
+        # Sets that share a fragment but are not in one component yet.
+        bucket = Window.partitionBy("bucket")
+        apart = (buckets.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+                 .withColumns({"_least": F.min("component").over(bucket), "_most": F.max("component").over(bucket)})
+                 .where("_least != _most").select("bucket", "set_id", "component"))
+        if turn < STAR_ROUNDS:
+            # Each is compared with one other of its fragment, which joins most near copies.
+            centre = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "component")).over(bucket)
+            pairs = (apart.withColumn("_centre", centre).where("component != _centre.component")
+                     .select(F.least("set_id", "_centre.set_id").alias("a"),
+                             F.greatest("set_id", "_centre.set_id").alias("b")).distinct())
+            pairs = possible_pairs(pairs, sets, percent)
+        else:
+            # What is still apart is compared with all others of its fragment.
+            pairs = pairs_across(apart.join(sets.select("set_id", "size", "sketch"), "set_id"), percent)
+        links = links.union(settle(similar_pairs(pairs, sets, named, n, percent), "similar-pairs"))
+        joined = components(links).withColumnRenamed("node", "set_id")
+    groups = described.join(joined, "set_id", "left").withColumn(
         "_group", F.coalesce("component", "set_id"))
     firsts = groups.where("_group is not null").groupBy("_group").agg(F.min("doc_id").alias("_first"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("_first", "doc_id"))
