@@ -23,6 +23,9 @@ OVERHEAD_BYTES = 16  # framing of a stored document
 NUMBERED_TOGETHER = 64  # parts of a shard whose rows are numbered by separate tasks
 
 SIZES = ("bytes", "tokens", "rows")
+# How much each size counts in the dot product. Where sizes are at odds, as with many tiny copies,
+# bytes stay level and the others follow as far as they can.
+IMPORTANCE = np.array([64, 1, 1])
 
 
 def text_size(text: Column) -> Column:
@@ -41,7 +44,7 @@ def pack(sizes: np.ndarray, shards: int) -> np.ndarray:
     residual = np.ones((shards, sizes.shape[1]))
     placed = np.zeros(len(sizes), dtype=np.int64)
     for i in np.lexsort((np.arange(len(sizes)), -shares.max(axis=1))):
-        placed[i] = np.argmax(residual @ shares[i])
+        placed[i] = np.argmax(residual @ (shares[i] * IMPORTANCE))
         residual[placed[i]] -= shares[i]
     return placed
 
