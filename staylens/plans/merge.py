@@ -13,10 +13,11 @@ their lines, not to the table. Layout under the table folder:
 A run reads the ledger, takes the files not yet applied in (landed_at, batch_id)
 order, numbers them after the last applied one and writes their lines as a delta;
 lines repeated within a file are one line. The current table is, per review_id, the
-line with the highest ``_seq`` among the newest base and the committed deltas after
-it: the line from the most recently applied file. A run stopped before its ledger
+line with the latest ``loaded_at``, ties by larger batch_id, among the newest base and
+the committed deltas after it, so it does not depend on the order of arrival. A run stopped before its ledger
 rows are written leaves a delta that no reader looks at, and the next run applies
-those files again, so no file is applied twice or skipped. Nothing is deleted.
+those files again, so no file is applied twice or skipped. A listed file without lines
+stays pending until its lines arrive. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -80,11 +81,12 @@ def _stored_lines(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, table_dir: str) -> DataFrame:
-    return latest_per_key(_stored_lines(spark, table_dir), "review_id", ["_seq"], [*REVIEW_COLUMNS, "_seq"])
+    return latest_per_key(_stored_lines(spark, table_dir), "review_id", ["loaded_at", "batch_id"],
+                          [*REVIEW_COLUMNS, "_seq"])
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The review table: per review_id, its line from the most recently applied file."""
+    """The review table: per review_id, its line from the file that landed last."""
     return _resolved(spark, table_dir).select(*REVIEW_COLUMNS)
 
 
@@ -99,10 +101,10 @@ def compact(spark: SparkSession, table_dir: str) -> str:
 
 
 def files_to_apply(reviews: DataFrame, batches: DataFrame) -> DataFrame:
-    """Every known file with its landing time: the manifest's, or its lines' for unlisted files."""
+    """Every delivered file with its landing time: the manifest's, or its lines' for unlisted files."""
     delivered = reviews.groupBy("batch_id").agg(F.min("loaded_at").alias("loaded_at"))
     listed = batches.select("batch_id", "landed_at")
-    known = listed.join(delivered, "batch_id", "full_outer")
+    known = delivered.join(listed, "batch_id", "left")
     return known.select("batch_id", F.coalesce("landed_at", "loaded_at").alias("landed_at"))
 
 

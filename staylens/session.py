@@ -25,12 +25,18 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "staylens",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "staylens",
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    Master and shuffle partitions are left as they were submitted unless they are passed.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

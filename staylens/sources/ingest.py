@@ -89,11 +89,21 @@ def _typed(columns: list[str]) -> list[Column]:
 def read_layout(spark: SparkSession, header_line: str, paths: list[str], files: DataFrame) -> DataFrame:
     """Lines of the files sharing one header, as text, with their file's batch_id and landing time."""
     lines = read_csv_strings(spark, paths, header_line, corrupt_column=CORRUPT)
-    lines = lines.withColumn("_file", F.col("_metadata.file_path"))
-    # A file may be a folder of part files, as Spark writes them: key it by the folder.
-    lines = lines.withColumn("_file", F.regexp_replace("_file", "/part-[^/]*$", ""))
-    listed = files.select("_file", "batch_id", F.col("landed_at").alias("loaded_at"), "file_name")
-    return lines.join(broadcast_if_small(listed), "_file")
+    # Spark reports paths with spaces and other characters encoded; a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = lines.withColumn("_file", path).withColumn("_folder", F.regexp_replace("_file", "/[^/]*$", ""))
+    listed = files.select(F.struct("batch_id", F.col("landed_at").alias("loaded_at"), "file_name").alias("_listed"),
+                          "_file")
+    # A manifest entry names a file, or a folder of part files as Spark writes them.
+    by_folder = listed.select(F.col("_file").alias("_folder"), F.col("_listed").alias("_listed_folder"))
+    lines = (lines.join(broadcast_if_small(listed), "_file", "left")
+             .join(broadcast_if_small(by_folder), "_folder", "left")
+             .withColumn("_entry", F.coalesce("_listed", "_listed_folder")))
+    # A line that belongs to no entry stops the run before anything is recorded as ingested.
+    lost = F.raise_error(F.concat(F.lit("no manifest entry for "), F.col("_file")))
+    entry = F.when(F.col("_entry").isNotNull(), F.col("_entry")).otherwise(lost)
+    return lines.withColumn("_entry", entry).select("*", "_entry.*").drop(
+        "_entry", "_listed", "_listed_folder", "_folder")
 
 
 def ingest_review_files(spark: SparkSession, landing_root: str, manifest: DataFrame, out_dir: str) -> DataFrame:
