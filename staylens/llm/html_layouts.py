@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import random
 
-MARK = ""
+MARK = "\ue000"
 
 # Tags and attributes that hold the main text, and parts of it.
 MAIN = ("article", "main", "main><article", "div class=content", "div id=content", "div class=post",

@@ -90,7 +90,7 @@ def test_main_text_of_pages(spark):
     assert found[2] == found[3] == ("", 0)
 
 
-def test_network_slopes_match_differences():
+def test_network_learns_its_labels():
     chance = np.random.default_rng(1)
     pages = [chance.normal(size=(n, html_text.INPUT)).astype(np.float32) for n in (1, 4, 3)]
     labels = [(p[:, 0] > 0).astype(np.float32) for p in pages]
