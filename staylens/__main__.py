@@ -20,9 +20,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from staylens import jobs
-from staylens.plans import merge
+from staylens.plans import merge, publish, scorecards
 from staylens.sources import ingest
-from staylens.sources.tables import read_batches, read_reviews
+from staylens.sources.tables import read_batches, read_directory, read_reviews, read_terms
 from staylens.streaming import reviews as streams
 
 STREAMS = {
@@ -78,6 +78,11 @@ def main(argv: list[str] | None = None) -> int:
     mrg.add_argument("--max-files", type=int, default=None)
     cmp_ = sub.add_parser("compact", help="write a new base for the review table")
     cmp_.add_argument("--table", required=True)
+    for name, text in (("publish", "write the start-up analyses as JSON documents"),
+                       ("scorecards", "write a scorecard per listed hotel, with quarantined and unlisted reviews")):
+        out = sub.add_parser(name, help=text)
+        out.add_argument("--tables", required=True, help="folder holding hotel_reviews.parquet and the other tables")
+        out.add_argument("--out", required=True, help="new folder for the results")
     stm = sub.add_parser("stream", help="process the review files landed so far with a streaming job")
     stm.add_argument("job", choices=sorted(STREAMS))
     stm.add_argument("--landing", required=True, help="folder where review Parquet files land")
@@ -97,6 +102,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session()
     if args.command == "ingest":
         ingest.ingest_review_files(spark, args.landing, read_batches(spark, args.tables), args.out)
+    elif args.command == "publish":
+        publish.publish_analyses(read_reviews(spark, args.tables), args.out)
+    elif args.command == "scorecards":
+        scorecards.refresh_hotel_scorecards(read_reviews(spark, args.tables), read_directory(spark, args.tables),
+                                            read_terms(spark, args.tables), args.out)
     elif args.command == "stream":
         result = STREAMS[args.job](spark, args.landing, args.root)
         if args.out:

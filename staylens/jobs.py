@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.plans import approx, clusters, hotels, keywords, merge, publish, quality, scores, tags
+from staylens.plans import (approx, clusters, hotels, keywords, merge, prediction, publish, quality, scorecards, scores,
+                            tags)
 from staylens.session import fresh_folder
 from staylens.sources.tables import read_batches, read_directory, read_reviews, read_terms
 
@@ -52,6 +53,10 @@ def hotel_keyword_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keywords.hotel_keyword_gap(_reviews(spark, tables_dir))
 
 
+def hotel_complaint_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keywords.hotel_complaint_trend(_reviews(spark, tables_dir))
+
+
 def keyword_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keywords.keyword_totals(_reviews(spark, tables_dir))
 
@@ -102,6 +107,10 @@ def hotel_score_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.hotel_score_gap(_reviews(spark, tables_dir), read_directory(spark, tables_dir))
 
 
+def nationality_score_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scores.nationality_score_gap(_reviews(spark, tables_dir), read_directory(spark, tables_dir))
+
+
 def all_nationalities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.all_nationalities(_reviews(spark, tables_dir))
 
@@ -156,6 +165,10 @@ def recommend_hotels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.recommend_hotels(_reviews(spark, tables_dir))
 
 
+def recommend_hotels_by_city_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.recommend_hotels_by_city(_reviews(spark, tables_dir), read_directory(spark, tables_dir))
+
+
 # Hotels and tiers
 
 def distinct_hotels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,6 +195,10 @@ def directory_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotels.directory_coverage(_reviews(spark, tables_dir), read_directory(spark, tables_dir))
 
 
+def nearby_hotel_benchmark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotels.nearby_hotel_benchmark(read_directory(spark, tables_dir))
+
+
 def hotel_tier_assignments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotels.hotel_tier_assignments(_reviews(spark, tables_dir))
 
@@ -212,6 +229,10 @@ def reviewer_cluster_shares_fixed_job(spark: SparkSession, tables_dir: str) -> D
     return clusters.reviewer_cluster_shares_fixed(_reviews(spark, tables_dir))
 
 
+def significant_review_shares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clusters.significant_review_shares(_reviews(spark, tables_dir))
+
+
 def review_cluster_centers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clusters.review_cluster_centers(_reviews(spark, tables_dir))
 
@@ -235,7 +256,8 @@ def cluster_share_maps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Data quality and versions
 
 def validate_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.validate_reviews(_reviews(spark, tables_dir))
+    """List broken rules, with sound and quarantined lines written to a new folder under the shared one."""
+    return quality.validate_into(_reviews(spark, tables_dir), fresh_folder(spark, "validated"))
 
 
 def late_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,12 +276,27 @@ def current_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.current_reviews(_reviews(spark, tables_dir))
 
 
+def review_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.review_history(_reviews(spark, tables_dir))
+
+
 def merge_review_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every review file in landing order to a new review table under the shared folder."""
     table_dir = fresh_folder(spark, "review-table")
     return merge.merge_review_batches(_reviews(spark, tables_dir), read_batches(spark, tables_dir), table_dir)
 
 
+def refresh_hotel_scorecards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish scorecards, quarantine and unlisted reviews to a new folder under the shared one."""
+    return scorecards.refresh_hotel_scorecards(_reviews(spark, tables_dir), read_directory(spark, tables_dir),
+                                               read_terms(spark, tables_dir), fresh_folder(spark, "scorecards"))
+
+
+def predict_reviewer_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict recent scores; the model and its errors go to a new folder under the shared one."""
+    return prediction.predict_reviewer_scores(_reviews(spark, tables_dir), fresh_folder(spark, "score-model"))
+
+
 # Publishing
 
 def publish_analyses_job(spark: SparkSession, tables_dir: str) -> DataFrame:

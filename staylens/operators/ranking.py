@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.operators.groups import null_safe_join
 from staylens.session import checkpoint_root
 
 
@@ -77,3 +78,15 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     ranked = ordered.join(F.broadcast(offsets.select("_part", "_first", "_offset")), "_part")
     position = F.col("_offset") + (F.col("_row") - F.col("_first")) + 1
     return ranked.withColumn(name, position.cast("int")).drop("_part", "_row", "_first", "_offset")
+
+
+def rank_within_large(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Add the position of every row inside its group, for groups too large for one task.
+
+    The rows get their position over the whole table, ordered by group first; a group's
+    ranks then start at its own first position. ``order`` must be total within a group.
+    """
+    placed = global_rank(df, [*[F.asc(g) for g in group], *order], "_place")
+    firsts = placed.groupBy(*group).agg(F.min("_place").alias("_start"))
+    joined = null_safe_join(placed, firsts, group)
+    return joined.withColumn(name, (F.col("_place") - F.col("_start") + 1).cast("int")).drop("_place", "_start")

@@ -1,21 +1,12 @@
 """Estimates with bounded memory: distinct counts, quantiles and frequent tags.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles the
-Greenwald-Khanna summaries of ``percentile_approx``; both are ordinary partial
-aggregates whose per-group state has a fixed size however many rows a group has.
-
-Frequent tags use Misra-Gries summaries. Each task folds its tags, batch by batch,
-into a summary of at most ``counters`` entries; the summaries are then added per tag.
-A summary only ever undercounts, by at most (occurrences it saw) / (counters + 1), so
-the added estimates are within N / (counters + 1) of the exact counts, N being all
-tag occurrences.
+All use Spark's own sketches, which are ordinary partial aggregates: the state of a group
+has a bounded size however many rows it has. Sketches of distinct nationalities start
+small and grow with what a hotel holds, since most hotels have few.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +15,11 @@ from staylens.operators.ranking import top_k
 from staylens.plans.tags import exploded_tags
 
 
-def approx_distinct_nationalities_by_hotel(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_nationalities_by_hotel(reviews: DataFrame, log_buckets: int = 12) -> DataFrame:
     """Per exact address (null included), estimated distinct non-null nationalities."""
     return reviews.groupBy("hotel_address").agg(
-        F.approx_count_distinct("reviewer_nationality", rsd).cast("double").alias("nationalities_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("reviewer_nationality", log_buckets)).cast("double")
+        .alias("nationalities_estimate"))
 
 
 def approx_hotels_per_country(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -46,30 +38,12 @@ def approx_score_quantiles_by_nationality(reviews: DataFrame, accuracy: int = 10
                             F.col("q")[2].alias("p90"))
 
 
-def frequent_item_summaries(items: DataFrame, column: str, counters: int) -> DataFrame:
-    """Per task, a Misra-Gries summary of ``column`` as rows (item, count).
+def approx_top_tags(reviews: DataFrame, k: int = 15, counters: int = 10_000) -> DataFrame:
+    """The ``k`` tags with the largest estimated occurrences, from a sketch of at most ``counters`` tags.
 
-    The function shipped to the tasks is self-contained (it needs pandas only).
+    The sketch reports some more tags than asked for, so that equal estimates at the end of
+    the list are ordered by tag.
     """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = summary.add(batch[column].value_counts(dropna=False), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                # Subtract the (counters+1)-th largest count; keep what stays positive.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64")})
-
-    return items.select(column).mapInPandas(summarize, "item string, count long")
-
-
-def approx_top_tags(reviews: DataFrame, k: int = 15, counters: int = 2000) -> DataFrame:
-    """The ``k`` tags with the largest estimated occurrences, from merged per-task summaries."""
-    summaries = frequent_item_summaries(exploded_tags(reviews), "tag", counters)
-    merged = summaries.groupBy(F.col("item").alias("tag")).agg(
-        F.sum("count").cast("double").alias("occurrences_estimate"))
-    ranked = top_k(merged, [F.desc("occurrences_estimate"), F.asc("tag")], k)
-    return ranked.select("tag", "occurrences_estimate", "rank")
+    listed = exploded_tags(reviews).select(F.explode(F.expr(f"approx_top_k(tag, {min(k + 100, counters)}, {counters})")))
+    estimates = listed.select(F.col("col.item").alias("tag"), F.col("col.count").cast("double").alias("occurrences_estimate"))
+    return top_k(estimates, [F.desc("occurrences_estimate"), F.asc("tag")], k).select("tag", "occurrences_estimate", "rank")

@@ -8,6 +8,7 @@ each segment; the fit itself runs on weighted distinct points
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from staylens.operators.groups import ordered_list, share_of_group
 
 FEATURES = ("review_length", "reviewer_review_count")
 DEFAULT_REVIEW_CENTERS: tuple[Center, ...] = ((10.0, 3.0), (30.0, 10.0), (80.0, 50.0))
+SIGNIFICANCE = ("low", "medium", "high")
 
 
 def review_points(reviews: DataFrame, *keep: str) -> DataFrame:
@@ -65,6 +67,22 @@ def reviewer_cluster_shares(reviews: DataFrame, k: int = 3, seed: int = 1, max_i
     return shares_by_nationality(reviews, centers)
 
 
+def significant_review_shares(reviews: DataFrame, seed: int = 1, max_iter: int = 30, tol: float = 1e-4) -> DataFrame:
+    """Per nationality, the percentage of its reviews of low, medium and high significance.
+
+    Three fitted segments are ordered by center length / center review count: a long
+    review by someone who writes few is the most significant. Rows without a length or
+    review count are left out.
+    """
+    centers, _ = fit_review_centers(reviews, len(SIGNIFICANCE), seed, max_iter, tol)
+    centers = sorted(centers, key=lambda c: c[0] / c[1] if c[1] else math.copysign(math.inf, c[0]))
+    assigned = assign_reviews(reviews, centers, "reviewer_nationality")
+    return assigned.groupBy(F.col("reviewer_nationality").alias("nationality")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        *[(F.count_if(F.col("cluster") == i) / F.count(F.lit(1)) * 100).alias(f"pct_{name}")
+          for i, name in enumerate(SIGNIFICANCE)])
+
+
 def review_cluster_centers(reviews: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 30,
                            tol: float = 1e-4) -> DataFrame:
     """The fitted centers, numbered by ascending length then count, with their point counts."""

@@ -9,6 +9,7 @@ bad, intermediate and good in ascending order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from staylens.functions.address import hotel_country
 from staylens.operators.clustering import fit_centers, nearest_center
 
 TIERS = ("bad", "intermediate", "good")
+EARTH_RADIUS_KM = 6371.0
 DEFAULT_TIER_CENTERS = (6.0, 7.5, 9.0)
 
 
@@ -91,6 +93,39 @@ def directory_coverage(reviews: DataFrame, directory: DataFrame) -> DataFrame:
     return per_country.withColumn("pct_reviewed", F.col("reviewed_hotels") / F.col("listed_hotels") * 100)
 
 
+def nearby_hotel_benchmark(directory: DataFrame, radius_km: float = 1.0) -> DataFrame:
+    """Each listed hotel's score against those of the other hotels at most ``radius_km`` away.
+
+    Hotels without a valid location are left out. Places are points on a sphere, which is
+    cut into cubes as wide as the straight line that spans the radius: neighbours lie in
+    the same cube or one that touches it, also across the date line and at the poles. So
+    the join is an equality on cubes, and a hotel only meets hotels near it.
+    """
+    lat, lng = F.col("lat"), F.col("lng")
+    placed = directory.where(lat.between(-90, 90) & lng.between(-180, 180))
+    span = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+    width = max(span, 0.001)
+    phi, theta = F.radians(lat), F.radians(lng)
+    points = placed.select("hotel_address", "average_score", (F.cos(phi) * F.cos(theta) * EARTH_RADIUS_KM).alias("x"),
+                           (F.cos(phi) * F.sin(theta) * EARTH_RADIUS_KM).alias("y"),
+                           (F.sin(phi) * EARTH_RADIUS_KM).alias("z"))
+    cell = [F.floor(F.col(axis) / width) for axis in "xyz"]
+    others = points.select(F.struct("*").alias("other"), *[c.alias(f"c{axis}") for c, axis in zip(cell, "xyz")])
+    near = points
+    for c, axis in zip(cell, "xyz"):
+        near = near.withColumn(f"c{axis}", F.explode(F.array(c - 1, c, c + 1)))
+    apart = sum((F.col(axis) - F.col(f"other.{axis}")) * (F.col(axis) - F.col(f"other.{axis}")) for axis in "xyz")
+    pairs = near.join(others, ["cx", "cy", "cz"]).where(
+        (F.sqrt(apart) <= span + 1e-7) & (F.col("hotel_address") != F.col("other.hotel_address")))
+    found = pairs.groupBy("hotel_address").agg(
+        F.count(F.lit(1)).alias("neighbours"),
+        F.count_if(F.col("other.average_score") > F.col("average_score")).alias("better"),
+        F.avg("other.average_score").alias("mean_neighbour_score"))
+    return points.select("hotel_address", "average_score").join(found, "hotel_address", "left").select(
+        "hotel_address", "average_score", F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
+        F.coalesce("better", F.lit(0)).alias("better"), "mean_neighbour_score")
+
+
 def tier_of(score: str, centers: Sequence[float]) -> Column:
     """Tier name of the nearest center (ties to the lower center); null for a null score."""
     order = sorted(range(len(centers)), key=lambda i: centers[i])
@@ -219,3 +254,15 @@ SELECT d.country, count(*) AS listed_hotels, count(a.lines) AS reviewed_hotels,
        count(a.lines) / count(*) * 100 AS pct_reviewed
 FROM hotel_directory d LEFT JOIN a ON d.hotel_address = a.hotel_address GROUP BY d.country
 """
+
+# Haversine distances between all pairs, for comparison on small directories.
+NEARBY_HOTEL_BENCHMARK_SQL = """
+WITH h AS (SELECT hotel_address, average_score, radians(lat) AS a, radians(lng) AS o FROM hotel_directory
+           WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180),
+p AS (SELECT h.hotel_address, h.average_score AS own, n.average_score AS other FROM h JOIN h n
+      ON h.hotel_address <> n.hotel_address AND 2 * 6371 * asin(least(1, sqrt(
+         power(sin((h.a - n.a) / 2), 2) + cos(h.a) * cos(n.a) * power(sin((h.o - n.o) / 2), 2)))) <= 1.0)
+SELECT h.hotel_address, h.average_score, count(p.hotel_address) AS neighbours,
+       count(*) FILTER (WHERE p.other > p.own) AS better, avg(p.other) AS mean_neighbour_score
+FROM h LEFT JOIN p ON h.hotel_address = p.hotel_address GROUP BY ALL
+"""

@@ -11,16 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.address import hotel_country, padded
-from staylens.functions.dates import utc_month
+from staylens.functions.dates import month_number, utc_month
 from staylens.functions.text import COMPLAINT_KEYWORDS, tokens
 from staylens.operators.groups import null_safe_join, ordered_list
 from staylens.operators.items import explode_items
 from staylens.operators.joins import broadcast_if_small
-from staylens.operators.ranking import rank_within
+from staylens.operators.ranking import materialize, rank_within, rank_within_large
 from staylens.plans.hotels import DEFAULT_TIER_CENTERS, tier_of
 
 RATE_COLUMNS = ["keyword", "occurrences", "reviews", "rate", "rank"]
@@ -33,6 +33,18 @@ def keyword_hits(reviews: DataFrame, group: dict[str, Column], keywords: Sequenc
     return exploded.where(F.col("keyword").isin(list(keywords)))
 
 
+def counts_with_lines(reviews: DataFrame, group: dict[str, Column], keywords: Sequence[str]) -> DataFrame:
+    """Per group, ``n`` tokens of each keyword, and in a row without a keyword ``n`` review lines.
+
+    Both counts come from one pass over the texts and one aggregate.
+    """
+    words = F.coalesce(tokens(F.col("negative_review")), F.array().cast("array<string>"))
+    hits = F.filter(words, lambda t: t.isin(list(keywords)))
+    items = F.concat(F.array(F.lit(None).cast("string")), hits)
+    counted = reviews.select(*[c.alias(n) for n, c in group.items()], F.explode_outer(items).alias("keyword"))
+    return counted.groupBy(*group, "keyword").agg(F.count(F.lit(1)).alias("n"))
+
+
 def rates_by(reviews: DataFrame, group: dict[str, Column], keywords: Sequence[str] = COMPLAINT_KEYWORDS,
              hits: DataFrame | None = None) -> DataFrame:
     """Keyword occurrences, group line count, rate and rank for each group and keyword hit."""
@@ -121,31 +133,70 @@ def tier_keyword_rates(reviews: DataFrame, centers: Sequence[float] = DEFAULT_TI
 def hotel_keyword_gap(reviews: DataFrame, keywords: Sequence[str] = COMPLAINT_KEYWORDS) -> DataFrame:
     """Per hotel and keyword it has hits for: its rate, its country's rate and the difference.
 
-    Both rate tables are aggregates (hotels x keywords and countries x keywords); they
-    meet on (country, keyword), where null is a country of its own.
+    Tokens and lines are counted per hotel in one pass and written once; the countries'
+    counts are sums of their hotels' counts. Null is a country of its own.
     """
-    by_hotel = keyword_rates_by_hotel(reviews, keywords).withColumn("country", hotel_country(F.col("hotel_address")))
-    by_country = keyword_rates_by_country(reviews, keywords).select(
-        "country", "keyword", F.col("rate").alias("country_rate"))
+    counts = materialize(counts_with_lines(reviews, {"hotel_address": F.col("hotel_address")}, keywords)
+                         .withColumn("country", hotel_country(F.col("hotel_address"))))
+
+    def rates(per_group: DataFrame, group: list[str], name: str) -> DataFrame:
+        lines = per_group.where(F.col("keyword").isNull()).select(*group, F.col("n").alias("lines"))
+        hits = per_group.where(F.col("keyword").isNotNull())
+        return null_safe_join(hits, lines, group).withColumn(name, F.col("n") / F.col("lines")).drop("n", "lines")
+
+    by_hotel = rates(counts, ["hotel_address"], "hotel_rate")
+    by_country = rates(counts.groupBy("country", "keyword").agg(F.sum("n").alias("n")), ["country"], "country_rate")
     joined = null_safe_join(by_hotel, by_country, ["country", "keyword"])
-    return joined.select("hotel_address", "country", "keyword", F.col("rate").alias("hotel_rate"), "country_rate",
-                         (F.col("rate") - F.col("country_rate")).alias("gap"))
+    return joined.select("hotel_address", "country", "keyword", "hotel_rate", "country_rate",
+                         (F.col("hotel_rate") - F.col("country_rate")).alias("gap"))
+
+
+def hotel_complaint_trend(reviews: DataFrame, months: int = 12, min_reviews: int = 30,
+                          keywords: Sequence[str] = COMPLAINT_KEYWORDS) -> DataFrame:
+    """Per hotel and keyword, the slope of its monthly rate, to find hotels whose complaints grow fastest.
+
+    The window is the last ``months`` UTC calendar months up to that of the latest
+    review. A month's rate is keyword tokens / review lines written in it; months
+    without lines are skipped, and hotels with fewer than two such months are left out.
+    Hotels with at least ``min_reviews`` lines are ranked per keyword, steepest rise
+    first; the others have no rank. After the first aggregate a hotel holds at most one
+    row per month and keyword, so the windows over one hotel stay small.
+    """
+    newest = reviews.select(F.max(month_number(F.col("reviewed_at")))).first()[0]
+    place = month_number(F.col("reviewed_at")) - F.lit((newest or 0) - months + 1)
+    counts = counts_with_lines(reviews.where(place >= 0), {"hotel_address": F.col("hotel_address"), "x": place},
+                               keywords)
+    hotel, month = Window.partitionBy("hotel_address"), Window.partitionBy("hotel_address", "x")
+    lines = F.when(F.col("keyword").isNull(), F.col("n"))
+    x = F.when(F.col("keyword").isNull(), F.col("x"))
+    placed = counts.select(
+        "hotel_address", "keyword", "x", "n", F.max(lines).over(month).alias("month_lines"),
+        F.sum(lines).over(hotel).alias("reviews"), F.count(x).over(hotel).cast("int").alias("months"),
+        F.avg(x).over(hotel).alias("mean_x"), F.sum(x * x).over(hotel).alias("sum_xx"))
+    # A month without the keyword has rate 0 and adds nothing to the numerator.
+    spread = F.col("sum_xx") - F.col("months") * F.col("mean_x") * F.col("mean_x")
+    part = (F.col("x") - F.col("mean_x")) * F.col("n") / F.col("month_lines") / spread
+    trends = materialize(placed.where(F.col("keyword").isNotNull() & (F.col("months") >= 2))
+                         .groupBy("hotel_address", "keyword", "reviews", "months")
+                         .agg(F.sum("n").alias("occurrences"), F.sum(part).alias("slope")))
+    ranked = rank_within_large(trends.where(F.col("reviews") >= min_reviews), ["keyword"],
+                               [F.desc(F.round("slope", 12)), F.asc_nulls_last("hotel_address")])
+    rest = trends.where(F.col("reviews") < min_reviews).withColumn("rank", F.lit(None).cast("int"))
+    return ranked.unionByName(rest).select("hotel_address", "keyword", "occurrences", "reviews", "months", "slope",
+                                           "rank")
 
 
 def keyword_totals(reviews: DataFrame, keywords: Sequence[str] = COMPLAINT_KEYWORDS) -> DataFrame:
     """Across all lines, each keyword's token count and the number of lines mentioning it.
 
-    Token counts come from all tokens, line counts from each line's distinct tokens;
-    both are pipelined explodes with map-side counting, joined on at most one row per
-    keyword.
+    Each line's keyword tokens are exploded once with their position; a token that is the
+    first of its kind in the line also counts the line.
     """
-    kw = list(keywords)
-    text = tokens(F.col("negative_review"))
-    hits = explode_items(reviews, text, "keyword").where(F.col("keyword").isin(kw))
-    occurrences = hits.groupBy("keyword").agg(F.count(F.lit(1)).alias("occurrences"))
-    mentions = explode_items(reviews, F.array_distinct(text), "keyword").where(F.col("keyword").isin(kw))
-    lines = mentions.groupBy("keyword").agg(F.count(F.lit(1)).alias("reviews"))
-    totals = occurrences.join(lines, "keyword")
+    hits = F.filter(tokens(F.col("negative_review")), lambda t: t.isin(list(keywords)))
+    found = reviews.select(hits.alias("hits")).select("hits", F.posexplode_outer("hits").alias("place", "keyword"))
+    first = F.array_position("hits", F.col("keyword")) == F.col("place") + 1
+    totals = found.where(F.col("keyword").isNotNull()).groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_if(first).alias("reviews"))
     ranked = rank_within(totals, [], [F.desc("occurrences"), F.asc("keyword")])
     return ranked.select("keyword", "occurrences", "reviews", "rank")
 
@@ -299,3 +350,20 @@ SELECT hc.hotel_address, hc.country, hc.keyword, hc.rate AS hotel_rate, c.rate A
        hc.rate - c.rate AS gap
 FROM hc JOIN c ON hc.country IS NOT DISTINCT FROM c.country AND hc.keyword = c.keyword
 """
+
+HOTEL_COMPLAINT_TREND_SQL = f"""
+WITH m AS (SELECT hotel_address, negative_review, year(reviewed_at) * 12 + month(reviewed_at) AS x FROM hotel_reviews),
+w AS (SELECT * FROM m WHERE x > (SELECT max(x) FROM m) - 12),
+lines AS (SELECT hotel_address, x, count(*) AS lines FROM w GROUP BY ALL),
+toks AS (SELECT hotel_address, x, unnest({_TOKENS}) AS keyword FROM w),
+hits AS (SELECT hotel_address, x, keyword, count(*) AS n FROM toks WHERE keyword IN ({_KW_LIST}) GROUP BY ALL),
+pairs AS (SELECT DISTINCT hotel_address, keyword FROM hits),
+rates AS (SELECT p.hotel_address, p.keyword, l.x, l.lines, coalesce(h.n, 0) AS n
+          FROM pairs p JOIN lines l ON l.hotel_address IS NOT DISTINCT FROM p.hotel_address
+          LEFT JOIN hits h ON h.hotel_address IS NOT DISTINCT FROM p.hotel_address AND h.keyword = p.keyword AND h.x = l.x),
+trend AS (SELECT hotel_address, keyword, CAST(sum(n) AS BIGINT) AS occurrences, CAST(sum(lines) AS BIGINT) AS reviews,
+                 CAST(count(*) AS INTEGER) AS months, regr_slope(n / lines, x) AS slope
+          FROM rates GROUP BY ALL HAVING count(*) >= 2)
+SELECT *, CASE WHEN reviews >= 30 THEN CAST(row_number() OVER (PARTITION BY keyword, reviews >= 30
+          ORDER BY round(slope, 12) DESC, hotel_address NULLS LAST) AS INTEGER) END AS rank FROM trend
+"""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.operators.items import explode_items
 from staylens.operators.versions import latest_per_key
-from staylens.sources.tables import REVIEW_COLUMNS
+from staylens.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 
 
 def rules() -> dict[str, Column]:
@@ -25,6 +26,10 @@ def rules() -> dict[str, Column]:
 
 THIRTY_DAYS_SECONDS = 30 * 86400
 
+# Review lines as they are written after the check.
+CHECKED_SCHEMA = T.StructType([*REVIEW_SCHEMA.fields, T.StructField("rules", T.ArrayType(T.StringType())),
+                               T.StructField("sound", T.BooleanType())])
+
 
 def broken_rules(reviews: DataFrame) -> DataFrame:
     """Lines with an array ``broken`` naming every rule they break (empty when none)."""
@@ -42,15 +47,29 @@ def validate_reviews(reviews: DataFrame) -> DataFrame:
     return flagged.dropDuplicates(["review_id", "batch_id", "rule"])
 
 
-def split_clean_and_quarantine(reviews: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write lines breaking no rule to ``clean_path`` and the others, with their rule names, to ``quarantine_path``.
+def split_by_rules(reviews: DataFrame, out_dir: str) -> None:
+    """Write all lines below the new folder ``out_dir`` in one pass: sound ones and, with their rules, broken ones."""
+    flagged = broken_rules(reviews).select(*REVIEW_COLUMNS, F.col("broken").alias("rules"),
+                                           (F.size("broken") == 0).alias("sound"))
+    flagged.write.mode("errorifexists").partitionBy("sound").parquet(out_dir)
 
-    Both folders must be new; existing data is never replaced.
-    """
-    flagged = broken_rules(reviews)
-    flagged.where(F.size("broken") == 0).select(*REVIEW_COLUMNS).write.mode("errorifexists").parquet(clean_path)
-    flagged.where(F.size("broken") > 0).select(*REVIEW_COLUMNS, F.col("broken").alias("rules")) \
-        .write.mode("errorifexists").parquet(quarantine_path)
+
+def read_sound(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines that broke no rule."""
+    return spark.read.schema(CHECKED_SCHEMA).parquet(out_dir).where("sound").select(*REVIEW_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines that broke a rule, with the names of the broken rules as ``rules``."""
+    return spark.read.schema(CHECKED_SCHEMA).parquet(out_dir).where("NOT sound").select(*REVIEW_COLUMNS, "rules")
+
+
+def validate_into(reviews: DataFrame, out_dir: str) -> DataFrame:
+    """Split the lines into ``out_dir`` and list every rule that a quarantined line breaks, once per line and file."""
+    split_by_rules(reviews, out_dir)
+    held = read_quarantine(reviews.sparkSession, out_dir)
+    return explode_items(held, F.col("rules"), "rule", "review_id", "batch_id").dropDuplicates(
+        ["review_id", "batch_id", "rule"])
 
 
 def lag_days() -> Column:
@@ -69,18 +88,18 @@ def late_reviews(reviews: DataFrame, threshold_seconds: int = THIRTY_DAYS_SECOND
 def duplicate_review_report(reviews: DataFrame) -> DataFrame:
     """For each review with more than one line: lines, files, distinct versions and landing span.
 
-    A version is the line's content without batch_id and loaded_at; its hash is
-    computed per line, and (review_id, version hash, batch_id) triples are first made
-    distinct, so a heavily repeated review contributes few rows to the final grouping.
+    A version is the line's content without batch_id and loaded_at, compared by hash. The
+    lines of one file with the same review id are identical, so each file brings one
+    version and the second aggregate meets one row per review and file.
     """
     content = [c for c in REVIEW_COLUMNS if c not in ("review_id", "batch_id", "loaded_at")]
     # The hash skips null values, so the null flags keep (x, null) and (null, x) apart.
     version = F.xxhash64(*[F.col(c) for c in content], *[F.col(c).isNull() for c in content])
-    per_file = reviews.groupBy("review_id", "batch_id", version.alias("version")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("loaded_at"))
+    per_file = reviews.groupBy("review_id", "batch_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min(version).alias("version"), F.min("loaded_at").alias("loaded_at"))
     per_review = per_file.groupBy("review_id").agg(
         F.sum("n").alias("lines"),
-        F.count_distinct("batch_id").alias("files"),
+        F.count(F.lit(1)).alias("files"),
         F.count_distinct("version").alias("versions"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"))
@@ -111,6 +130,24 @@ def current_reviews(reviews: DataFrame) -> DataFrame:
     return latest_per_key(reviews, "review_id", ["loaded_at", "batch_id"], REVIEW_COLUMNS)
 
 
+def review_history(reviews: DataFrame) -> DataFrame:
+    """Every version of each review with the time it held, so that past reports can be reproduced.
+
+    A file that repeats the content of the one before continues its version; any
+    difference, also a return to older content, begins a new one. ``valid_to`` is null for
+    the version that still holds. The copies within a file are removed first, so a
+    review's window holds one row per file.
+    """
+    content = [c for c in REVIEW_COLUMNS if c not in ("review_id", "batch_id", "loaded_at")]
+    order = Window.partitionBy("review_id").orderBy("loaded_at", "batch_id")
+    delivered = reviews.dropDuplicates(["review_id", "batch_id"]).withColumn("_content", F.struct(*content))
+    begins = ~F.col("_content").eqNullSafe(F.lag("_content").over(order))
+    versions = delivered.withColumn("_begins", begins).where("_begins")
+    return versions.select("review_id", F.row_number().over(order).alias("version"), "batch_id",
+                           F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(order).alias("valid_to"),
+                           *content)
+
+
 VALIDATE_REVIEWS_SQL = """
 SELECT DISTINCT review_id, batch_id, rule FROM (
   SELECT review_id, batch_id, 'missing_hotel' AS rule FROM hotel_reviews
@@ -154,3 +191,17 @@ CURRENT_REVIEWS_SQL = """
 SELECT DISTINCT ON (review_id) *
 FROM hotel_reviews ORDER BY review_id, loaded_at DESC, batch_id DESC
 """
+
+_CONTENT = """reviewed_at, hotel_address, hotel_name, average_score, reviewer_nationality, negative_review,
+       negative_word_count, positive_review, positive_word_count, reviewer_review_count, reviewer_score, tags"""
+
+REVIEW_HISTORY_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (review_id, batch_id) * FROM hotel_reviews),
+c AS (SELECT *, row({_CONTENT}) AS content FROM d),
+p AS (SELECT *, lag(content) OVER w AS before, row_number() OVER w AS place FROM c
+      WINDOW w AS (PARTITION BY review_id ORDER BY loaded_at, batch_id)),
+v AS (SELECT * FROM p WHERE place = 1 OR content IS DISTINCT FROM before)
+SELECT review_id, CAST(row_number() OVER w AS INTEGER) AS version, batch_id, loaded_at AS valid_from,
+       lead(loaded_at) OVER w AS valid_to, {_CONTENT}
+FROM v WINDOW w AS (PARTITION BY review_id ORDER BY loaded_at, batch_id)
+"""

@@ -108,6 +108,22 @@ def hotel_score_gap(reviews: DataFrame, directory: DataFrame) -> DataFrame:
                          (F.col("mean_reviewer_score") - F.col("listed_score")).alias("gap"))
 
 
+def nationality_score_gap(reviews: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per nationality and listed country, the mean gap between guests' scores and the hotels' listed scores.
+
+    A hotel's gap is the nationality's mean score for it minus its listed score; every
+    hotel weighs the same. Negative means guests score below the listing. Lines are
+    averaged per hotel and nationality before they meet the directory.
+    """
+    scored = reviews.where(F.col("reviewer_score").isNotNull() & F.col("hotel_address").isNotNull())
+    per_hotel = scored.groupBy("hotel_address", nationality()).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("reviewer_score").alias("mean_score"))
+    listed = directory.select("hotel_address", "country", "average_score")
+    return per_hotel.join(listed, "hotel_address").groupBy("nationality", "country").agg(
+        F.count(F.lit(1)).alias("hotels"), F.sum("n").alias("reviews"),
+        F.avg(F.col("mean_score") - F.col("average_score")).alias("mean_gap"))
+
+
 def all_nationalities(reviews: DataFrame) -> DataFrame:
     """Every distinct nationality value as stored, null included."""
     return reviews.select(nationality()).distinct()
@@ -188,3 +204,12 @@ SELECT hotel_address, month, scored, mean_score,
        mean_score - lag(mean_score) OVER (PARTITION BY hotel_address ORDER BY month) AS change
 FROM m
 """
+
+NATIONALITY_SCORE_GAP_SQL = """
+WITH h AS (SELECT r.reviewer_nationality AS nationality, d.country, d.hotel_address, count(*) AS n,
+                  avg(r.reviewer_score) - any_value(d.average_score) AS gap
+           FROM hotel_reviews r JOIN hotel_directory d ON r.hotel_address = d.hotel_address
+           WHERE r.reviewer_score IS NOT NULL GROUP BY ALL)
+SELECT nationality, country, count(*) AS hotels, CAST(sum(n) AS BIGINT) AS reviews, avg(gap) AS mean_gap
+FROM h GROUP BY ALL
+"""

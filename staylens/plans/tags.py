@@ -17,7 +17,7 @@ from staylens.functions.address import hotel_country
 from staylens.functions.tags import tag_list
 from staylens.operators.groups import null_safe_join, ordered_list
 from staylens.operators.items import explode_items
-from staylens.operators.ranking import global_rank, materialize, top_k, top_within
+from staylens.operators.ranking import global_rank, materialize, rank_within_large, top_k, top_within
 
 
 def row_tags():
@@ -142,15 +142,18 @@ def nationality_tag_lift(reviews: DataFrame) -> DataFrame:
     """Per nationality and tag: share of its lines carrying the tag over the share among all lines.
 
     ``lift = (lines of the nationality with the tag / lines of the nationality) /
-    (lines with the tag / all lines)``. Each row's tags are a set. All four counts
-    are aggregates; the line total is a scalar subquery.
+    (lines with the tag / all lines)``. Each row's tags are a set. Every line adds one row
+    without a tag and one per tag to a single aggregate, so tags are parsed once.
     """
-    total = reviews.select(F.count(F.lit(1))).scalar()
     nationality = F.col("reviewer_nationality").alias("nationality")
-    carried = explode_items(reviews, F.array_distinct(row_tags()), "tag", nationality)
-    pair = carried.groupBy("nationality", "tag").agg(F.count(F.lit(1)).alias("tag_reviews"))
+    carried = F.coalesce(F.array_distinct(row_tags()), F.array().cast("array<string>"))
+    items = F.concat(F.array(F.lit(None).cast("string")), carried)
+    counts = materialize(reviews.select(nationality, F.explode_outer(items).alias("tag")).groupBy(
+        "nationality", "tag").agg(F.count(F.lit(1)).alias("tag_reviews")))
+    pair = counts.where(F.col("tag").isNotNull())
+    lines = counts.where(F.col("tag").isNull()).select("nationality", F.col("tag_reviews").alias("reviews"))
+    total = lines.select(F.sum("reviews")).scalar()
     per_tag = pair.groupBy("tag").agg(F.sum("tag_reviews").alias("all_tag_reviews"))
-    lines = reviews.groupBy(nationality).agg(F.count(F.lit(1)).alias("reviews"))
     joined = null_safe_join(pair, lines, ["nationality"]).join(per_tag, "tag")
     lift = (F.col("tag_reviews") / F.col("reviews")) / (F.col("all_tag_reviews") / F.lit(total))
     return joined.select("nationality", "tag", "tag_reviews", "reviews", "all_tag_reviews", lift.alias("lift"))
@@ -167,6 +170,20 @@ def recommend_hotels(reviews: DataFrame, wanted: Sequence[str] = ("Couple", "Lei
     return ranked.select("hotel_address", "matches", "rank")
 
 
+def recommend_hotels_by_city(reviews: DataFrame, directory: DataFrame,
+                             wanted: Sequence[str] = ("Couple", "Leisure trip", "Stayed 2 nights")) -> DataFrame:
+    """Per listed city, its hotels ranked by how many wanted tags their profile holds.
+
+    A city is its name and country together. Hotels whose profile holds no wanted tag
+    are left out; a tag named twice counts once.
+    """
+    matched = hotel_tag_profiles(reviews).where(F.col("tag").isin(list(wanted))).groupBy("hotel_address").agg(
+        F.count(F.lit(1)).cast("int").alias("matches"))
+    listed = directory.select("country", "city", "hotel_address").join(matched, "hotel_address")
+    ranked = rank_within_large(listed, ["country", "city"], [F.desc("matches"), F.asc("hotel_address")])
+    return ranked.select("country", "city", "hotel_address", "matches", "rank")
+
+
 # DuckDB form of the tag parsing: split at commas after dropping trailing commas (a
 # text of only commas has no tags), blank every non-alphanumeric character, trim spaces.
 TAG_ROWS_SQL = """
@@ -278,3 +295,12 @@ SELECT p.nationality, p.tag, p.tag_reviews, n.reviews, CAST(t.all_tag_reviews AS
        (p.tag_reviews / n.reviews) / (t.all_tag_reviews / (SELECT count(*) FROM hotel_reviews)) AS lift
 FROM p JOIN n ON p.nationality IS NOT DISTINCT FROM n.nationality JOIN t ON p.tag = t.tag
 """
+
+RECOMMEND_HOTELS_BY_CITY_SQL = f"""
+WITH prof AS ({HOTEL_TAG_PROFILES_SQL}),
+m AS (SELECT hotel_address, CAST(count(*) AS INTEGER) AS matches FROM prof
+      WHERE tag IN ('Couple', 'Leisure trip', 'Stayed 2 nights') GROUP BY 1)
+SELECT d.country, d.city, d.hotel_address, m.matches, CAST(row_number() OVER (
+         PARTITION BY d.country, d.city ORDER BY m.matches DESC, d.hotel_address) AS INTEGER) AS rank
+FROM hotel_directory d JOIN m ON d.hotel_address = m.hotel_address
+"""

@@ -41,6 +41,9 @@ TYPED_COLUMNS = {
     "reviewed_at": T.TimestampType(),
 }
 
+# How the site's export writes dates, as in 8/3/2017.
+SITE_DATES = "M/d/yyyy"
+
 # Options that keep every space of a field: Spark would otherwise keep them on read
 # but strip them on write, and a one-space nationality would come back as null.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -51,15 +54,18 @@ def header_columns(header_line: str) -> list[str]:
 
 
 def read_csv_strings(spark: SparkSession, paths: str | list[str], header_line: str | None = None,
-                     corrupt_column: str | None = None) -> DataFrame:
+                     corrupt_column: str | None = None, multi_line: bool = False,
+                     has_header: bool = True) -> DataFrame:
     """Read review CSV files as text columns named after their header.
 
     With ``header_line`` every file shares that layout and the schema is built from it;
     without it Spark takes the names from the first file's header. Unknown headers keep
-    their own name; known ones are renamed to the library's names.
+    their own name; known ones are renamed to the library's names. A large file is read by
+    several tasks; ``multi_line`` allows line breaks inside quoted fields, but then each
+    file is one task.
     """
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE").options(**KEEP_SPACES)
-    reader = reader.option("multiLine", "true").option("escape", '"')
+    reader = spark.read.option("header", has_header).option("mode", "PERMISSIVE").options(**KEEP_SPACES)
+    reader = reader.option("multiLine", multi_line).option("escape", '"')
     if header_line is not None:
         fields = [T.StructField(HEADER_NAMES.get(h, h), T.StringType()) for h in header_columns(header_line)]
         if corrupt_column:
@@ -72,23 +78,30 @@ def read_csv_strings(spark: SparkSession, paths: str | list[str], header_line: s
     return df
 
 
-def typed_value(name: str, lenient: bool = False) -> Column:
-    """The column ``name`` cast to its type; ``lenient`` turns malformed values into null."""
+def typed_value(name: str, lenient: bool = False, date_format: str = SITE_DATES) -> Column:
+    """The column ``name`` cast to its type; ``lenient`` turns malformed values into null.
+
+    Times are ISO-8601, or dates written as ``date_format``.
+    """
     target = TYPED_COLUMNS.get(name)
     col = F.col(name)
     if target is None:
         return col
-    if lenient:
-        return F.expr(f"try_cast(`{name}` AS {target.simpleString()})")
-    return col.cast(target)
+    parsed = F.expr(f"try_cast(`{name}` AS {target.simpleString()})")
+    if target == T.TimestampType():
+        other = F.try_to_timestamp if lenient else F.to_timestamp
+        return F.coalesce(parsed, other(col, F.lit(date_format) if lenient else date_format))
+    return parsed if lenient else col.cast(target)
 
 
-def type_review_columns(df: DataFrame, lenient: bool = False) -> DataFrame:
+def type_review_columns(df: DataFrame, lenient: bool = False, date_format: str = SITE_DATES) -> DataFrame:
     """Cast the numeric and time columns of a text-read review table by name."""
-    return df.select([typed_value(c, lenient).alias(c) if c in TYPED_COLUMNS else F.col(c) for c in df.columns])
+    return df.select([typed_value(c, lenient, date_format).alias(c) if c in TYPED_COLUMNS else F.col(c)
+                      for c in df.columns])
 
 
-def read_review_csv(spark: SparkSession, path: str, typed: bool = True, lenient: bool = False) -> DataFrame:
+def read_review_csv(spark: SparkSession, path: str, typed: bool = True, lenient: bool = False,
+                    multi_line: bool = False, date_format: str = SITE_DATES) -> DataFrame:
     """A review CSV file as a DataFrame bound by header name, typed unless ``typed`` is False."""
-    df = read_csv_strings(spark, path)
-    return type_review_columns(df, lenient) if typed else df
+    df = read_csv_strings(spark, path, multi_line=multi_line)
+    return type_review_columns(df, lenient, date_format) if typed else df

@@ -1,17 +1,17 @@
 """Ingesting landed review CSV files into the typed review table.
 
 The manifest (``review_batches``) lists every file with its id, landing time and
-header. Files are grouped by header layout; each layout is read in one distributed
-CSV scan whose schema is built from that header, so columns bind by name even when
-senders order them differently. Every value is read as text (padding kept), then
-typed by name. A line whose field does not parse, or that the CSV parser could not
-split into the header's fields, goes to quarantine with its file and the reason.
+header. Files are grouped by the header they really begin with; each layout is read in
+one distributed CSV scan whose schema is built from that header, so columns bind by name
+even when senders order them differently. Every value is read as text (padding kept),
+then typed by name. A line whose field does not parse, or that the CSV parser could not
+split into the header's fields, goes to quarantine with its file and the reason; so do
+all lines of a file whose header names other columns than the manifest.
 
 Runs are restartable without deleting anything. Under the output folder:
 
-- ``reviews/run=<id>/``: typed lines of one run, with batch_id and loaded_at from
-  the manifest;
-- ``quarantine/run=<id>/``: rejected lines of one run;
+- ``lines/run=<id>/``: the lines of one run, accepted ones typed, with batch_id and
+  loaded_at from the manifest, and rejected ones as text with the reason;
 - ``ingested/``: one row per ingested file, appended after its run's data is written.
 
 A run ingests only files missing from ``ingested/``. A run stopped before its ledger
@@ -22,18 +22,30 @@ files again, so no file is lost or counted twice.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.operators.joins import broadcast_if_small
-from staylens.sources.csv_reviews import HEADER_NAMES, TYPED_COLUMNS, header_columns, read_csv_strings
+from staylens.sources.csv_reviews import HEADER_NAMES, TYPED_COLUMNS, header_columns, read_csv_strings, typed_value
 from staylens.sources.files import exists, existing, qualified
 from staylens.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 
 CORRUPT = "_corrupt_line"
 
+HEADER_READERS = 16  # files whose first line is read at the same time
+
+LINE_SCHEMA = T.StructType([
+    *REVIEW_SCHEMA.fields,
+    T.StructField("file_name", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("accepted", T.BooleanType()),
+])
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("file_name", T.StringType()),
@@ -51,10 +63,30 @@ def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The typed review lines of every committed run."""
+    return _read_lines(spark, out_dir).where("accepted").select(*REVIEW_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected lines of every committed run: batch, file, reason and the line's text."""
+    return _read_lines(spark, out_dir).where("NOT accepted").select("batch_id", "file_name", "reason", "line")
+
+
+def _read_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     runs = [r["run"] for r in read_ledger(spark, out_dir).select("run").distinct().collect()]
     if not runs:
-        return spark.createDataFrame([], REVIEW_SCHEMA)
-    return spark.read.parquet(*[f"{out_dir}/reviews/run={r}" for r in runs]).select(*REVIEW_COLUMNS)
+        return spark.createDataFrame([], LINE_SCHEMA)
+    reader = spark.read.schema(LINE_SCHEMA).option("basePath", f"{out_dir}/lines")
+    return reader.parquet(*[f"{out_dir}/lines/run={r}" for r in runs])
+
+
+def own_headers(spark: SparkSession, paths: list[str]) -> dict[str, str | None]:
+    """The first line of each file (None for an empty one); only that line is read."""
+    def first_line(path: str) -> str | None:
+        row = spark.read.text(path).first()
+        return row and row["value"].removeprefix("\ufeff")
+
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        return dict(zip(paths, pool.map(first_line, paths)))
 
 
 def _parse_problems(columns: list[str]) -> Column:
@@ -64,7 +96,7 @@ def _parse_problems(columns: list[str]) -> Column:
         target = TYPED_COLUMNS.get(c)
         if target is None:
             continue
-        parsed = F.expr(f"try_cast(`{c}` AS {target.simpleString()})")
+        parsed = typed_value(c, lenient=True)
         problems.append(F.when(F.col(c).isNotNull() & (F.col(c) != "") & parsed.isNull(),
                                F.concat(F.lit(f"unparsable {c}: "), F.col(c))))
     return F.array_compact(F.array(*problems)) if problems else F.array().cast("array<string>")
@@ -78,17 +110,16 @@ def _typed(columns: list[str]) -> list[Column]:
         elif c not in columns:
             out.append(F.lit(None).cast(REVIEW_SCHEMA[c].dataType).alias(c))
         else:
-            target = TYPED_COLUMNS.get(c)
-            # Lines reaching here passed the parse check, so the lenient cast loses nothing.
-            typed = F.expr(f"try_cast(nullif(`{c}`, '') AS {target.simpleString()})") if target is not None \
-                else F.when(F.col(c) != "", F.col(c))
+            # Accepted lines passed the parse check, so the lenient cast loses nothing of them.
+            typed = typed_value(c, lenient=True) if c in TYPED_COLUMNS else F.when(F.col(c) != "", F.col(c))
             out.append(typed.alias(c))
     return out
 
 
-def read_layout(spark: SparkSession, header_line: str, paths: list[str], files: DataFrame) -> DataFrame:
+def read_layout(spark: SparkSession, header_line: str, paths: list[str], files: DataFrame, multi_line: bool,
+                has_header: bool = True) -> DataFrame:
     """Lines of the files sharing one header, as text, with their file's batch_id and landing time."""
-    lines = read_csv_strings(spark, paths, header_line, corrupt_column=CORRUPT)
+    lines = read_csv_strings(spark, paths, header_line, CORRUPT, multi_line, has_header)
     # Spark reports paths with spaces and other characters encoded; a plus sign stands for itself.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     lines = lines.withColumn("_file", path).withColumn("_folder", F.regexp_replace("_file", "/[^/]*$", ""))
@@ -106,8 +137,13 @@ def read_layout(spark: SparkSession, header_line: str, paths: list[str], files:
         "_entry", "_listed", "_listed_folder", "_folder")
 
 
-def ingest_review_files(spark: SparkSession, landing_root: str, manifest: DataFrame, out_dir: str) -> DataFrame:
-    """Ingest the manifest's files not yet ingested and return every committed review line."""
+def ingest_review_files(spark: SparkSession, landing_root: str, manifest: DataFrame, out_dir: str,
+                        multi_line: bool = True) -> DataFrame:
+    """Ingest the manifest's files not yet ingested and return every committed review line.
+
+    Quoted fields may hold line breaks, so each file is one task; without ``multi_line``
+    large files are split.
+    """
     out_dir = out_dir.rstrip("/")
     root = qualified(spark, landing_root).rstrip("/")
     done = read_ledger(spark, out_dir).select("batch_id")
@@ -123,32 +159,27 @@ def ingest_review_files(spark: SparkSession, landing_root: str, manifest: DataFr
     run = uuid.uuid4().hex
     files = spark.createDataFrame(present, pending.select("batch_id", "file_name", "header_line", "_file",
                                                           "landed_at").schema)
-    accepted, rejected = [], []
-    for header in sorted({r["header_line"] for r in present}):
-        paths = [r["_file"] for r in present if r["header_line"] == header]
+    headers = own_headers(spark, [r["_file"] for r in present])
+    # Files by the header to read them with, and whether they begin with it.
+    layouts: dict[tuple[str, bool], list[str]] = {}
+    for r in present:
+        own = headers[r["_file"]] or r["header_line"]
+        known = sorted(header_columns(own)) == sorted(header_columns(r["header_line"]))
+        layouts.setdefault((own if known else r["header_line"], known), []).append(r["_file"])
+    parts = []
+    for (header, known), paths in sorted(layouts.items()):
         columns = [HEADER_NAMES.get(h, h) for h in header_columns(header)]
-        lines = read_layout(spark, header, paths, files.where(F.col("header_line") == header))
+        lines = read_layout(spark, header, paths, files.where(F.col("_file").isin(paths)), multi_line, known)
         problems = F.when(F.col(CORRUPT).isNotNull(), F.array(F.lit("malformed CSV line"))) \
-            .otherwise(_parse_problems(columns))
-        checked = lines.withColumn("_problems", problems)
-        accepted.append(checked.where(F.size("_problems") == 0).select(*_typed(columns)))
-        rejected.append(checked.where(F.size("_problems") > 0).select(
-            "batch_id", "file_name", F.array_join("_problems", "; ").alias("reason"),
-            F.coalesce(F.col(CORRUPT), F.to_json(F.struct(*[F.col(c) for c in columns]))).alias("line")))
-
-    good, bad = accepted[0], rejected[0]
-    for a, r in zip(accepted[1:], rejected[1:]):
-        good, bad = good.unionByName(a), bad.unionByName(r)
-    good.write.mode("errorifexists").parquet(f"{out_dir}/reviews/run={run}")
-    bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine/run={run}")
+            .otherwise(_parse_problems(columns)) if known else F.array(F.lit("header differs from the manifest"))
+        checked = lines.withColumn("_problems", problems).withColumn("accepted", F.size("_problems") == 0)
+        text = F.coalesce(F.col(CORRUPT), F.to_json(F.struct(*[F.col(c) for c in columns])))
+        parts.append(checked.select(
+            *_typed(columns), "file_name", F.when(~F.col("accepted"), F.array_join("_problems", "; ")).alias("reason"),
+            F.when(~F.col("accepted"), text).alias("line"), "accepted"))
+    # One write for accepted and rejected lines, so that the files are parsed once.
+    reduce(DataFrame.unionByName, parts).write.mode("errorifexists").partitionBy("accepted") \
+        .parquet(f"{out_dir}/lines/run={run}")
     ledger = files.select("batch_id", "file_name", F.lit(run).alias("run"), F.current_timestamp().alias("ingested_at"))
     ledger.write.mode("append").parquet(f"{out_dir}/ingested")
     return read_ingested(spark, out_dir)
-
-
-def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rejected lines of every committed run: batch, file, reason and the line's text."""
-    runs = [r["run"] for r in read_ledger(spark, out_dir).select("run").distinct().collect()]
-    paths = [f"{out_dir}/quarantine/run={r}" for r in runs]
-    return spark.read.parquet(*paths) if paths else spark.createDataFrame(
-        [], "batch_id long, file_name string, reason string, line string")

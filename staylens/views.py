@@ -16,7 +16,8 @@ from staylens.sources.tables import BATCHES, DIRECTORY, REVIEWS, TERMS, read_tab
 
 # Jobs that write output folders; they are run on purpose, not behind a view.
 WRITING_JOBS = frozenset({"merge_review_batches", "publish_analyses", "export_keyword_rates_json",
-                          "export_hotel_tag_profiles_json"})
+                          "export_hotel_tag_profiles_json", "validate_reviews", "refresh_hotel_scorecards",
+                          "predict_reviewer_scores"})
 
 
 def register_tables(spark: SparkSession, tables_dir: str) -> list[str]:

@@ -4,7 +4,7 @@ import pytest
 
 from oracle import assert_same_rows, duck, tables
 from staylens import jobs
-from staylens.plans import clusters, hotels, keywords, quality, scores, tags
+from staylens.plans import clusters, hotels, keywords, quality, scorecards, scores, tags
 
 CASES = [
     (jobs.keyword_rates_job, keywords.KEYWORD_RATES_SQL),
@@ -60,6 +60,12 @@ CASES = [
     (jobs.hotel_keyword_gap_job, keywords.HOTEL_KEYWORD_GAP_SQL),
     (jobs.nationality_tag_lift_job, tags.NATIONALITY_TAG_LIFT_SQL),
     (jobs.monthly_score_change_job, scores.MONTHLY_SCORE_CHANGE_SQL),
+    (jobs.hotel_complaint_trend_job, keywords.HOTEL_COMPLAINT_TREND_SQL),
+    (jobs.nationality_score_gap_job, scores.NATIONALITY_SCORE_GAP_SQL),
+    (jobs.recommend_hotels_by_city_job, tags.RECOMMEND_HOTELS_BY_CITY_SQL),
+    (jobs.nearby_hotel_benchmark_job, hotels.NEARBY_HOTEL_BENCHMARK_SQL),
+    (jobs.review_history_job, quality.REVIEW_HISTORY_SQL),
+    (jobs.refresh_hotel_scorecards_job, scorecards.HOTEL_SCORECARDS_SQL),
     (jobs.directory_coverage_job, hotels.DIRECTORY_COVERAGE_SQL),
 ]
 

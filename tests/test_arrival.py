@@ -36,3 +36,19 @@ def test_files_with_spaces_or_part_names_are_ingested(spark, tmp_path):
     rows = ingest.ingest_review_files(spark, str(tmp_path), manifest, str(tmp_path / "out"))
     assert sorted(map(tuple, rows.select("batch_id", "hotel_name").where(F.col("loaded_at").isNotNull()).collect())) == [
         (0, "Hotel 0"), (1, "Hotel 1"), (2, "Hotel 2")]
+
+
+def test_columns_bind_by_the_header_a_file_has(spark, tmp_path):
+    # Made-up files under one manifest header: swapped columns, a foreign column, and no header at all.
+    header = "Hotel_Name,Reviewer_Nationality"
+    files = {"swapped.csv": "Reviewer_Nationality,Hotel_Name\n Italy ,Alfa\n",
+             "foreign.csv": "Hotel_Name,Room\nBeta,12\n", "headless.csv": "Gamma, France \nDelta, Spain \n"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    manifest = spark.createDataFrame([(i, n, header, dt.datetime(2024, 1, 1)) for i, n in enumerate(files)],
+                                     "batch_id long, file_name string, header_line string, landed_at timestamp")
+    out = str(tmp_path / "out")
+    rows = ingest.ingest_review_files(spark, str(tmp_path), manifest, out).select("hotel_name", "reviewer_nationality")
+    assert list(map(tuple, rows.collect())) == [("Alfa", " Italy ")]
+    held = ingest.read_quarantine(spark, out).groupBy("file_name").count().collect()
+    assert sorted(map(tuple, held)) == [("foreign.csv", 2), ("headless.csv", 2)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staylens.plans import clusters, hotels, keywords, scores, tags
 from staylens.sources.csv_reviews import read_review_csv
+from staylens.sources.tables import read_reviews
 
 FIXTURE_CSV = '''Hotel_Address,Average_Score,Reviewer_Nationality,Negative_Review,Review_Total_Negative_Word_Counts,Review_Total_Positive_Word_Counts,Total_Number_of_Reviews_Reviewer_Has_Given,Reviewer_Score,Tags
 1 Via Alfa Milan Italy,9.4, Italy , room dirty room ,5,5,1,8.0,"[' Leisure trip ', ' Couple ', ' Stayed 1 night ']"
@@ -158,3 +159,28 @@ def test_null_scores_count_as_zero_unless_skipped(spark):
 def test_one_nationality_on_fitted_segments(reviews):
     got = {r["cluster"]: r["pct"] for r in clusters.cluster_shares_for_nationality(reviews, "Jersey", None).collect()}
     assert got == {0: 25.0, 1: 25.0, 2: 50.0}
+
+
+def test_dates_of_the_site_export(spark, tmp_path):
+    path = tmp_path / "dated.csv"
+    path.write_text("Hotel_Address,Reviewer_Score,Review_Date\nA,8.0,8/3/2017\nA,6.0,2017-08-05T10:00:00Z\n")
+    months = scores.monthly_hotel_scores(read_reviews(spark, str(path))).collect()
+    assert [(str(r["month"]), r["reviews"], r["mean_score"]) for r in months] == [("2017-08-01", 2, 7.0)]
+
+
+def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    path = tmp_path / "large.csv"
+    path.write_text("Hotel_Address,Reviewer_Score\n" + "A long made-up address,8.0\n" * 200_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        lines = read_review_csv(spark, str(path))
+        assert lines.select(F.spark_partition_id()).distinct().count() > 1 and lines.count() == 200_000
+        assert read_review_csv(spark, str(path), multi_line=True).select(F.spark_partition_id()).distinct().count() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_support_threshold_is_strict(reviews):
+    got = rows(scores.mean_score_min_support(reviews, 2), "nationality", "reviews", "mean_score")
+    assert got == [(" Jersey ", 4, 6.0), (" Liberia ", 3, 9.0)]

@@ -54,12 +54,14 @@ def test_merge_redoes_a_run_stopped_before_its_ledger(small, tmp_path):
 def test_quality_split_covers_every_line(small, tmp_path):
     reviews, _ = small
     spark = reviews.sparkSession
-    clean, held = str(tmp_path / "clean"), str(tmp_path / "quarantine")
-    quality.split_clean_and_quarantine(reviews, clean, held)
-    n_clean, n_held = spark.read.parquet(clean).count(), spark.read.parquet(held).count()
-    assert n_clean + n_held == reviews.count()
-    flagged = quality.validate_reviews(reviews).select("review_id", "batch_id").distinct().count()
-    assert spark.read.parquet(held).select("review_id", "batch_id").distinct().count() == flagged
+    out = str(tmp_path / "validated")
+    listed = quality.validate_into(reviews, out)
+    sound, held = quality.read_sound(spark, out), quality.read_quarantine(spark, out)
+    assert sound.count() + held.count() == reviews.count()
+    assert quality.validate_reviews(sound).count() == 0
+    assert set(listed.collect()) == set(quality.validate_reviews(reviews).collect())
+    flagged = listed.select("review_id", "batch_id").distinct().count()
+    assert held.select("review_id", "batch_id").distinct().count() == flagged
 
 
 # Made-up CSV deliveries: two header layouts, padded text, an empty field and one
