@@ -30,6 +30,7 @@ SKETCH_BITS = 1024
 PARTS = 4  # parts of the order in which overlaps are counted
 TILE_ROWS = 4096  # documents of one fragment that a task compares with as many others
 STAR_ROUNDS = 3  # times that each set is compared with one other of its fragments before all are
+EARLY_ROUNDS = 2  # rounds of joining components while more stars follow
 PAIRS_AT_ONCE = 1 << 20
 SENT_IDS = 1 << 20  # up to so many document ids are sent to every executor; more are joined
 
@@ -298,8 +299,11 @@ def near_copies(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> Data
         else:
             # What is still apart is compared with all others of its fragment.
             pairs = pairs_across(apart.join(sets.select("set_id", "size", "sketch"), "set_id"), percent)
-        links = links.union(settle(similar_pairs(pairs, sets, named, n, percent), "similar-pairs"))
-        joined = components(links).withColumnRenamed("node", "set_id")
+        # Sets that get the same component are connected. While more stars follow, some that are
+        # connected may still have different ones, and are then only compared once more.
+        links = components(links.union(similar_pairs(pairs, sets, named, n, percent)).toDF("a", "b"),
+                           EARLY_ROUNDS if turn < STAR_ROUNDS - 1 else None)
+        joined = links.groupBy(F.col("node").alias("set_id")).agg(F.min("component").alias("component"))
     groups = described.join(joined, "set_id", "left").withColumn(
         "_group", F.coalesce("component", "set_id"))
     firsts = groups.where("_group is not null").groupBy("_group").agg(F.min("doc_id").alias("_first"))
