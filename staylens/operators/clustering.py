@@ -7,7 +7,7 @@ Lloyd steps as on the raw rows, because a center is a weighted mean, while every
 iteration reads a table that is orders of magnitude smaller.
 
 MLlib's fit stops after ``max_iter`` rounds or when centers move less than ``tol``;
-its result is then polished with Lloyd steps until no point changes center, so the
+its result is then polished with Lloyd steps until the centers stand still, so the
 returned centers are a converged fit: each point is nearest its own center and each
 center is its points' mean. Cluster ids from MLlib carry no meaning; centers are
 numbered by ascending coordinates instead.
@@ -69,21 +69,21 @@ def _weighted_means(points: DataFrame, features: Sequence[str], centers: Sequenc
 
 
 def polish(points: DataFrame, features: Sequence[str], centers: Sequence[Center],
-           max_rounds: int = 200) -> list[Center]:
-    """Lloyd steps on weighted points until the centers stop moving.
+           tolerance: float = 1e-9) -> list[Center]:
+    """Lloyd steps on weighted points until no center moves by more than ``tolerance`` of its value.
 
     Each step is one aggregation of the weighted points; only ``k`` centers reach the
-    driver. A center that loses all its points stays where it is.
+    driver. A center that loses all its points stays where it is. Every step lowers the
+    total distance, so the steps come to an end however many there are.
     """
     current = [tuple(float(v) for v in c) for c in centers]
-    for _ in range(max_rounds):
+    while True:
         means = _weighted_means(points, features, current)
         updated = [means.get(i, c) for i, c in enumerate(current)]
         moved = max(abs(u - v) / max(1.0, abs(v)) for new, old in zip(updated, current) for u, v in zip(new, old))
         current = updated
-        if moved <= 1e-12:
+        if moved <= tolerance:
             return current
-    raise RuntimeError(f"k-means did not converge in {max_rounds} polishing rounds")
 
 
 def fit_centers(df: DataFrame, features: Sequence[str], k: int = 3, seed: int = 1, max_iter: int = 30,

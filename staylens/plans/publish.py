@@ -11,19 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.operators.ranking import materialize
 from staylens.plans import clusters, hotels, keywords, scores, tags
 from staylens.sources.export import read_json_lines, write_json_lines
 
 
 def start_up_analyses(reviews: DataFrame) -> dict[str, DataFrame]:
-    """The nine published analyses, by document name, in nested form where one exists."""
+    """The nine published analyses, by document name, in nested form where one exists.
+
+    The most frequent tags and the hotel profiles come from the same counts per hotel.
+    """
+    tag_counts = materialize(tags.hotel_tag_counts(reviews))
     return {
         "keyword_rates": keywords.keyword_rate_lists_all(reviews),
         "reviewer_cluster_shares": clusters.cluster_share_maps(
             reviews, clusters.fit_review_centers(reviews)[0]),
         "all_nationalities": scores.all_nationalities(reviews),
-        "top_tags": tags.top_tags(reviews),
-        "hotel_tag_profiles": tags.hotel_tag_profile_lists(reviews),
+        "top_tags": tags.top_tags(reviews, counts=tag_counts),
+        "hotel_tag_profiles": tags.hotel_tag_profile_lists(reviews, counts=tag_counts),
         "mean_score_by_nationality": scores.mean_score_by_nationality(reviews),
         "sorted_nationalities": scores.sorted_nationalities(reviews),
         "hotel_tier_shares": hotels.hotel_tier_shares(reviews, require_all_tiers=True),

@@ -35,9 +35,18 @@ def tag_counts(reviews: DataFrame) -> DataFrame:
     return exploded_tags(reviews).groupBy("tag").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-def top_tags(reviews: DataFrame, k: int = 15) -> DataFrame:
-    """The ``k`` most frequent tags, ties by tag ascending, ranked 1..k."""
-    ranked = top_k(tag_counts(reviews), [F.desc("occurrences"), F.asc("tag")], k)
+def tag_totals(per_hotel: DataFrame) -> DataFrame:
+    """Occurrences of every tag, summed from those per hotel."""
+    return per_hotel.groupBy("tag").agg(F.sum("occurrences").alias("occurrences"))
+
+
+def top_tags(reviews: DataFrame, k: int = 15, counts: DataFrame | None = None) -> DataFrame:
+    """The ``k`` most frequent tags, ties by tag ascending, ranked 1..k.
+
+    They are taken from ``hotel_tag_counts`` where a caller has those already.
+    """
+    totals = tag_counts(reviews) if counts is None else tag_totals(counts)
+    ranked = top_k(totals, [F.desc("occurrences"), F.asc("tag")], k)
     return ranked.select("tag", "occurrences", "rank")
 
 
@@ -70,26 +79,27 @@ def hotel_tag_counts(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("occurrences"))
 
 
-def hotel_tag_profiles(reviews: DataFrame, top_overall: int = 10, per_hotel: int = 5) -> DataFrame:
+def hotel_tag_profiles(reviews: DataFrame, top_overall: int = 10, per_hotel: int = 5,
+                       counts: DataFrame | None = None) -> DataFrame:
     """Per hotel, its ``per_hotel`` most frequent tags among the ``top_overall`` tags overall.
 
     Overall tag counts are summed from the per-hotel counts, which are materialized
-    once, so the text is parsed in one scan. The popular tags are at most
-    ``top_overall`` rows, so the semi-join broadcasts a table of known size. The
-    filter comes before the per-hotel limit.
+    once, here or by a caller that has them already, so the text is parsed in one scan.
+    The popular tags are at most ``top_overall`` rows, so the semi-join broadcasts a table
+    of known size. The filter comes before the limit per hotel.
     """
-    per_hotel_counts = materialize(hotel_tag_counts(reviews))
-    totals = per_hotel_counts.groupBy("tag").agg(F.sum("occurrences").alias("occurrences"))
-    popular = top_k(totals, [F.desc("occurrences"), F.asc("tag")], top_overall).select("tag")
-    counts = per_hotel_counts.join(F.broadcast(popular), "tag", "left_semi")
-    ranked = top_within(counts, ["hotel_address"], [F.desc("occurrences"), F.asc("tag")], per_hotel)
+    counts = materialize(hotel_tag_counts(reviews)) if counts is None else counts
+    popular = top_k(tag_totals(counts), [F.desc("occurrences"), F.asc("tag")], top_overall).select("tag")
+    of_popular = counts.join(F.broadcast(popular), "tag", "left_semi")
+    ranked = top_within(of_popular, ["hotel_address"], [F.desc("occurrences"), F.asc("tag")], per_hotel)
     return ranked.select("hotel_address", "tag", "occurrences", "rank")
 
 
-def hotel_tag_profile_lists(reviews: DataFrame, top_overall: int = 10, per_hotel: int = 5) -> DataFrame:
+def hotel_tag_profile_lists(reviews: DataFrame, top_overall: int = 10, per_hotel: int = 5,
+                            counts: DataFrame | None = None) -> DataFrame:
     """Every hotel address (null included) with its ranked profile tags, empty when it has none."""
     lists = ordered_list(["hotel_address"], "rank", ["tag"], "tags",
-                         hotel_tag_profiles(reviews, top_overall, per_hotel))
+                         hotel_tag_profiles(reviews, top_overall, per_hotel, counts))
     every = reviews.select("hotel_address").distinct()
     joined = null_safe_join(every, lists, ["hotel_address"], "left")
     return joined.select("hotel_address", F.coalesce("tags", F.array().cast("array<string>")).alias("tags"))

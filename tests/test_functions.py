@@ -131,7 +131,10 @@ def test_broadcast_only_behind_a_size_check(spark):
         assert "BroadcastHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
         refused = big.join(broadcast_if_small(small, max_rows=9), "k")
         assert "BroadcastHashJoin" not in refused._jdf.queryExecution().executedPlan().toString()
-        assert kept.count() == refused.count() == 10
+        wide = small.withColumn("text", F.repeat(F.lit("x"), 1000))
+        heavy = big.join(broadcast_if_small(wide, max_rows=10, max_bytes=10_000), "k")
+        assert "BroadcastHashJoin" not in heavy._jdf.queryExecution().executedPlan().toString()
+        assert kept.count() == refused.count() == heavy.count() == 10
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
