@@ -26,6 +26,9 @@ WEIGHTS = {
     "domain": {"crawl": 0.6, "curated": 0.4},
     "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
 }
+# What all nodes of a family that the weights of their level do not name share, as a part of the
+# stated weights. Documents without a language or in a rare one are thus read as well.
+OTHER = 0.05
 MAX_EPOCHS = 4
 SEED = 17
 
@@ -40,12 +43,20 @@ def domain_of(source: Column, curated: Sequence[str] = CURATED) -> Column:
 
 
 def _weight(level: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
-    """The stated weight of a node, 1 where its level has none, and 0 where only others are stated."""
+    """The stated weight of a node, 1 where its level has none, and null where only others are stated."""
     stated = weights.get(level)
     if not stated:
         return F.lit(1.0)
     table = F.create_map(*[F.lit(x) for pair in stated.items() for x in pair])
-    return F.coalesce(F.try_element_at(table, F.coalesce(level, F.lit(""))), F.lit(0.0)).cast("double")
+    return F.try_element_at(table, F.coalesce(level, F.lit(""))).cast("double")
+
+
+def _family_weight(level: str, weights: Mapping[str, Mapping[str, float]], family: Sequence[str]) -> Column:
+    """The weight of a node among its family, in which all nodes without a stated one share ``OTHER``."""
+    weight = _weight(level, weights)
+    unnamed = F.count_if(weight.isNull()).over(Window.partitionBy(*family))
+    other = OTHER * (sum(weights.get(level, {}).values()) or 1.0)
+    return F.coalesce(weight, F.lit(other) / unnamed)
 
 
 def share_budget(nodes: DataFrame, family: Sequence[str], weight: Column) -> DataFrame:
@@ -75,12 +86,12 @@ def leaf_budgets(leaves: DataFrame, budget: float, weights: Mapping[str, Mapping
                  max_epochs: int) -> DataFrame:
     """The tokens each leaf gets, from its ``tokens`` and the budget of the whole tree.
 
-    A node can use at most what the leaves below it with a positive weight hold in
-    ``max_epochs`` epochs.
+    A node can use at most what the leaves below it hold in ``max_epochs`` epochs, without
+    those that a stated weight of 0 leaves out.
     """
     usable = F.lit(1.0)
     for level in LEVELS:
-        usable = F.when(_weight(level, weights) > 0, usable).otherwise(0.0)
+        usable = F.when(_weight(level, weights) <= 0, 0.0).otherwise(usable)
     nodes = leaves.withColumns({"_own": F.col("tokens") * max_epochs * usable, "_root": F.lit(0),
                                 "_budget": F.lit(float(budget))})
     for depth, level in enumerate(LEVELS):
@@ -88,7 +99,7 @@ def leaf_budgets(leaves: DataFrame, budget: float, weights: Mapping[str, Mapping
         parents = nodes.groupBy(*path).agg(F.sum("_own").alias("_capacity"), F.first("_budget").alias("_parent"))
         for missing in LEVELS[depth + 1:]:
             parents = parents.withColumn(missing, F.lit(None).cast("string"))
-        shares = share_budget(parents, path[:-1], _weight(level, weights))
+        shares = share_budget(parents, path[:-1], _family_weight(level, weights, path[:-1]))
         same = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in path]
         nodes = (nodes.drop("_budget").alias("n").join(shares.select(*path, "_budget").alias("s"), same)
                  .select("n.*", "s._budget"))
@@ -107,8 +118,8 @@ def mix_sources(docs: DataFrame, share: float = 1.0, weights: Mapping[str, Mappi
     and ``domain``, ``tokens``, ``epoch`` (from 0) and ``order_key``, by which the documents
     of an epoch are ordered. A leaf's last epoch ends before the first document that would
     exceed the budget. A null language or source is a node of its own, named by the empty
-    string. Rows alike in id and text are taken or left together. A node that the weights of
-    its level leave out gets nothing.
+    string. Rows alike in id and text are taken or left together. Nodes that the weights of
+    their level do not name share the weight ``OTHER``; a stated weight of 0 leaves a node out.
     """
     added = {"domain", "tokens", "epoch", "order_key"}
     docs = docs.drop(*added)

@@ -137,6 +137,20 @@ def test_mix_reads_whole_epochs_and_a_prefix(spark, odd_documents, no_documents)
     assert mixing.mix_sources(no_documents).count() == 0
 
 
+def test_unnamed_languages_share_a_weight(spark):
+    leaves = spark.createDataFrame(
+        [("a", lang, "s", 1000) for lang in ("en", "de", "", "nl", "xx")], "domain string, lang string, source string, tokens long")
+    found = {r.lang: r.budget for r in mixing.leaf_budgets(leaves, 1050, {"lang": {"en": 3, "de": 1, "xx": 0}}, 1).collect()}
+    assert found == {"en": 750, "de": 250, "": 25, "nl": 25, "xx": 0}
+
+
+def test_documents_without_a_language_are_mixed_in(spark):
+    docs = spark.range(2000).selectExpr("id as doc_id", "repeat('w ', 10) as text", "'src9' as source",
+                                        "case when id < 100 then null when id < 200 then 'nl' else 'en' end as lang")
+    read = mixing.mix_sources(docs, max_epochs=1).groupBy("lang").count().collect()
+    assert {r.lang: r["count"] for r in read} == {None: 100, "nl": 100, "en": 1800}
+
+
 def test_neighbours_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CANDIDATE_ROWS", 100)
     chance = np.random.default_rng(2)
