@@ -97,8 +97,10 @@ def text_blocks(html: str) -> list[TextBlock]:
         if not tag:
             continue
         if not ends and tag in SILENT_TAGS - {"head"}:
-            end = _END[tag].search(html, at)
-            at = end.end() if end else len(html)
+            # Of these elements only svg can close itself.
+            if tag != "svg" or not attributes.endswith("/"):
+                end = _END[tag].search(html, at)
+                at = end.end() if end else len(html)
             continue
         if tag in BLOCK_TAGS:
             finish()

@@ -90,6 +90,11 @@ def test_main_text_of_pages(spark):
     assert found[2] == found[3] == ("", 0)
 
 
+def test_text_after_a_self_closed_drawing_is_read():
+    page = '<p>One</p><svg class="icon"/><p>two</p><SVG /><p>three</p><svg><text>no</text></svg><script src="x"/>no</script>four'
+    assert [b.text for b in html_text.text_blocks(page)] == ["One", "two", "three", "four"]
+
+
 def test_network_learns_its_labels():
     chance = np.random.default_rng(1)
     pages = [chance.normal(size=(n, html_text.INPUT)).astype(np.float32) for n in (1, 4, 3)]
