@@ -34,7 +34,7 @@ class Block(NamedTuple):
     starts: np.ndarray
     lengths: np.ndarray
     items: np.ndarray
-    names: list[str]
+    names: list[str | None]
 
 
 class Matches(NamedTuple):
@@ -134,9 +134,10 @@ def match_texts(texts: pa.Array, block: Block) -> Matches:
         ends = np.concatenate([begins[1:], [len(place)]]) - 1 if len(place) else begins
         for i, size, name, at in zip(text[begins], place[ends] - place[begins] + length[ends], item[begins],
                                      place[begins]):
-            items[i].add(block.names[name])
+            if block.names[name] is not None:
+                items[i].add(block.names[name])
             longest[i] = max(longest[i], (int(size), block.names[name], int(at - words.first[i])),
-                             key=lambda m: (m[0], -m[2]))
+                             key=lambda m: (m[0], m[1] is not None, -m[2]))
         found.items.extend(items)
         found.longest.extend(longest)
     return found
@@ -156,12 +157,12 @@ def benchmark_block(items: pa.Table) -> Block:
         words.append(found.hashes)
         size += len(found.hashes)
     join = [np.concatenate([np.zeros(0, np.int64), *x]) for x in (starts, lengths, owners)]
-    return Block(np.concatenate(words), *join, [str(x) for x in items["item_id"].to_pylist()])
+    return Block(np.concatenate(words), *join, [None if x is None else str(x) for x in items["item_id"].to_pylist()])
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[Block]:
     """The benchmark in blocks of about ``BLOCK_BYTES``, so the driver never holds more than one."""
-    items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text")
+    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = size // BLOCK_BYTES + 1
     for number in range(count):
@@ -180,7 +181,7 @@ def _with_state(batch: pa.RecordBatch, found: Matches) -> Matches:
         found.hit[i] = found.hit[i] | np.unpackbits(np.frombuffer(bits, np.uint8), count=len(found.hit[i])).astype(bool)
         found.items[i].update(state["_items"][i])
         before = (state["_longest_words"][i], state["_longest_item"][i], state["_longest_at"][i])
-        found.longest[i] = max(before, found.longest[i], key=lambda m: m[0])
+        found.longest[i] = max(before, found.longest[i], key=lambda m: (m[0], m[1] is not None))
     return found
 
 
@@ -234,7 +235,7 @@ def _contaminated(found: Matches) -> np.ndarray:
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with all their columns.
 
-    A null text has no words and stays. Items without text or id are not looked for.
+    A null text has no words and stays. Items without text are not looked for.
     """
     docs = docs.select(*[c for c in docs.columns if not c.startswith("_")])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
@@ -245,7 +246,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """What every document shares with the benchmark: words hit, items, and the longest match.
 
     ``longest_at`` counts the words before the longest match; it and ``longest_item`` are null
-    where nothing matches.
+    where nothing matches. An item without id counts for the words hit and the longest match,
+    but has no name to be listed by.
     """
     def rows(batch: pa.RecordBatch, found: Matches) -> pa.RecordBatch:
         size, item, at = zip(*found.longest) if found.longest else ((), (), ())

@@ -121,6 +121,15 @@ def test_benchmark_overlap_matches_brute_force(spark, monkeypatch):
     assert clean == {d for d, (words, hit, _) in wanted.items() if not (hit and 20 * hit >= words)}
 
 
+def test_items_without_id_are_searched_for(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "e f g h"), (3, "x y")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "b c d"), (None, "f g"), (7, "f g")], "item_id long, text string")
+    rows = decontaminate.benchmark_overlap(docs, benchmark).orderBy("doc_id").collect()
+    assert [(r.n_hit, r["items"], r.contaminated, r.longest_words, r.longest_item, r.longest_at) for r in rows] == [
+        (3, [], True, 3, None, 1), (2, ["7"], True, 2, "7", 1), (0, [], False, 0, None, None)]
+    assert [r.doc_id for r in decontaminate.remove_contaminated(docs, benchmark).collect()] == [3]
+
+
 def test_longest_match_has_its_place(spark):
     item = " ".join(f"q{i}" for i in range(30))
     docs = spark.createDataFrame([(1, f"a b c {item} d"), (2, f"a {item.split('q20')[0]}")], "doc_id long, text string")
