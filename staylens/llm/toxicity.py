@@ -112,7 +112,11 @@ def train(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
         yield pa.RecordBatch.from_pydict(
             {"features": [features.tobytes()], "weights": [weights.tobytes()], "bias": [bias]})
 
-    model = labelled.select("text", F.col("toxic").cast("int")).coalesce(1).mapInArrow(run, MODEL).first()
+    # Only the drawn texts move to the one task; they are found by many. Their order is set, as sums depend on it.
+    gathered = labelled.select("text", F.col("toxic").cast("int")).repartition(1).sortWithinPartitions("text", "toxic")
+    model = gathered.mapInArrow(run, MODEL).first()
+    if model is None:  # without any text there is no task either
+        return fit(pa.array([], pa.large_string()), np.zeros(0))
     return np.frombuffer(model["features"], np.int64), np.frombuffer(model["weights"]), model["bias"]
 
 

@@ -6,6 +6,8 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from staylens.llm import decontaminate, ngram_join, quality, toxicity
 from staylens.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, chunks, ngrams, split_words
@@ -199,6 +201,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([r.predicted == rows[r.doc_id][2] for r in scored]) > 0.98
 
 
+def test_training_texts_are_found_by_many_tasks(spark):
+    # Each text names the task that made it, so only texts of several tasks can be told apart.
+    text = F.udf(lambda _: ("morning", "evening", "sunlight", "thunder")[TaskContext.get().partitionId()])
+    toxic = F.udf(lambda i: int(i >= 300), "int")
+    labelled = spark.range(0, 400, 1, 4).select(text("id").alias("text"), toxic("id").alias("toxic"))
+    features, _, _ = toxicity.train(labelled)
+    assert len(features)
+
+
 def test_toxicity_of_odd_rows(odd_documents, no_documents, labels):
     scored = toxicity.score_documents(odd_documents, labels)
     assert scored.where("score between 0 and 1").count() == 10
