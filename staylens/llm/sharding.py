@@ -18,7 +18,7 @@ from staylens.llm.storage import settle
 SHARDS = 40
 BUNDLES_PER_SHARD = 256
 LARGE = 1 / 16  # a group above this part of a shard's fair share is packed on its own
-SPLIT = 1 / 2  # a group above this part is split into pieces no larger
+PIECE = 1 / 2  # a group above a whole fair share is split into pieces of about this part at most
 OVERHEAD_BYTES = 16  # framing of a stored document
 NUMBERED_TOGETHER = 64  # parts of a shard whose rows are numbered by separate tasks
 
@@ -68,7 +68,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, text: str = "text", doc
     # At most 3 * shards / LARGE groups can be this large, however many rows there are.
     large = settle(sized.groupBy("_group").agg(*[F.sum(s).alias(s) for s in SIZES])
                    .where(share > LARGE)
-                   .select("_group", F.ceil(share / SPLIT).alias("_pieces")),
+                   .select("_group", F.when(share > 1, F.ceil(share / PIECE)).otherwise(1).alias("_pieces")),
                    "large-groups")
 
     def bundled(df: DataFrame) -> DataFrame:

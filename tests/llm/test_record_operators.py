@@ -122,6 +122,13 @@ def test_shards_are_level_and_gapless(spark, odd_documents, no_documents):
     assert sharding.assign_shards(no_documents).count() == 0
 
 
+def test_copies_that_fit_into_a_shard_stay_together(spark):
+    docs = spark.range(4016).selectExpr(
+        "id as doc_id", "if(id < 16, repeat(char(97 + int(id / 2)), 2500), concat(id, repeat('-', 50))) as text")
+    shards = {r.doc_id: r.shard for r in sharding.assign_shards(docs).where("doc_id < 16").collect()}
+    assert all(shards[i] == shards[i + 1] for i in range(0, 16, 2))
+
+
 def test_budget_passes_from_sibling_to_sibling(spark):
     leaves = spark.createDataFrame(
         [("a", "en", "s1", 10), ("a", "en", "s2", 1000), ("a", "de", "s1", 1000), ("b", "en", "s1", 20)],
