@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.llm import decontaminate, html_text, mixing, neighbours, ngram_join, quality, sharding, toxicity, warc
+from staylens.llm import (decontaminate, html_text, mixing, neighbours, ngram_join, quality, ranked_search, secret_scan,
+                          sharding, token_links, toxicity, warc)
 from staylens.sources.tables import read_table
 
 
@@ -53,3 +54,19 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in every document, by known forms and by strings near sensitive words that look like no name."""
+    return secret_scan.secret_report(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents closest to each benchmark item by the terms they share."""
+    return ranked_search.rank_documents(read_table(spark, tables_dir, "documents"),
+                                        read_table(spark, tables_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are in all."""
+    return token_links.align_documents(read_table(spark, tables_dir, "documents"), token_links.read_tokenizers())
