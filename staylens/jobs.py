@@ -8,9 +8,10 @@ collect, show or write it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staylens.plans import (approx, clusters, hotels, keywords, merge, prediction, publish, quality, scorecards, scores,
-                            tags)
+from staylens.plans import (approx, clusters, hotels, intervals, keywords, matching, merge, prediction, publish, quality,
+                            score_history, scorecard_updates, scorecards, scores, tags)
 from staylens.session import fresh_folder
 from staylens.sources.tables import read_batches, read_directory, read_reviews, read_terms
 
@@ -292,11 +293,42 @@ def refresh_hotel_scorecards_job(spark: SparkSession, tables_dir: str) -> DataFr
                                                read_terms(spark, tables_dir), fresh_folder(spark, "scorecards"))
 
 
+def updated_scorecards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build a new scorecard table from all but the newest month of files, then update it with that month."""
+    lines, terms, table_dir = _reviews(spark, tables_dir), read_terms(spark, tables_dir), fresh_folder(spark, "scorecard-table")
+    newest = lines.select(F.add_months(F.max("loaded_at"), -1).cast("timestamp")).first()[0]
+    for part in (F.col("loaded_at") < F.lit(newest), F.col("loaded_at") >= F.lit(newest)):
+        scorecard_updates.update_scorecards(lines.where(part), terms, table_dir)
+    return scorecard_updates.read_scorecards(spark, read_directory(spark, tables_dir), table_dir)
+
+
 def predict_reviewer_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict recent scores; the model and its errors go to a new folder under the shared one."""
     return prediction.predict_reviewer_scores(_reviews(spark, tables_dir), fresh_folder(spark, "score-model"))
 
 
+# Further looks at hotels and guests
+
+def address_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.address_matches(_reviews(spark, tables_dir), read_directory(spark, tables_dir))
+
+
+def score_shifts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return score_history.score_shifts(_reviews(spark, tables_dir))
+
+
+def score_at_writing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return score_history.score_at_writing(_reviews(spark, tables_dir))
+
+
+def tag_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.tag_sets(_reviews(spark, tables_dir))
+
+
+def mean_score_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intervals.mean_score_intervals(_reviews(spark, tables_dir))
+
+
 # Publishing
 
 def publish_analyses_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.address import hotel_country
 from staylens.operators.clustering import fit_centers, nearest_center
+from staylens.operators.ranking import materialize
 
 TIERS = ("bad", "intermediate", "good")
 EARTH_RADIUS_KM = 6371.0
@@ -171,7 +172,11 @@ def hotel_tier_shares_by_listed_country(directory: DataFrame, centers: Sequence[
 
 def fit_tier_centers(reviews: DataFrame, seed: int = 100, max_iter: int = 20, tol: float = 1e-4):
     """Converged k-means centers of hotel scores (ascending) and the hotels nearest each."""
-    hotels = distinct_hotels(reviews).where(F.col("average_score").isNotNull())
+    return fit_hotel_centers(distinct_hotels(reviews).where(F.col("average_score").isNotNull()), seed, max_iter, tol)
+
+
+def fit_hotel_centers(hotels: DataFrame, seed: int, max_iter: int, tol: float):
+    """The same for a table of hotels that all have a score."""
     centers, sizes = fit_centers(hotels, ["average_score"], len(TIERS), seed, max_iter, tol)
     if len(centers) != len(TIERS):
         raise ValueError(f"k-means returned {len(centers)} centers for {len(TIERS)} tiers")
@@ -187,9 +192,13 @@ def hotel_tier_centers(reviews: DataFrame, seed: int = 100, max_iter: int = 20,
 
 def hotel_tier_shares(reviews: DataFrame, seed: int = 100, max_iter: int = 20, tol: float = 1e-4,
                       require_all_tiers: bool = True, directory: DataFrame | None = None) -> DataFrame:
-    """Fit score tiers on all hotels, then each country's percentage of hotels per tier."""
-    centers, _ = fit_tier_centers(reviews, seed, max_iter, tol)
-    return hotel_tier_shares_fixed(reviews, centers, require_all_tiers, directory)
+    """Fit score tiers on all hotels, then each country's percentage of hotels per tier.
+
+    The table of hotels is built once, in one pass over the reviews, and serves both.
+    """
+    hotels = materialize(with_country(distinct_hotels(reviews), directory).where(F.col("average_score").isNotNull()))
+    centers, _ = fit_hotel_centers(hotels, seed, max_iter, tol)
+    return tier_shares(hotels.select("country", tier_of("average_score", centers).alias("tier")), require_all_tiers)
 
 
 _COUNTRY = """CASE WHEN regexp_full_match(hotel_address, ' +') THEN ' '

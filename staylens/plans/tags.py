@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,20 @@ def tag_totals(per_hotel: DataFrame) -> DataFrame:
     return per_hotel.groupBy("tag").agg(F.sum("occurrences").alias("occurrences"))
 
 
+def tag_sets(reviews: DataFrame, min_share: float = 0.01, min_size: int = 3) -> DataFrame:
+    """Sets of at least ``min_size`` tags that at least ``min_share`` of all rows carry together.
+
+    Frequent sets are grown from frequent tags (FP-growth), so rare tags never form sets. A row
+    without tags counts among all rows.
+    """
+    total = reviews.count()
+    rows = reviews.select(F.array_distinct(F.coalesce(row_tags(), F.array().cast("array<string>"))).alias("items"))
+    found = FPGrowth(itemsCol="items", minSupport=min_share).fit(rows).freqItemsets
+    return found.where(F.size("items") >= min_size).select(
+        F.array_join(F.array_sort("items"), ",").alias("tags"), F.size("items").alias("size"),
+        F.col("freq").alias("reviews"), (F.col("freq") / total).alias("share"))
+
+
 def top_tags(reviews: DataFrame, k: int = 15, counts: DataFrame | None = None) -> DataFrame:
     """The ``k`` most frequent tags, ties by tag ascending, ranked 1..k.
 

@@ -9,6 +9,8 @@ afterwards by name.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +52,8 @@ KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "
 
 
 def header_columns(header_line: str) -> list[str]:
-    return [h.strip() for h in header_line.split(",")]
+    """The names in a header line, which may be quoted like any other CSV field."""
+    return [h.strip() for h in next(csv.reader([header_line], skipinitialspace=True), [])]
 
 
 def read_csv_strings(spark: SparkSession, paths: str | list[str], header_line: str | None = None,

@@ -6,7 +6,8 @@ one distributed CSV scan whose schema is built from that header, so columns bind
 even when senders order them differently. Every value is read as text (padding kept),
 then typed by name. A line whose field does not parse, or that the CSV parser could not
 split into the header's fields, goes to quarantine with its file and the reason; so do
-all lines of a file whose header names other columns than the manifest.
+all lines of a file whose header names other columns than the manifest. A layout without any
+known column stops the run before anything is written.
 
 Runs are restartable without deleting anything. Under the output folder:
 
@@ -166,6 +167,8 @@ def ingest_review_files(spark: SparkSession, landing_root: str, manifest: DataFr
         own = headers[r["_file"]] or r["header_line"]
         known = sorted(header_columns(own)) == sorted(header_columns(r["header_line"]))
         layouts.setdefault((own if known else r["header_line"], known), []).append(r["_file"])
+    if unknown := [paths[0] for (header, _), paths in layouts.items() if not HEADER_NAMES.keys() & set(header_columns(header))]:
+        raise ValueError(f"no known column in the header of {unknown[0]}")
     parts = []
     for (header, known), paths in sorted(layouts.items()):
         columns = [HEADER_NAMES.get(h, h) for h in header_columns(header)]

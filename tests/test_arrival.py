@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from staylens.plans.merge import merge_review_batches
@@ -52,3 +53,23 @@ def test_columns_bind_by_the_header_a_file_has(spark, tmp_path):
     assert list(map(tuple, rows.collect())) == [("Alfa", " Italy ")]
     held = ingest.read_quarantine(spark, out).groupBy("file_name").count().collect()
     assert sorted(map(tuple, held)) == [("foreign.csv", 2), ("headless.csv", 2)]
+
+
+def test_quoted_headers_bind_in_file_and_manifest(spark, tmp_path):
+    # Made-up files: names quoted in the file, in the manifest, or in both; one holds a comma.
+    plain, quoted = "Hotel_Name,Reviewer_Score", '"Hotel_Name","Reviewer_Score"'
+    for i, header in enumerate((quoted, plain, quoted)):
+        (tmp_path / f"{i}.csv").write_text(f'{header}\n"Hotel, {i}",8.0\n')
+    manifest = spark.createDataFrame([(i, f"{i}.csv", header, dt.datetime(2024, 1, 1)) for i, header in enumerate((plain, quoted, quoted))],
+                                     "batch_id long, file_name string, header_line string, landed_at timestamp")
+    rows = ingest.ingest_review_files(spark, str(tmp_path), manifest, str(tmp_path / "out"))
+    assert sorted(map(tuple, rows.select("hotel_name", "reviewer_score").collect())) == [(f"Hotel, {i}", 8.0) for i in range(3)]
+
+
+def test_a_header_without_known_columns_stops_the_run(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Name;Score\nAlfa;8.0\n")
+    manifest = spark.createDataFrame([(1, "a.csv", "Name;Score", dt.datetime(2024, 1, 1))],
+                                     "batch_id long, file_name string, header_line string, landed_at timestamp")
+    with pytest.raises(ValueError, match="no known column in the header of .*a.csv"):
+        ingest.ingest_review_files(spark, str(tmp_path), manifest, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
