@@ -9,7 +9,7 @@ network is small, runs on numpy, and is trained on invented pages when a job sta
 from __future__ import annotations
 
 import re
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from staylens.llm.html_layouts import MARK, PageMaker
+from staylens.llm.html_layouts import MARK, PageMaker, known_names, name_parts
 from staylens.llm.words import WHITE_SPACE, chunks, split_words
 
 # Elements that begin a new block of text.
@@ -38,11 +38,15 @@ _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'
 _HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
 _END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in SILENT_TAGS}
 
-PATH_SIZE, WORD_SIZE, MEASURES = 192, 24, 4
+# What a block's path tells: its tags, the names that invented pages use, and whether it is hidden.
+# Other names, such as generated ones, say nothing.
+PATH_NAMES = {name: i for i, name in enumerate(sorted({f"<{tag}>" for tag in BLOCK_TAGS} | known_names() | {"hidden"}))}
+PATH_SIZE, WORD_SIZE, MEASURES = len(PATH_NAMES), 24, 4
 INPUT = PATH_SIZE + WORD_SIZE + MEASURES
 HIDDEN = 20
 TRAINING_PAGES = 1500
 PAGES_TOGETHER = 512
+STEPS_TOGETHER = 1 << 15  # steps of padded sequences that are read at once; a longer page is read alone
 
 
 class TextBlock(NamedTuple):
@@ -55,19 +59,23 @@ class TextBlock(NamedTuple):
 def _places(tag: str, attributes: str) -> tuple[int, ...]:
     """Where the names of an element stand in the input vector: its tag and the parts of class, id and role."""
     names = {f"<{tag}>"}
-    for _, *values in _NAMES.findall(attributes):
-        names |= {n for n in re.split(r"[^a-z]+", "".join(values).lower()) if n}
+    if tag not in ("html", "body"):  # their names describe the whole page
+        for _, *values in _NAMES.findall(attributes):
+            names |= name_parts("".join(values))
     if _HIDDEN.search(attributes):
         names.add("hidden")
-    return tuple(sorted(zlib.crc32(n.encode("utf-8")) % PATH_SIZE for n in names))
+    return tuple(sorted(PATH_NAMES[n] for n in names if n in PATH_NAMES))
 
 
 def text_blocks(html: str) -> list[TextBlock]:
     """The text blocks of a page in order, with references decoded and white space made one space.
 
-    Line breaks and inline elements do not end a block. Unclosed and stray tags are tolerated.
+    Line breaks and inline elements do not end a block. Unclosed and stray tags are tolerated. The
+    time taken grows with the length of the page, however deep its elements are nested.
     """
     blocks: list[TextBlock] = []
+    opened: Counter[str] = Counter()  # elements by tag
+    named: Counter[int] = Counter()  # elements by place of a name
     stack: list[tuple[str, tuple[int, ...]]] = []
     pieces: list[str] = []
     linked = at = 0
@@ -76,21 +84,28 @@ def text_blocks(html: str) -> list[TextBlock]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            blocks.append(TextBlock(text, frozenset(p for _, places in stack for p in places), linked))
+            blocks.append(TextBlock(text, frozenset(named), linked))
         pieces.clear()
         linked = 0
 
+    def leave() -> str:
+        tag, places = stack.pop()
+        opened[tag] -= 1
+        for place in places:
+            named[place] -= 1
+            if not named[place]:
+                del named[place]
+        return tag
+
     def close(tag: str) -> None:
-        for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth][0] == tag:
-                del stack[depth:]
-                return
+        while opened[tag] and leave() != tag:
+            pass
 
     while (token := _TOKEN.search(html, at)) is not None:
         if token.start() > at:
             piece = unescape(html[at:token.start()])
             pieces.append(piece)
-            if any(tag == "a" for tag, _ in stack):
+            if opened["a"]:
                 linked += len(piece)
         at = token.end()
         ends, tag, attributes = token[1], (token[2] or "").lower(), token[3]
@@ -109,11 +124,13 @@ def text_blocks(html: str) -> list[TextBlock]:
         if ends:
             close(tag)
         elif tag not in VOID_TAGS:
-            if tag in _CLOSES_P and any(t == "p" for t, _ in stack):
+            if tag in _CLOSES_P:
                 close("p")
-            elif tag in ("li", "option", "td", "tr", "dd", "dt") and stack and stack[-1][0] == tag:
-                stack.pop()
+            if tag in ("li", "option", "td", "tr", "dd", "dt") and stack and stack[-1][0] == tag:
+                leave()
             stack.append((tag, _places(tag, attributes.strip())))
+            opened[tag] += 1
+            named.update(stack[-1][1])
     pieces.append(unescape(html[at:]))
     finish()
     return blocks
@@ -258,20 +275,24 @@ def main_texts(pages: list[str], labeller: Labeller) -> list[str]:
     """The main text of each page: its blocks that the network accepts, one on a line."""
     found = [text_blocks(page) for page in pages]
     texts = [""] * len(pages)
-    order = sorted((i for i, blocks in enumerate(found) if blocks), key=lambda i: len(found[i]))
-    for begin in range(0, len(order), 128):
-        group = order[begin:begin + 128]
-        vectors = block_vectors([b for i in group for b in found[i]])
-        ends = np.cumsum([len(found[i]) for i in group])[:-1]
-        for i, odds in zip(group, labeller.log_odds(np.split(vectors, ends))):
-            texts[i] = "\n".join(b.text for b, o in zip(found[i], odds) if o > 0)
+    group: list[int] = []
+    for i in [*sorted((i for i, blocks in enumerate(found) if blocks), key=lambda i: len(found[i])), None]:
+        if group and (i is None or (len(group) + 1) * len(found[i]) > STEPS_TOGETHER):
+            vectors = block_vectors([b for j in group for b in found[j]])
+            ends = np.cumsum([len(found[j]) for j in group])[:-1]
+            for j, odds in zip(group, labeller.log_odds(np.split(vectors, ends))):
+                texts[j] = "\n".join(b.text for b, o in zip(found[j], odds) if o > 0)
+            group = []
+        if i is not None:
+            group.append(i)
     return texts
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of every page (page_id, url, html) and its length in characters.
 
-    A page without html or without main text gets an empty text.
+    A page without html or without main text gets an empty text. Very long pages are read whole,
+    each on its own.
     """
     labeller = trained_labeller()
 
