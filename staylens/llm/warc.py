@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 from staylens.llm.storage import settle
 from staylens.session import fresh_folder
+from staylens.sources.files import qualified
 
 READ_BYTES = 1 << 16
 ARCHIVE_BYTES = 1 << 28  # a task starts a new archive once the last has this many bytes
 
+PAGE_RECORDS = ("response", "revisit", "resource")
+
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _IDS = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the name space of URLs
 
@@ -37,8 +40,8 @@ def base32(digest: bytes) -> str:
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a file or folder that all executors can reach."""
-    if uri.startswith("file:") or "://" not in uri:
+    """The file system and path of a file or folder, with its scheme, that all executors can reach."""
+    if uri.startswith("file:"):
         return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
@@ -100,6 +103,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64())],
             names=["archive", "records", "bytes"])
 
+    folder = qualified(pages.sparkSession, folder)
     store, root = locate(folder)
     store.create_dir(root, recursive=True)
     return settle(pages.select("page_id", "url", "html", "refers_to").mapInArrow(write, MANIFEST), "archives")
@@ -159,25 +163,34 @@ def _header(reader: MemberReader) -> tuple[dict[str, str], int]:
     fields, size = {}, 2
     while line := reader.line():
         size += len(line) + 2
-        name, _, value = line.decode("utf-8").partition(":")
+        name, _, value = line.decode("utf-8", "replace").partition(":")
         fields[name.strip().lower()] = value.strip()
     return fields, size
 
 
+def _agrees(stated: str | None, digest: bytes) -> bool:
+    """Whether a stated digest is right; one that is missing or of another kind than SHA-1 in base 32 is not checked."""
+    kind, _, value = (stated or "").partition(":")
+    return kind.lower() != "sha1" or len(value) != 32 or value.upper() == base32(digest)
+
+
 def read_records(stream) -> Iterator[tuple]:
-    """The records of one archive in order, as ``RECORDS`` lists their fields.
+    """The captured pages of one archive in order, as ``RECORDS`` lists their fields.
 
+    Records about the archive or the capture, such as ``warcinfo`` and ``request``, are passed over.
     The block is framed by its content length and never held whole. ``verified`` says whether
-    the block, and the payload where there is one, have the digests that the record states.
+    the block, and the payload where there is one, have the digests and the length that the
+    record states. What archives of other makers leave out is taken from the payload, or null.
     """
     reader = MemberReader(stream)
     while reader.next_member():
         if not reader.line().startswith(b"WARC/"):
             raise ValueError("a record does not begin with a WARC version")
         fields, _ = _header(reader)
-        length = int(fields["content-length"])
-        block, payload, size, head, in_payload = hashlib.sha1(), hashlib.sha1(), 0, b"", False
-        for piece in reader.take(length):
+        kind = fields["warc-type"]
+        in_payload = not fields.get("content-type", "").lower().startswith("application/http")
+        block, payload, size, head = hashlib.sha1(), hashlib.sha1(), 0, b""
+        for piece in reader.take(int(fields["content-length"])):
             block.update(piece)
             if not in_payload:
                 head += piece
@@ -189,20 +202,23 @@ def read_records(stream) -> Iterator[tuple]:
             size += len(piece)
         if b"".join(reader.take(4)) != b"\r\n\r\n":
             raise ValueError("a record does not end with two line ends")
+        if kind not in PAGE_RECORDS:
+            continue
         http = {name.strip().lower(): value.strip() for name, _, value in
-                (line.partition(":") for line in head.decode("utf-8").split("\r\n")[1:])}
-        stated = fields["warc-payload-digest"].removeprefix("sha1:")
-        kind = fields["warc-type"]
-        verified = fields["warc-block-digest"].removeprefix("sha1:") == base32(block.digest())
-        if kind == "response":
-            verified &= stated == base32(payload.digest()) and size == int(http["content-length"])
+                (line.partition(":") for line in head.decode("latin-1").split("\r\n")[1:])}
+        length, stated = http.get("content-length", ""), fields.get("warc-payload-digest")
+        length = int(length) if length.isdigit() else None
+        verified = _agrees(fields.get("warc-block-digest"), block.digest())
+        if kind != "revisit":
+            verified &= _agrees(stated, payload.digest()) and length in (None, size)
+            length, stated = size, stated or base32(payload.digest())
         page, original = fields.get("page-id"), fields.get("refers-to-page-id")
-        yield (page and int(page), fields["warc-target-uri"], int(http["content-length"]), stated, kind,
-               original and int(original), verified)
+        yield (page and int(page), fields.get("warc-target-uri", "").strip("<>") or None, length,
+               stated and stated.rpartition(":")[2], kind, original and int(original), verified)
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Read the archives that ``archives`` lists, each from its start to its end in one task."""
+    """Read the archives that ``archives`` lists, each from its start to its end, many at a time."""
     names = [field.split()[0] for field in RECORDS.split(", ")]
     types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.bool_()]
 
@@ -220,7 +236,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield _batch(rows, names, types)
 
-    return archives.select("archive").repartition("archive").mapInArrow(read, RECORDS)
+    # With a number of its own, adaptive execution does not merge this short list into one task.
+    return archives.select("archive").repartition(max(1, archives.count()), "archive").mapInArrow(read, RECORDS)
 
 
 def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:

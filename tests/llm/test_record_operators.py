@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import os
+import random
 
 import numpy as np
 import pytest
@@ -64,6 +65,41 @@ def test_archives_give_back_every_page(spark):
     assert warc.archive_pages(empty).count() == 0
 
 
+def test_archives_of_other_makers_are_read():
+    # A made-up crawl: notes on the archive and the request, then pages without lengths or with other digests.
+    def record(kind, block, content="application/http; msgtype=response", more=""):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {content}\r\n{more}Content-Length: {len(block)}\r\n\r\n"
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    page = b"HTTP/1.1 200 OK\r\nX: \xe9\r\n\r\nhello"
+    archive = (record("warcinfo", b"software: other", "application/warc-fields") + record("request", b"GET / HTTP/1.1\r\n\r\n")
+               + record("response", page, more="WARC-Target-URI: <http://a/>\r\nWARC-Payload-Digest: sha256:00\r\n")
+               + record("resource", b"plain", "text/plain") + record("revisit", b"HTTP/1.1 200 OK\r\n\r\n")
+               + record("response", page, more=f"WARC-Payload-Digest: sha1:{'A' * 32}\r\n"))
+    found = list(warc.read_records(io.BytesIO(archive)))
+    digest = lambda payload: warc.base32(hashlib.sha1(payload).digest())
+    assert found == [(None, "http://a/", 5, "00", "response", None, True), (None, None, 5, digest(b"plain"), "resource", None, True),
+                     (None, None, None, None, "revisit", None, True), (None, None, 5, "A" * 32, "response", None, False)]
+
+
+def test_archives_are_read_by_several_tasks(spark):
+    pages = spark.range(40).selectExpr("id page_id", "'u' url", "cast(id as string) html").repartition(8)
+    found = warc.archive_pages(pages).withColumn("task", F.spark_partition_id())
+    assert found.select("task").distinct().count() > 2 and found.count() == 40
+
+
+def test_payloads_match_brute_force(spark):
+    chance = random.Random(7)
+    rows = [(i, "u", chance.choice(("a", "é" * 5, "", None, f"<p>{i % 9}</p>"))) for i in range(120)]
+    first = {}
+    for page_id, _, html in rows:
+        first.setdefault(html or "", page_id)
+    wanted = [(i, len((h or "").encode()), warc.base32(hashlib.sha1((h or "").encode()).digest()),
+               "response" if first[h or ""] == i else "revisit", None if first[h or ""] == i else first[h or ""]) for i, _, h in rows]
+    found = warc.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4))
+    assert sorted(map(tuple, found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect())) == wanted
+
+
 def test_damaged_records_are_noticed():
     record = warc._record(1, "u", b"payload", None)
     changed = io.BytesIO(gzip.compress(record.replace(b"payload", b"pAyload")))
