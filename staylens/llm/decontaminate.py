@@ -237,9 +237,11 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A null text has no words and stays. Items without text are not looked for.
     """
-    docs = docs.select(*[c for c in docs.columns if not c.startswith("_")])
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return _pass_over(docs, benchmark, schema, lambda batch, found: batch.filter(pa.array(~_contaminated(found))))
+    # Other names meanwhile, so that no column meets those a pass adds.
+    plain = docs.toDF(*["text" if c == "text" else f"column{i}" for i, c in enumerate(docs.columns)])
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema)
+    kept = _pass_over(plain, benchmark, schema, lambda batch, found: batch.filter(pa.array(~_contaminated(found))))
+    return kept.toDF(*docs.columns)
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

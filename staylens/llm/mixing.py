@@ -82,6 +82,15 @@ def share_budget(nodes: DataFrame, family: Sequence[str], weight: Column) -> Dat
             .drop("_weight", "_ratio", "_left", "_weights", "_short", "_level"))
 
 
+def budget_for_weights(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]]) -> float:
+    """The most tokens that can be read in one epoch with every domain at its weight."""
+    domains = leaves.groupBy("domain").agg(F.sum("tokens").alias("tokens")).withColumn("_root", F.lit(0))
+    weight = _family_weight("domain", weights, ["_root"])
+    shares = domains.where("tokens > 0").withColumn("_weight", weight).withColumn(
+        "_share", F.col("_weight") / F.sum("_weight").over(Window.partitionBy("_root")))
+    return shares.where("_share > 0").agg(F.min(F.col("tokens") / F.col("_share"))).first()[0] or 0.0
+
+
 def leaf_budgets(leaves: DataFrame, budget: float, weights: Mapping[str, Mapping[str, float]],
                  max_epochs: int) -> DataFrame:
     """The tokens each leaf gets, from its ``tokens`` and the budget of the whole tree.
@@ -110,43 +119,70 @@ def _order_key(epoch: Column, document: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), epoch.cast("int"), document).bitwiseAND(F.lit((1 << KEY_BITS) - 1))
 
 
-def mix_sources(docs: DataFrame, share: float = 1.0, weights: Mapping[str, Mapping[str, float]] = WEIGHTS,
-                max_epochs: int = MAX_EPOCHS, seed: int = SEED, domain: Column | None = None) -> DataFrame:
-    """Select documents for a budget of ``share`` times the tokens there are.
+def _readings(docs: DataFrame, share: float, weights: Mapping[str, Mapping[str, float]], max_epochs: int, seed: int,
+              domain: Column | None, for_weights: bool = False) -> DataFrame:
+    """A row for each epoch in which a document is read: its columns as ``document``, and those of the mix.
 
-    Returns a row for every epoch in which a document is read, with the columns of ``docs``
-    and ``domain``, ``tokens``, ``epoch`` (from 0) and ``order_key``, by which the documents
-    of an epoch are ordered. A leaf's last epoch ends before the first document that would
-    exceed the budget. A null language or source is a node of its own, named by the empty
-    string. Rows alike in id and text are taken or left together. Nodes that the weights of
-    their level do not name share the weight ``OTHER``; a stated weight of 0 leaves a node out.
+    With ``for_weights`` the budget is larger than ``share`` says where that still meets the weights.
     """
-    added = {"domain", "tokens", "epoch", "order_key"}
-    docs = docs.drop(*added)
     domain = domain_of(F.col("source")) if domain is None else domain
-    node = {"_domain": F.coalesce(domain, F.lit("")), "_lang": F.coalesce("lang", F.lit("")),
-            "_source": F.coalesce("source", F.lit(""))}
-    document = F.xxhash64("doc_id", "text")
-    counted = settle(docs.select(*[column.alias(name) for name, column in zip(LEVELS, node.values())],
-                                 document.alias("_document"), count_tokens(F.col("text")).alias("tokens")),
-                     "token-counts")
+    node = {"domain": F.coalesce(domain, F.lit("")), "lang": F.coalesce("lang", F.lit("")),
+            "source": F.coalesce("source", F.lit(""))}
+    packed = docs.select(*[column.alias(name) for name, column in node.items()], F.xxhash64("doc_id", "text").alias("_document"),
+                         count_tokens(F.col("text")).alias("tokens"), F.struct(*docs.columns).alias("document"))
+    counted = settle(packed.drop("document"), "token-counts")
     leaves = settle(counted.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")), "leaf-tokens")
-    total = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
-    budgets = leaf_budgets(leaves, total * share, weights, max_epochs)
+    budget = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0] * share
+    if for_weights:
+        budget = max(budget, budget_for_weights(leaves, weights))
+    budgets = leaf_budgets(leaves, budget, weights, max_epochs)
     epochs = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens"))).otherwise(0).cast("int")
     budgets = settle(budgets.withColumn("_epochs", epochs).withColumn(
         "_rest", F.col("budget") - F.col("_epochs") * F.col("tokens")).drop("tokens"), "leaf-budgets")
     last_epoch = (counted.join(budgets.where("_rest > 0").withColumnRenamed("_rest", "_limit"), list(LEVELS))
                   .withColumn("_key", _order_key(F.col("_epochs"), F.col("_document"), seed)))
     ends = first_beyond(last_epoch, LEVELS, "tokens")
-    plan = settle(budgets.join(ends, list(LEVELS), "left").select(
-        *[F.col(name).alias(f"_{name}") for name in LEVELS], "_epochs", "_end"), "mixing-plan")
-    partial = _order_key(F.col("_epochs"), document, seed) < F.col("_end")
+    plan = settle(budgets.join(ends, list(LEVELS), "left").select(*LEVELS, "_epochs", "_end"), "mixing-plan")
+    partial = _order_key(F.col("_epochs"), F.col("_document"), seed) < F.col("_end")
     times = F.col("_epochs") + F.coalesce(partial, F.lit(False)).cast("int")
-    return (docs.withColumns(node).join(plan, list(node)).withColumn("_times", times).where("_times > 0")
+    return (packed.join(plan, list(LEVELS)).withColumn("_times", times).where("_times > 0")
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-            .select(*docs.columns, F.col("_domain").alias("domain"), count_tokens(F.col("text")).alias("tokens"),
-                    "epoch", _order_key(F.col("epoch"), document, seed).alias("order_key")))
+            .select("document", "domain", "tokens", "epoch", _order_key(F.col("epoch"), F.col("_document"), seed).alias("order_key")))
+
+
+def mix_sources(docs: DataFrame, share: float = 1.0, weights: Mapping[str, Mapping[str, float]] = WEIGHTS,
+                max_epochs: int = MAX_EPOCHS, seed: int = SEED, domain: Column | None = None) -> DataFrame:
+    """Select documents for a budget of ``share`` times the tokens there are.
+
+    Returns a row for every epoch in which a document is read, with the columns of ``docs``
+    and ``domain``, ``tokens``, ``epoch`` (from 0) and ``order_key``, by which the documents
+    of an epoch are ordered; these four replace columns of the same names. A leaf's last epoch
+    ends before the first document that would exceed the budget. A null language or source is
+    a node of its own, named by the empty string. Rows alike in id and text are taken or left
+    together. Nodes that the weights of their level do not name share the weight ``OTHER``; a
+    stated weight of 0 leaves a node out.
+    """
+    added = ["domain", "tokens", "epoch", "order_key"]
+    return _readings(docs, share, weights, max_epochs, seed, domain).select(
+        *[F.col("document")[c].alias(c) for c in docs.columns if c not in added], *added)
+
+
+def mix_once(docs: DataFrame, least_share: float, weights: Mapping[str, Mapping[str, float]] = WEIGHTS, seed: int = SEED,
+             domain: Column | None = None) -> DataFrame:
+    """Leave out documents of domains that hold more than their weight; the others stay, each once, with its columns.
+
+    As much is kept as the weights allow. Where one domain is so small that they would cost more
+    than ``least_share`` leaves, that part of the tokens is kept and the weights are only approached.
+    """
+    return _readings(docs, least_share, weights, 1, seed, domain, for_weights=True).select(
+        *[F.col("document")[c].alias(c) for c in docs.columns])
+
+
+def reached_weights(docs: DataFrame, domain: Column | None = None) -> DataFrame:
+    """The part of all tokens that each domain and language holds, to be put beside the targets."""
+    domain = domain_of(F.col("source")) if domain is None else domain
+    held = docs.groupBy(domain.alias("domain"), "lang").agg(F.sum(count_tokens(F.col("text"))).alias("tokens"))
+    return held.withColumn("share", F.col("tokens") / F.sum("tokens").over(Window.partitionBy(F.lit(0))))
 
 
 def mixture(docs: DataFrame) -> DataFrame:

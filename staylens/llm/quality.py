@@ -20,25 +20,30 @@ from staylens.llm.selection import KEY_BITS, first_beyond
 from staylens.llm.storage import settle
 from staylens.llm.words import WHITE_SPACE, chunks, mix, split_words
 
-BUCKET_BITS = 15  # n-grams are told apart by a hash of this many bits
-BUCKETS = 1 << BUCKET_BITS
+# N-grams are told apart by hashes of so many bits: those of the words' shapes, then those of the words.
+SHAPE_BITS, WORD_BITS = 15, 17
+SHAPES = 1 << SHAPE_BITS
+BUCKETS = SHAPES + (1 << WORD_BITS)
 TARGET_TEXTS = 16_000  # labelled texts, drawn by a hash of their ids, that the target model is fitted on
 SEED = 29
 # A document counts as like the target unless raw text explains it better by more than this many
 # nats. A phone number or a link in good prose costs a few; debris costs some for every word.
 SLACK = 20.0
-SMOOTHING = 1.0  # occurrences that the raw model lends to each n-gram of the target model
+# Occurrences that the raw model lends to each n-gram of the target model. Words get more: most are
+# rare, and a few occurrences say little about them.
+SMOOTHING = np.where(np.arange(BUCKETS) < SHAPES, 1.0, 100.0)
 
 _AGAIN = 0x5851F42D4C957F2D  # stands for a word that repeats the one before it
 
 
 def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the n-grams of one to three words of a run of texts, and each one's text.
+    """Buckets of the n-grams of a run of texts, and each one's text.
 
-    Words stand for their shape: runs of small letters, capitals, digits and each sign count as
-    one character. This tells prose from shouting, tables and debris in any language, and a
-    word never seen before is no surprise. A word that repeats the one before it is written as
-    a sign of its own.
+    One to three words are taken together by their shape: runs of small letters, capitals, digits
+    and each sign count as one character. This tells prose from shouting, tables and debris in
+    any language, and a word never seen before is no surprise. A word that repeats the one before
+    it is written as a sign of its own. Single words and pairs also count as they are, in small
+    letters, which tells what is written about, and prose from lists of words.
     """
     words = split_words(data, offsets, WHITE_SPACE, lower=False)
     kinds = KINDS[data]
@@ -52,9 +57,12 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     pairs = mix(shapes[:-1] * np.uint64(3) + shapes[1:])
     triples = mix(pairs[:-1] * np.uint64(5) + shapes[2:])
     in_triple = same_text[:-1] & same_text[1:]
-    grams = np.concatenate([mix(shapes), pairs[same_text], triples[in_triple]])
-    owners = np.concatenate([text, text[1:][same_text], text[2:][in_triple]])
-    return (grams >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), owners
+    grams = np.concatenate([mix(shapes), pairs[same_text], triples[in_triple]]) >> np.uint64(64 - SHAPE_BITS)
+    spelt = split_words(data, offsets, WHITE_SPACE).hashes
+    spelt_pairs = mix(spelt[:-1] * np.uint64(3) + spelt[1:])[same_text]
+    spelt = np.concatenate([mix(spelt), spelt_pairs]) >> np.uint64(64 - WORD_BITS)
+    owners = np.concatenate([text, text[1:][same_text], text[2:][in_triple], text, text[1:][same_text]])
+    return np.concatenate([grams, spelt + np.uint64(SHAPES)]).astype(np.int64), owners
 
 
 def _kind(byte: int) -> int:
@@ -101,9 +109,13 @@ def target_rows(docs: DataFrame, labels: DataFrame, most: int = TARGET_TEXTS) ->
 
 def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """Log of how much likelier each bucket is in target text than in raw text."""
-    raw = (raw + SMOOTHING) / (raw.sum() + SMOOTHING * BUCKETS)
-    target = (target + SMOOTHING * BUCKETS * raw) / (target.sum() + SMOOTHING * BUCKETS)
-    return np.log(target) - np.log(raw)
+    ratios = np.zeros(BUCKETS)
+    for part in (slice(0, SHAPES), slice(SHAPES, BUCKETS)):
+        lent, size = SMOOTHING[part].sum(), BUCKETS - SHAPES if part.start else SHAPES
+        known = (raw[part] + 1) / (raw[part].sum() + size)
+        wanted = (target[part] + lent * known) / (target[part].sum() + lent)
+        ratios[part] = np.log(wanted) - np.log(known)
+    return ratios
 
 
 def weigh(batch: pa.RecordBatch, ratios: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:

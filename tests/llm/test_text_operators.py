@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from staylens.llm import decontaminate, ngram_join, quality, toxicity
+from staylens.llm import decontaminate, mixing, ngram_join, quality, toxicity
 from staylens.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, chunks, ngrams, split_words
 
 
@@ -214,3 +214,50 @@ def test_toxicity_of_odd_rows(odd_documents, no_documents, labels):
     scored = toxicity.score_documents(odd_documents, labels)
     assert scored.where("score between 0 and 1").count() == 10
     assert toxicity.score_documents(no_documents, labels).count() == 0
+
+
+def test_prose_weighs_more_than_shuffled_words_and_lists_of_them():
+    # Made-up prose: each word is followed by one of a few others. Raw text also has word salad and advertising.
+    chance = np.random.default_rng(9)
+    after = chance.integers(0, 300, (300, 4))
+    def prose():
+        words = [0]
+        for step in chance.integers(0, 4, 59):
+            words.append(after[words[-1], step])
+        return [f"word{chr(97 + w % 26)}{chr(97 + w // 26)}" for w in words]
+    shuffled = lambda: list(chance.permutation(prose()))
+    spam = lambda: "buy cheap pills online now casino bonus".split() * 8
+
+    def count(texts):
+        total = np.zeros(quality.BUCKETS)
+        for _, data, offsets in chunks(pa.array([" ".join(t) for t in texts])):
+            total += np.bincount(quality.text_features(data, offsets)[0], minlength=quality.BUCKETS)
+        return total
+
+    ratios = quality.log_ratios(count([prose() for _ in range(12_000)]),
+                                count([prose() for _ in range(12_000)] + [shuffled() for _ in range(1500)] + [spam() for _ in range(500)]))
+    weight = lambda make: np.array([ratios[np.flatnonzero(c := count([make()]))] @ c[c > 0] for _ in range(100)])
+    good = weight(prose)
+    assert (good > 0).mean() > 0.95
+    assert np.quantile(good, 0.05) > np.quantile(weight(shuffled), 0.95) and np.quantile(good, 0.05) > weight(spam).max()
+
+
+def test_stages_leave_columns_of_any_name_alone(spark):
+    item = " ".join(f"word{i}" for i in range(20))
+    rows = [(i, text, "en", "src1", f"m{i}", "t", "d", "h") for i, text in enumerate(("one two three", item, None))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _meta string, tokens string, "
+                                       "domain string, _hit string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = decontaminate.remove_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+    mixed = mixing.mix_once(docs, 1.0)
+    assert mixed.columns == docs.columns and sorted(map(tuple, mixed.collect())) == rows
+
+
+def test_mixing_once_drops_only_what_the_weights_ask_for(spark):
+    docs = spark.range(3000).selectExpr("id doc_id", "repeat('w ', 10) text", "'en' lang", "if(id < 1000, 'src1', 'src9') source")
+    domains = {"domain": {"crawl": 0.6, "curated": 0.4}}
+    mixed = mixing.mix_once(docs, 0.5, domains)  # 1,000 of 2,500 are 40 %
+    assert {r["domain"]: round(r["share"], 2) for r in mixing.reached_weights(mixed).collect()} == {"crawl": 0.6, "curated": 0.4}
+    assert mixed.count() == mixed.select("doc_id").distinct().count() == 2500
+    assert mixing.mix_once(docs.where("id >= 990"), 0.75, domains).count() == 1507  # 10 curated ones: three quarters stay
