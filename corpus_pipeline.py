@@ -13,9 +13,9 @@ from staylens.llm import decontaminate, mixing, ngram_join, quality, sharding
 from staylens.llm.storage import settle
 from staylens.sources.tables import read_table
 
-# Part of the remaining tokens that the mix may use. No document is repeated, so this leaves
-# room to take less from sources that have more than their weight.
-MIXED_SHARE = 0.75
+# Part of the tokens that mixing keeps at least, even if a scarce domain then stays below its
+# weight. No document is repeated, so a weight is reached only by leaving out others.
+LEAST_MIXED = 0.75
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Choose documents so that domains, languages and sources have their target weights."""
-    return mixing.mix_sources(docs, share=MIXED_SHARE, max_epochs=1).select(docs.columns)
+    """Leave out documents of domains, languages and sources that hold more than their target weight."""
+    return mixing.mix_once(docs, LEAST_MIXED)
 
 
 def pack_into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
