@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.plans import (approx, clusters, hotels, intervals, keywords, matching, merge, prediction, publish, quality,
-                            score_history, scorecard_updates, scorecards, scores, tags)
+from staylens.plans import (approx, clusters, hotels, intervals, keywords, matching, merge, opinions, prediction, publish,
+                            quality, score_history, scorecard_updates, scorecards, scores, suggestions, tags)
 from staylens.session import fresh_folder
 from staylens.sources.tables import read_batches, read_directory, read_reviews, read_terms
 
@@ -329,6 +329,27 @@ def mean_score_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intervals.mean_score_intervals(_reviews(spark, tables_dir))
 
 
+def word_effects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return opinions.word_effects(_reviews(spark, tables_dir))
+
+
+def misplaced_opinions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts in the wrong field; the model and its accuracy go to a new folder under the shared one."""
+    return opinions.misplaced_opinions(_reviews(spark, tables_dir), fresh_folder(spark, "opinion-model"))
+
+
+def complaint_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Themes of complaints; the model goes to a new folder under the shared one."""
+    return opinions.complaint_topics(_reviews(spark, tables_dir), f"{fresh_folder(spark, 'topic-model')}/model")
+
+
+def hotel_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotels for guests of each nationality; the model and its errors go to a new folder under the shared one."""
+    model_dir = fresh_folder(spark, "suggestion-model")
+    suggestions.fit_suggestions(_reviews(spark, tables_dir), read_directory(spark, tables_dir), model_dir)
+    return suggestions.suggest_hotels(spark, model_dir)
+
+
 # Publishing
 
 def publish_analyses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
