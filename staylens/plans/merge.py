@@ -108,6 +108,18 @@ def files_to_apply(reviews: DataFrame, batches: DataFrame) -> DataFrame:
     return known.select("batch_id", F.coalesce("landed_at", "loaded_at").alias("landed_at"))
 
 
+def lines_to_apply(reviews: DataFrame, ordered: DataFrame) -> DataFrame:
+    """The lines of the files in ``ordered`` with their ``seq``, repeated lines once.
+
+    The range of file ids is a filter of the scan itself, so of a table written in order of
+    delivery, or partitioned by file, the texts of earlier files are not read again.
+    """
+    first, last = ordered.agg(F.min("batch_id"), F.max("batch_id")).first()
+    applied = broadcast_if_small(ordered.select("batch_id", "seq"))
+    return reviews.where(F.col("batch_id").between(first, last)).join(applied, "batch_id").dropDuplicates(
+        ["review_id", "batch_id"])
+
+
 def merge_review_batches(reviews: DataFrame, batches: DataFrame, table_dir: str,
                          max_files: int | None = None) -> DataFrame:
     """Apply the files not yet applied (at most ``max_files``) and return the current table."""
@@ -123,10 +135,8 @@ def merge_review_batches(reviews: DataFrame, batches: DataFrame, table_dir: str,
     if ordered.isEmpty():
         return read_current(spark, table_dir)
 
-    applied_files = broadcast_if_small(ordered.select("batch_id", "seq"))
-    lines = reviews.join(applied_files, "batch_id").dropDuplicates(["review_id", "batch_id"])
     run = uuid.uuid4().hex
-    lines.select(*REVIEW_COLUMNS, F.col("seq").alias("_seq")).write.mode("errorifexists").parquet(
+    lines_to_apply(reviews, ordered).select(*REVIEW_COLUMNS, F.col("seq").alias("_seq")).write.mode("errorifexists").parquet(
         f"{table_dir}/deltas/run={run}")
     applied = ordered.select("batch_id", "landed_at", F.current_timestamp().alias("applied_at"), "seq",
                              F.lit(run).alias("run"))

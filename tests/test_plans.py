@@ -1,9 +1,12 @@
 """Physical plans: pruned and filtered scans, no Cartesian products, no row-at-a-time Python."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import tables
 from staylens import jobs
+from staylens.plans import merge
+from staylens.sources.tables import read_reviews
 
 BATCH_JOBS = [
     jobs.keyword_rates_job, jobs.keyword_rates_for_nationality_job, jobs.keyword_rates_by_hotel_job,
@@ -58,3 +61,16 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, job):
     # Each aggregate appears twice: once inside the tasks before the exchange, once after.
     aggregates = plan.count("HashAggregate(") + plan.count("SortAggregate(") + plan.count("ObjectHashAggregate(")
     assert aggregates >= 2 and "Exchange" in plan
+
+
+def test_merge_reads_texts_of_new_files_only(spark, tmp_path):
+    reviews = read_reviews(spark, tables("sf0.001"))
+    ids = sorted(r[0] for r in reviews.select("batch_id").distinct().collect())
+    reviews.write.partitionBy("batch_id").parquet(str(tmp_path / "lines"))
+    new = spark.createDataFrame([(ids[-2], 7), (ids[-1], 8)], "batch_id long, seq long")
+    stored = spark.read.parquet(str(tmp_path / "lines"))
+    lines = merge.lines_to_apply(stored, new)
+    assert "(batch_id#" in plan_text(lines).split("PartitionFilters: [")[1].split("]")[0]
+    wanted = reviews.where(F.col("batch_id").isin(ids[-2:])).dropDuplicates(["review_id", "batch_id"])
+    assert lines.count() == wanted.count() > 0
+    assert "PushedFilters: [IsNotNull(batch_id), GreaterThanOrEqual(batch_id," in plan_text(merge.lines_to_apply(reviews, new))
