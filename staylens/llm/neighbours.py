@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NEAREST = 20
-CANDIDATE_ROWS, QUERY_ROWS = 8192, 1024  # vectors in a block of either side
+# Vectors in a block of either side. Every candidate is sent once for each block of queries, and
+# every query once for each block of candidates, so equal blocks send least for what a task holds.
+CANDIDATE_ROWS = QUERY_ROWS = 8192
 QUERIES_AT_ONCE = 256
 # Products of 8-bit values summed over this many components are exact in single precision.
 EXACT_COMPONENTS = 1024

@@ -218,6 +218,17 @@ def test_neighbours_match_brute_force(spark, monkeypatch):
     assert neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_vectors_only_meet_those_of_their_length(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 2)
+    rows = [(i, [float(i + 1)] * (2 + i % 2)) for i in range(60)] + [(80, [1.0] * 5)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), every=5, k=40)
+    got = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    # Longer vectors come first; the one vector of length five has no partner.
+    assert got == {q: [i for i in range(59, -1, -1) if i != q and i % 2 == q % 2] for q in range(0, 60, 5)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(100, 100), (200, 201), (201, 200)]
     found = dict(tuple(r) for r in components(spark.createDataFrame(links, "a long, b long")).collect())
