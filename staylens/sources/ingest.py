@@ -23,10 +23,9 @@ files again, so no file is lost or counted twice.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,8 +36,6 @@ from staylens.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 
 CORRUPT = "_corrupt_line"
 
-HEADER_READERS = 16  # files whose first line is read at the same time
-
 LINE_SCHEMA = T.StructType([
     *REVIEW_SCHEMA.fields,
     T.StructField("file_name", T.StringType()),
@@ -80,14 +77,19 @@ def _read_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return reader.parquet(*[f"{out_dir}/lines/run={r}" for r in runs])
 
 
-def own_headers(spark: SparkSession, paths: list[str]) -> dict[str, str | None]:
-    """The first line of each file (None for an empty one); only that line is read."""
-    def first_line(path: str) -> str | None:
-        row = spark.read.text(path).first()
-        return row and row["value"].removeprefix("\ufeff")
+def _file_path() -> Column:
+    """The path of a line's file; Spark reports it with spaces and other characters encoded, but a plus sign as itself."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        return dict(zip(paths, pool.map(first_line, paths)))
+
+def own_headers(spark: SparkSession, paths: list[str]) -> dict[str, str | None]:
+    """The first line of each file or folder of part files (None for an empty one), found in one pass over all of them."""
+    lines = spark.read.text(paths).where(F.col("_metadata.file_block_start") == 0).select(
+        _file_path().alias("file"), "value", F.monotonically_increasing_id().alias("place"))
+    first = {r["file"]: r["value"].removeprefix("\ufeff")
+             for r in lines.groupBy("file").agg(F.min_by("value", "place").alias("value")).orderBy(F.desc("file")).collect()}
+    by_folder = {file.rpartition("/")[0]: line for file, line in first.items()}
+    return {path: first.get(path, by_folder.get(path.rstrip("/"))) for path in paths}
 
 
 def _parse_problems(columns: list[str]) -> Column:
@@ -121,9 +123,7 @@ def read_layout(spark: SparkSession, header_line: str, paths: list[str], files:
                 has_header: bool = True) -> DataFrame:
     """Lines of the files sharing one header, as text, with their file's batch_id and landing time."""
     lines = read_csv_strings(spark, paths, header_line, CORRUPT, multi_line, has_header)
-    # Spark reports paths with spaces and other characters encoded; a plus sign stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = lines.withColumn("_file", path).withColumn("_folder", F.regexp_replace("_file", "/[^/]*$", ""))
+    lines = lines.withColumn("_file", _file_path()).withColumn("_folder", F.regexp_replace("_file", "/[^/]*$", ""))
     listed = files.select(F.struct("batch_id", F.col("landed_at").alias("loaded_at"), "file_name").alias("_listed"),
                           "_file")
     # A manifest entry names a file, or a folder of part files as Spark writes them.
@@ -158,21 +158,20 @@ def ingest_review_files(spark: SparkSession, landing_root: str, manifest: DataFr
         return read_ingested(spark, out_dir)
 
     run = uuid.uuid4().hex
-    files = spark.createDataFrame(present, pending.select("batch_id", "file_name", "header_line", "_file",
-                                                          "landed_at").schema)
+    file_schema = pending.select("batch_id", "file_name", "header_line", "_file", "landed_at").schema
     headers = own_headers(spark, [r["_file"] for r in present])
     # Files by the header to read them with, and whether they begin with it.
-    layouts: dict[tuple[str, bool], list[str]] = {}
+    layouts: dict[tuple[str, bool], list[Row]] = {}
     for r in present:
         own = headers[r["_file"]] or r["header_line"]
         known = sorted(header_columns(own)) == sorted(header_columns(r["header_line"]))
-        layouts.setdefault((own if known else r["header_line"], known), []).append(r["_file"])
-    if unknown := [paths[0] for (header, _), paths in layouts.items() if not HEADER_NAMES.keys() & set(header_columns(header))]:
+        layouts.setdefault((own if known else r["header_line"], known), []).append(r)
+    if unknown := [rows[0]["_file"] for (header, _), rows in layouts.items() if not HEADER_NAMES.keys() & set(header_columns(header))]:
         raise ValueError(f"no known column in the header of {unknown[0]}")
     parts = []
-    for (header, known), paths in sorted(layouts.items()):
+    for (header, known), rows in sorted(layouts.items()):
         columns = [HEADER_NAMES.get(h, h) for h in header_columns(header)]
-        lines = read_layout(spark, header, paths, files.where(F.col("_file").isin(paths)), multi_line, known)
+        lines = read_layout(spark, header, [r["_file"] for r in rows], spark.createDataFrame(rows, file_schema), multi_line, known)
         problems = F.when(F.col(CORRUPT).isNotNull(), F.array(F.lit("malformed CSV line"))) \
             .otherwise(_parse_problems(columns)) if known else F.array(F.lit("header differs from the manifest"))
         checked = lines.withColumn("_problems", problems).withColumn("accepted", F.size("_problems") == 0)
@@ -183,6 +182,6 @@ def ingest_review_files(spark: SparkSession, landing_root: str, manifest: DataFr
     # One write for accepted and rejected lines, so that the files are parsed once.
     reduce(DataFrame.unionByName, parts).write.mode("errorifexists").partitionBy("accepted") \
         .parquet(f"{out_dir}/lines/run={run}")
-    ledger = files.select("batch_id", "file_name", F.lit(run).alias("run"), F.current_timestamp().alias("ingested_at"))
+    ledger = spark.createDataFrame(present, file_schema).select("batch_id", "file_name", F.lit(run).alias("run"), F.current_timestamp().alias("ingested_at"))
     ledger.write.mode("append").parquet(f"{out_dir}/ingested")
     return read_ingested(spark, out_dir)

@@ -116,3 +116,20 @@ def test_ingest_binds_by_header_and_quarantines(spark, tmp_path):
     third = ingest.ingest_review_files(spark, str(landing), manifest, out)
     assert third.count() == 3
     assert ingest.read_ledger(spark, out).count() == 2
+
+
+def test_headers_of_many_files_are_read_together(spark, tmp_path):
+    # Made-up files: some names need encoding, one file is empty, and one entry is a folder of part files.
+    paths = [tmp_path / f"file {i}+.csv" for i in range(12)]
+    for i, path in enumerate(paths):
+        path.write_text(f"Header {i}\nline\n", encoding="utf-8")
+    (tmp_path / "none.csv").touch()
+    (tmp_path / "parts.csv").mkdir()
+    for part in range(2):
+        (tmp_path / "parts.csv" / f"part-{part}.csv").write_text(f"Part {part}\nline\n", encoding="utf-8")
+    asked = [f"file:{path}" for path in (*paths, tmp_path / "none.csv", tmp_path / "parts.csv")]
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = {*jobs(None)}
+    headers = ingest.own_headers(spark, asked)
+    assert [headers[path] for path in asked] == [*(f"Header {i}" for i in range(12)), None, "Part 0"]
+    assert len({*jobs(None)} - before) < 6
