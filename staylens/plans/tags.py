@@ -8,6 +8,7 @@ needed to build them. Every count is a partial-then-final hash aggregate.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -41,17 +42,31 @@ def tag_totals(per_hotel: DataFrame) -> DataFrame:
     return per_hotel.groupBy("tag").agg(F.sum("occurrences").alias("occurrences"))
 
 
+ROWS_TOGETHER = 1_000  # rows with equal tags that are dealt out as one
+
+
 def tag_sets(reviews: DataFrame, min_share: float = 0.01, min_size: int = 3) -> DataFrame:
     """Sets of at least ``min_size`` tags that at least ``min_share`` of all rows carry together.
 
     Frequent sets are grown from frequent tags (FP-growth), so rare tags never form sets. A row
-    without tags counts among all rows.
+    without tags counts among all rows. The tags are parsed once; then every row is held as the
+    numbers of its frequent tags, spread evenly over the tasks.
     """
-    total = reviews.count()
-    rows = reviews.select(F.array_distinct(F.coalesce(row_tags(), F.array().cast("array<string>"))).alias("items"))
-    found = FPGrowth(itemsCol="items", minSupport=min_share).fit(rows).freqItemsets
+    items = F.array_sort(F.array_distinct(F.coalesce(row_tags(), F.array().cast("array<string>"))))
+    kinds = materialize(reviews.groupBy(items.alias("items")).agg(F.count(F.lit(1)).alias("n")))
+    total = kinds.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # A row names a tag once, so a share of all rows leaves few such tags, however many rows there are.
+    frequent = explode_items(kinds, F.col("items"), "tag", "n").groupBy("tag").agg(F.sum("n").alias("n")).where(
+        F.col("n") >= math.ceil(min_share * total)).orderBy("tag").collect()
+    names = F.array(*[F.lit(r["tag"]) for r in frequent]).cast("array<string>")
+    codes = F.filter(F.transform("items", lambda t: F.array_position(names, t).cast("int") - 1), lambda c: c >= 0)
+    parts = F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(ROWS_TOGETHER)))
+    dealt = kinds.select(codes.alias("items"), "n").groupBy("items").agg(F.sum("n").alias("n")).select("items", "n", parts.alias("at"))
+    dealt = dealt.repartition(int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = dealt.select("items", F.explode(F.array_repeat(F.lit(0), F.least(F.lit(ROWS_TOGETHER), F.col("n") - F.col("at")).cast("int"))))
+    found = FPGrowth(itemsCol="items", minSupport=min_share).fit(rows.select("items")).freqItemsets
     return found.where(F.size("items") >= min_size).select(
-        F.array_join(F.array_sort("items"), ",").alias("tags"), F.size("items").alias("size"),
+        F.array_join(F.array_sort(F.transform("items", lambda c: names[c])), ",").alias("tags"), F.size("items").alias("size"),
         F.col("freq").alias("reviews"), (F.col("freq") / total).alias("share"))
 
 

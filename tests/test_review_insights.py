@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duck, tables
 from staylens.plans import hotels, intervals, matching, score_history, tags
@@ -144,3 +145,14 @@ def test_tiers_read_the_reviews_once(spark):
     expected = hotels.hotel_tier_shares(lines).collect()
     assert sorted(hotels.hotel_tier_shares(lines.mapInArrow(count, lines.schema)).collect()) == sorted(expected)
     assert seen.value == lines.count()
+
+
+def test_tag_sets_spread_rows_with_equal_tags(spark, monkeypatch):
+    # 40,000 equal rows and some others in one partition.
+    texts = F.when(F.col("id") < 40_000, F.lit("Couple,Leisure trip,Double Room")).otherwise(F.concat(F.lit("Solo,"), F.col("id").cast("string")))
+    seen, fit = [], tags.FPGrowth.fit
+    monkeypatch.setattr(tags.FPGrowth, "fit", lambda self, rows: seen.append(rows) or fit(self, rows))
+    found = tags.tag_sets(spark.range(0, 40_010, 1, 1).select(texts.alias("tags"))).collect()
+    assert [tuple(r) for r in found] == [("Couple,Double Room,Leisure trip", 3, 40_000, 40_000 / 40_010)]
+    held = [r["n"] for r in seen[0].groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert sum(held) == 40_010 and max(held) < 10_000
