@@ -54,6 +54,18 @@ def test_close_addresses_match_brute_force(spark, max_edits):
     assert {r[0]: tuple(r[2:]) for r in found.collect()} == wanted
 
 
+@pytest.mark.parametrize("max_edits", [1, 3, 5])
+def test_addresses_of_one_town_are_not_all_compared(spark, max_edits):
+    chance = random.Random(max_edits)
+    name = lambda: "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=12))
+    listed = [f"{name()} {name()} street central station london united kingdom" for _ in range(600)]
+    asked = [f"{a[:7]}#{a[8:]}" for a in listed[:300]] + [f"{name()} {name()} street central station london united kingdom" for _ in range(300)]
+    table = lambda texts, column: spark.createDataFrame([(t,) for t in texts], f"{column} string")
+    pairs = matching.pairs_to_compare(table(asked, "asked"), table(listed, "listed"), max_edits).distinct().collect()
+    assert {(a, b) for a, b in zip(asked, listed[:300])} <= {tuple(r) for r in pairs}
+    assert len(pairs) < 2 * len(asked)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_and_known_scores_equal_sql(spark, scale):
     folder = tables(scale)
