@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.text import tokens
+from staylens.operators.joins import broadcast_if_small
+from staylens.operators.ranking import materialize
 from staylens.operators.versions import latest_per_key
 from staylens.plans.quality import read_sound, split_by_rules
 from staylens.sources import files
@@ -45,9 +47,17 @@ def _read(spark: SparkSession, table_dir: str, kind: str, runs: list[str], schem
         *[f"{table_dir}/{kind}/run={run}" for run in runs])
 
 
+def newest_versions(sound: DataFrame) -> DataFrame:
+    """The newest of the given lines of each review; only what a version keeps is moved between tasks."""
+    kept = sound.select("review_id", *WHEN, "reviewed_at", F.trim("hotel_address").alias("place"), "negative_review", "reviewer_score")
+    return latest_per_key(kept, "review_id", WHEN).select(
+        "place", "review_id", *WHEN, "reviewed_at", "reviewer_score", "negative_review", F.lit(True).alias("here"))
+
+
 def cards_of(versions: DataFrame, terms: DataFrame) -> DataFrame:
     """Figures of each hotel from all versions filed under it; one without reviews left has zero of them."""
-    current = latest_per_key(versions.withColumn("key", F.struct("place", "review_id")), "key", WHEN)
+    filed = versions.select(F.struct("place", "review_id").alias("key"), *WHEN, "reviewed_at", "reviewer_score", "negative_review", "here")
+    current = latest_per_key(filed, "key", WHEN).withColumn("place", F.col("key.place"))
     counted = lambda column: F.when(F.col("here"), F.col(column))
     totals = current.groupBy("place").agg(F.count_if("here").alias("reviews"), F.avg(counted("reviewer_score")).alias("mean_score"),
                                           F.max(counted("reviewed_at")).alias("latest_review"))
@@ -62,7 +72,7 @@ def touched_versions(spark: SparkSession, table_dir: str, runs: list[str], place
     """All versions filed under the given hotels; only the parts that hold them are read."""
     parts = [r["part"] for r in places.select("part").distinct().collect()]  # at most PARTS
     return _read(spark, table_dir, "versions", runs, VERSION).where(F.col("part").isin(parts)).join(
-        places.select("place"), "place", "left_semi")
+        broadcast_if_small(places.select("place")), "place", "left_semi")
 
 
 def update_scorecards(lines: DataFrame, terms: DataFrame, table_dir: str) -> None:
@@ -72,9 +82,7 @@ def update_scorecards(lines: DataFrame, terms: DataFrame, table_dir: str) -> Non
     runs = [name for _, name in done]
     split_by_rules(lines, f"{table_dir}/lines/run={run}")
     part = F.pmod(F.xxhash64("place"), F.lit(PARTS)).cast("int").alias("part")
-    new = latest_per_key(read_sound(spark, f"{table_dir}/lines/run={run}"), "review_id", WHEN).select(
-        F.trim("hotel_address").alias("place"), "review_id", *WHEN, "reviewed_at", "reviewer_score", "negative_review",
-        F.lit(True).alias("here"))
+    new = newest_versions(read_sound(spark, f"{table_dir}/lines/run={run}"))
     # Where each of these reviews stands so far, found by id and time alone.
     before = _read(spark, table_dir, "versions", runs, VERSION).where("here").select("review_id", *WHEN, "place").join(
         new.select("review_id"), "review_id", "left_semi")
@@ -88,7 +96,7 @@ def update_scorecards(lines: DataFrame, terms: DataFrame, table_dir: str) -> Non
     filed.select("*", part).hint("rebalance", "part").write.mode("errorifexists").partitionBy("part").parquet(f"{table_dir}/versions/run={run}")
 
     if files.names(spark, f"{table_dir}/versions/run={run}") != ["_SUCCESS"]:  # something was new
-        places = _read(spark, table_dir, "versions", [run], VERSION).select("place", "part").distinct()
+        places = materialize(_read(spark, table_dir, "versions", [run], VERSION).select("place", "part").distinct())
         cards_of(touched_versions(spark, table_dir, [*runs, run], places), terms).write.mode("errorifexists").parquet(
             f"{table_dir}/cards/run={run}")
         seq = max((seq for seq, _ in done), default=0) + 1

@@ -107,3 +107,14 @@ def test_updates_on_the_given_tables(spark, tmp_path):
         scorecard_updates.update_scorecards(lines.where(part), terms, table)
     assert_same_rows(scorecard_updates.read_scorecards(spark, read_directory(spark, folder), table), duck(folder),
                      scorecards.HOTEL_SCORECARDS_SQL)
+
+
+def test_scorecard_updates_move_only_columns_they_use(spark, tmp_path):
+    lines, versions = str(tmp_path / "lines"), str(tmp_path / "versions")
+    spark.createDataFrame(made_up_lines(), REVIEW_SCHEMA).write.parquet(lines)
+    scorecard_updates.newest_versions(spark.read.parquet(lines)).withColumn("part", F.lit(1)).write.parquet(versions)
+    terms = spark.createDataFrame([("room", "default")], "term string, term_list string")
+    for frame, unused in ((scorecard_updates.newest_versions(spark.read.parquet(lines)), ("positive_review", "tags", "hotel_name")),
+                          (scorecard_updates.cards_of(spark.read.parquet(versions), terms), ("part",))):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "negative_review" in plan and not any(f"{column}#" in plan for column in unused)
